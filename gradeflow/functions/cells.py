@@ -48,15 +48,17 @@ def trailing_number(c) -> Column:
 
 
 def parse_day_month_year(c) -> Column:
-    """A strictly written ``d.M.yyyy`` date as DATE; NULL if malformed or not a real day."""
+    """A strictly written ``d.M.yyyy`` date as DATE; NULL if malformed or not a real day.
+
+    One pattern test checks the shape; the fields then come from a plain
+    split, so the text is scanned by the regular expression engine once.
+    """
     text = _col(c)
-    day = F.regexp_extract(text, DAY_MONTH_YEAR, 1)
-    month = F.regexp_extract(text, DAY_MONTH_YEAR, 2)
-    year = F.regexp_extract(text, DAY_MONTH_YEAR, 3)
+    parts = F.split(text, r"\.")
     ts = F.try_make_timestamp_ntz(
-        years=year.cast("int"),
-        months=month.cast("int"),
-        days=day.cast("int"),
+        years=parts[2].cast("int"),
+        months=parts[1].cast("int"),
+        days=parts[0].cast("int"),
         hours=F.lit(0),
         mins=F.lit(0),
         secs=F.lit(0),
@@ -65,15 +67,18 @@ def parse_day_month_year(c) -> Column:
 
 
 def parse_form_time(c) -> Column:
-    """A ``d/M/yyyy H:m:s`` form time as TIMESTAMP_NTZ; NULL unless a real date and time."""
+    """A ``d/M/yyyy H:m:s`` form time as TIMESTAMP_NTZ; NULL unless a real date and time.
+
+    The shape is tested once with a pattern; fields come from one split on
+    the separators.  Hour, minute and second are range-checked because
+    ``make_timestamp`` would roll a second of 60 over into the next minute.
+    """
     text = _col(c)
-    parts = [F.regexp_extract(text, FORM_TIME, i).cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = parts
-    ts = F.try_make_timestamp_ntz(
-        years=year, months=month, days=day, hours=hour, mins=minute, secs=second
-    )
-    ok = F.coalesce(text.rlike(FORM_TIME), F.lit(False)) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(ok, ts)
+    parts = F.split(text, "[/ :]")
+    day, month, year, hour, minute, second = [parts[i].cast("int") for i in range(6)]
+    ts = F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=second)
+    ok = F.coalesce(text.rlike(FORM_TIME), F.lit(False))
+    return F.when(ok & (hour < 24) & (minute < 60) & (second < 60), ts)
 
 
 def cell_count_until_last_filled(cells) -> Column:

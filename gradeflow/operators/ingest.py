@@ -26,14 +26,17 @@ FORM_WIDTH = 7
 FORM_HEADER = "Timestamp"
 # The form's answer for a slot with nobody in it.
 NO_TEAMMATE = "Teammate does not exist"
-# A rating: a number, then nothing or a blank and any text.
-RATING = r"(?s)^([+-]?[0-9]+(\.[0-9]+)?)( .*)?\z"
 # A form id: group digits followed by exactly one slot character.
 FORM_ID = r"(?s)^[0-9]+.\z"
 
 _ORDER = list(LOAD_ORDER)
 
 
+def _rating_number(text: Column) -> Column:
+    """The text before the first blank of a rating, which must be a plain number."""
+    return F.split_part(text, F.lit(" "), F.lit(1))
+
+
 # ----------------------------------------------------------------- calendar
 
 def _calendar_checks():
@@ -128,8 +131,7 @@ def form_response_rows(form_rows: DataFrame) -> DataFrame:
 def _form_reason() -> Column:
     cells = F.col("cells")
     rating_ok = [
-        (cell(cells, i) == NO_TEAMMATE) | F.coalesce(cell(cells, i).rlike(RATING), F.lit(False))
-        for _, i in FORM_RATING_SLOTS
+        (cell(cells, i) == NO_TEAMMATE) | is_number_text(_rating_number(cell(cells, i))) for _, i in FORM_RATING_SLOTS
     ]
     reason = (
         F.when(F.size(cells) != FORM_WIDTH, F.lit("row does not have exactly seven cells"))
@@ -144,9 +146,9 @@ def _form_reason() -> Column:
     for (letter, i), ok in zip(FORM_RATING_SLOTS, rating_ok):
         reason = reason.when(~ok, F.lit(f"cell {i}: rating of {letter} is neither a number nor '{NO_TEAMMATE}'"))
     for letter, i in FORM_RATING_SLOTS:
-        score = F.regexp_extract(cell(cells, i), RATING, 1).try_cast("double")
+        score = _rating_number(cell(cells, i)).try_cast("double")
         reason = reason.when(
-            (cell(cells, i) != NO_TEAMMATE) & (score.isNull() | F.isnan(score) | (F.abs(score) == float("inf"))),
+            (cell(cells, i) != NO_TEAMMATE) & (F.abs(score) == float("inf")),
             F.lit(f"cell {i}: rating of {letter} is not finite"),
         )
     return reason
@@ -189,7 +191,7 @@ def load_ratings(form_rows: DataFrame) -> DataFrame:
         "group_id",
         "reviewer_id",
         "reviewee_id",
-        F.regexp_extract(F.col("_rating"), RATING, 1).try_cast("double").alias("score"),
+        _rating_number(F.col("_rating")).try_cast("double").alias("score"),
         "created_at",
     )
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions import csv_line
 from gradeflow.schemas import GRID
+from gradeflow.session import ensure_checkpoint_dir
 
 GRID_COLUMNS = [f.name for f in GRID.fields]
 
@@ -29,9 +30,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_grid(spark: SparkSession, path: str) -> DataFrame:
-    """A grid table stored as Parquet, in the grid column order."""
+    """A grid table stored as Parquet, in the grid column order, spread over the cluster."""
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID.fields])
+    return spread_rows(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID.fields]))
+
+
+def spread_rows(grid: DataFrame) -> DataFrame:
+    """Spread a grid over at least as many partitions as the cluster has cores.
+
+    Parsing cell texts is the costly, row-local part of every loader.  A grid
+    stored in few large files (one Parquet row group cannot be split) would
+    otherwise be parsed by a handful of tasks.  Rows are hashed on their
+    unique position (source_id, row_num), which is even and deterministic.
+    The spread rows are checkpointed to the shared checkpoint folder: without
+    that barrier the optimizer would push the loaders' validity filters below
+    the repartition, back into the few scan tasks, and the checkpoint also
+    lets every loader of a job reuse one copy that survives a lost executor.
+    A scan that is already split finely enough, as large inputs are, is left
+    alone and costs neither a shuffle nor a write.
+    """
+    spark = grid.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if grid.rdd.getNumPartitions() >= cores:
+        return grid
+    ensure_checkpoint_dir(spark)
+    return grid.repartition(cores, "source_id", "row_num").checkpoint(eager=True)
 
 
 def write_sheet_exports(grids: DataFrame, out_dir: str) -> None:
