@@ -3,8 +3,10 @@
 from gradeflow.functions.cells import (
     cell,
     cell_count_until_last_filled,
+    digits_to_long,
     is_digits,
     is_number_text,
+    number_to_double,
     parse_day_month_year,
     parse_form_time,
     trailing_number,
@@ -14,6 +16,8 @@ from gradeflow.functions.text import csv_field, csv_line, python_float_text
 __all__ = [
     "cell",
     "cell_count_until_last_filled",
+    "digits_to_long",
+    "number_to_double",
     "is_digits",
     "is_number_text",
     "parse_day_month_year",

@@ -41,6 +41,23 @@ def is_number_text(c) -> Column:
     return F.coalesce(_col(c).rlike(NUMBER), F.lit(False))
 
 
+def digits_to_long(c) -> Column:
+    """A digits-only text as BIGINT; NULL for any other text or when out of range.
+
+    The cast runs only on texts already known to be digits: a failing
+    ``try_cast`` costs an exception per row, which dominates a scan of
+    untidy cells.
+    """
+    text = _col(c)
+    return F.when(is_digits(text), text.try_cast("bigint"))
+
+
+def number_to_double(c) -> Column:
+    """A plain signed decimal text as DOUBLE; NULL for any other text (checked before casting)."""
+    text = _col(c)
+    return F.when(is_number_text(text), text.try_cast("double"))
+
+
 def trailing_number(c) -> Column:
     """The number formed by the trailing ASCII digits of a text, NULL if it ends in no digit."""
     digits = F.regexp_extract(_col(c), r"([0-9]+)\z", 1)
@@ -56,9 +73,9 @@ def parse_day_month_year(c) -> Column:
     text = _col(c)
     parts = F.split(text, r"\.")
     ts = F.try_make_timestamp_ntz(
-        years=parts[2].cast("int"),
-        months=parts[1].cast("int"),
-        days=parts[0].cast("int"),
+        years=F.get(parts, 2).try_cast("int"),
+        months=F.get(parts, 1).try_cast("int"),
+        days=F.get(parts, 0).try_cast("int"),
         hours=F.lit(0),
         mins=F.lit(0),
         secs=F.lit(0),
@@ -75,7 +92,7 @@ def parse_form_time(c) -> Column:
     """
     text = _col(c)
     parts = F.split(text, "[/ :]")
-    day, month, year, hour, minute, second = [parts[i].cast("int") for i in range(6)]
+    day, month, year, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
     ts = F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=second)
     ok = F.coalesce(text.rlike(FORM_TIME), F.lit(False))
     return F.when(ok & (hour < 24) & (minute < 60) & (second < 60), ts)

@@ -304,7 +304,9 @@ def sheets_to_group_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheets_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint audit of the tables a rebuild loads from all exports."""
     g = {n: _grid(spark, data_dir, n) for n in ("calendar_rows", "roster_rows", "form_rows", "grading_rows")}
-    return pipelines.sheets_constraint_audit(g["calendar_rows"], g["roster_rows"], g["form_rows"], g["grading_rows"])
+    return pipelines.sheets_constraint_audit(
+        spark, g["calendar_rows"], g["roster_rows"], g["form_rows"], g["grading_rows"], work_dir(spark, "audited_store")
+    )
 
 
 def status_after_feedback_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.functions import cell, is_digits, is_number_text, parse_day_month_year, parse_form_time, trailing_number
+from gradeflow.functions import (
+    cell,
+    digits_to_long,
+    is_digits,
+    is_number_text,
+    number_to_double,
+    parse_day_month_year,
+    parse_form_time,
+    trailing_number,
+)
 from gradeflow.operators.layout import GROUP_BLOCK_START, MEMBER_BLOCK_START, infer_grading_layout
 from gradeflow.operators.merge import LOAD_ORDER, first_in_load_order, latest_in_time
 
@@ -46,7 +55,7 @@ def _calendar_checks():
     reason = (
         F.when(F.size(cells) != 3, F.lit("row does not have exactly three cells"))
         .when(~is_digits(cell(cells, 0)), F.lit("cell 0: exercise number is not digits"))
-        .when(cell(cells, 0).try_cast("bigint").isNull(), F.lit("cell 0: exercise number out of range"))
+        .when(digits_to_long(cell(cells, 0)).isNull(), F.lit("cell 0: exercise number out of range"))
         .when(release.isNull(), F.lit("cell 1: release date is not a real day.month.year date"))
         .when(due.isNull(), F.lit("cell 2: due date is not a real day.month.year date"))
     )
@@ -67,7 +76,7 @@ def load_exercises(calendar_rows: DataFrame) -> DataFrame:
     release, due, reason = _calendar_checks()
     candidates = calendar_data_rows(calendar_rows).filter(reason.isNull()).select(
         *_ORDER,
-        cell("cells", 0).try_cast("bigint").alias("exercise_num"),
+        digits_to_long(cell("cells", 0)).alias("exercise_num"),
         release.alias("release_date"),
         (due.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))).alias("due_date"),
     )
@@ -80,7 +89,7 @@ def _roster_reason() -> Column:
     c0 = cell("cells", 0)
     return (
         F.when(~is_digits(c0), F.lit("cell 0: group number is not digits"))
-        .when(c0.try_cast("bigint").isNull(), F.lit("cell 0: group number out of range"))
+        .when(digits_to_long(c0).isNull(), F.lit("cell 0: group number out of range"))
     )
 
 
@@ -91,7 +100,7 @@ def roster_rejects(roster_rows: DataFrame) -> DataFrame:
 
 def _valid_roster_rows(roster_rows: DataFrame) -> DataFrame:
     rows = roster_rows.filter(F.col("row_num") >= ROSTER_FIRST_DATA_ROW).filter(_roster_reason().isNull())
-    return rows.withColumn("group_id", cell("cells", 0).try_cast("bigint"))
+    return rows.withColumn("group_id", digits_to_long(cell("cells", 0)))
 
 
 def load_groups(roster_rows: DataFrame) -> DataFrame:
@@ -128,35 +137,65 @@ def form_response_rows(form_rows: DataFrame) -> DataFrame:
     return form_rows.filter((c0 != "") & (c0 != FORM_HEADER))
 
 
-def _form_reason() -> Column:
+def _parsed_form_fields() -> Column:
+    """Every field a response row needs, parsed once, as one struct."""
     cells = F.col("cells")
-    rating_ok = [
-        (cell(cells, i) == NO_TEAMMATE) | is_number_text(_rating_number(cell(cells, i))) for _, i in FORM_RATING_SLOTS
+    id_text = cell(cells, 1)
+    fields = [
+        F.size(cells).alias("_width"),
+        trailing_number(F.col("title")).alias("exercise_num"),
+        parse_form_time(cell(cells, 0)).alias("created_at"),
+        F.coalesce(id_text.rlike(FORM_ID), F.lit(False)).alias("_id_ok"),
+        digits_to_long(F.substring(id_text, 1, F.length(id_text) - 1)).alias("group_id"),
+        F.substring(id_text, -1, 1).alias("reviewer_id"),
     ]
+    for letter, i in FORM_RATING_SLOTS:
+        text = cell(cells, i)
+        number = _rating_number(text)
+        fields += [
+            text.alias(f"_text_{letter}"),
+            (text == NO_TEAMMATE).alias(f"_none_{letter}"),
+            is_number_text(number).alias(f"_ok_{letter}"),
+            number_to_double(number).alias(f"_score_{letter}"),
+        ]
+    return F.struct(*fields)
+
+
+def _form_reason() -> Column:
+    """The first rule a parsed response row breaks, or NULL for a valid row."""
     reason = (
-        F.when(F.size(cells) != FORM_WIDTH, F.lit("row does not have exactly seven cells"))
-        .when(trailing_number(F.col("title")).isNull(), F.lit("title: no trailing exercise number"))
-        .when(parse_form_time(cell(cells, 0)).isNull(), F.lit("cell 0: not a real d/M/yyyy H:m:s time"))
-        .when(~F.coalesce(cell(cells, 1).rlike(FORM_ID), F.lit(False)), F.lit("cell 1: id is not group digits plus one slot"))
-        .when(
-            F.substring(cell(cells, 1), 1, F.length(cell(cells, 1)) - 1).try_cast("bigint").isNull(),
-            F.lit("cell 1: group number out of range"),
-        )
+        F.when(F.col("_width") != FORM_WIDTH, F.lit("row does not have exactly seven cells"))
+        .when(F.col("exercise_num").isNull(), F.lit("title: no trailing exercise number"))
+        .when(F.col("created_at").isNull(), F.lit("cell 0: not a real d/M/yyyy H:m:s time"))
+        .when(~F.col("_id_ok"), F.lit("cell 1: id is not group digits plus one slot"))
+        .when(F.col("group_id").isNull(), F.lit("cell 1: group number out of range"))
     )
-    for (letter, i), ok in zip(FORM_RATING_SLOTS, rating_ok):
+    for letter, i in FORM_RATING_SLOTS:
+        ok = F.col(f"_none_{letter}") | F.col(f"_ok_{letter}")
         reason = reason.when(~ok, F.lit(f"cell {i}: rating of {letter} is neither a number nor '{NO_TEAMMATE}'"))
     for letter, i in FORM_RATING_SLOTS:
-        score = _rating_number(cell(cells, i)).try_cast("double")
-        reason = reason.when(
-            (cell(cells, i) != NO_TEAMMATE) & (F.abs(score) == float("inf")),
-            F.lit(f"cell {i}: rating of {letter} is not finite"),
-        )
+        infinite = ~F.col(f"_none_{letter}") & (F.abs(F.col(f"_score_{letter}")) == float("inf"))
+        reason = reason.when(infinite, F.lit(f"cell {i}: rating of {letter} is not finite"))
     return reason
 
 
-def form_rejects(form_rows: DataFrame) -> DataFrame:
+def parse_form_responses(form_rows: DataFrame) -> DataFrame:
+    """One row per response row with its parsed fields and ``reason`` (NULL when valid).
+
+    The fields come out of a one-element generator, so each cell is parsed
+    once per row, and the validity filters that follow read the parsed
+    columns.  Filters on generated columns stay above the generator: when
+    the rows were repartitioned first (a thin scan, a streaming batch), the
+    parsing therefore runs in the spread-out tasks instead of being pushed
+    back into the scan.
+    """
     rows = form_response_rows(form_rows)
-    return rows.withColumn("reason", _form_reason()).filter(F.col("reason").isNotNull())
+    parsed = rows.select("*", F.inline(F.array(_parsed_form_fields())))
+    return parsed.withColumn("reason", _form_reason())
+
+
+def form_rejects(form_rows: DataFrame) -> DataFrame:
+    return parse_form_responses(form_rows).filter(F.col("reason").isNotNull())
 
 
 def load_ratings(form_rows: DataFrame) -> DataFrame:
@@ -167,22 +206,20 @@ def load_ratings(form_rows: DataFrame) -> DataFrame:
     ``Teammate does not exist`` rates nobody.  Self-ratings and repeated rows
     stay; merging is a separate step.
     """
-    cells = F.col("cells")
-    id_text = cell(cells, 1)
+    valid = parse_form_responses(form_rows).filter(F.col("reason").isNull())
     slots = F.array(
-        *[F.struct(F.lit(letter).alias("reviewee_id"), cell(cells, i).alias("_rating")) for letter, i in FORM_RATING_SLOTS]
+        *[
+            F.struct(
+                F.lit(letter).alias("reviewee_id"),
+                F.col(f"_none_{letter}").alias("_none"),
+                F.col(f"_score_{letter}").alias("score"),
+            )
+            for letter, _ in FORM_RATING_SLOTS
+        ]
     )
-    valid = form_response_rows(form_rows).filter(_form_reason().isNull())
     exploded = valid.select(
-        "source_id",
-        "source_seq",
-        "row_num",
-        trailing_number(F.col("title")).alias("exercise_num"),
-        F.substring(id_text, 1, F.length(id_text) - 1).try_cast("bigint").alias("group_id"),
-        F.substring(id_text, -1, 1).alias("reviewer_id"),
-        parse_form_time(cell(cells, 0)).alias("created_at"),
-        F.inline(slots),
-    ).filter(F.col("_rating") != NO_TEAMMATE)
+        "source_id", "source_seq", "row_num", "exercise_num", "group_id", "reviewer_id", "created_at", F.inline(slots)
+    ).filter(~F.col("_none"))
     return exploded.select(
         "source_id",
         "source_seq",
@@ -191,7 +228,7 @@ def load_ratings(form_rows: DataFrame) -> DataFrame:
         "group_id",
         "reviewer_id",
         "reviewee_id",
-        _rating_number(F.col("_rating")).try_cast("double").alias("score"),
+        "score",
         "created_at",
     )
 
@@ -235,7 +272,7 @@ def _group_row_reason() -> Column:
     t = F.col("n_tasks")
     return (
         F.when(~_numbers_or_blank(1, t + 1), F.lit("points or malus cell is neither blank nor a number"))
-        .when(cell("cells", 0).try_cast("bigint").isNull(), F.lit("cell 0: group number out of range"))
+        .when(digits_to_long(cell("cells", 0)).isNull(), F.lit("cell 0: group number out of range"))
     )
 
 
@@ -243,7 +280,7 @@ def _member_row_reason() -> Column:
     m = F.col("n_members")
     return (
         F.when(~_numbers_or_blank(1, m), F.lit("personal malus cell is neither blank nor a number"))
-        .when(cell("cells", 0).try_cast("bigint").isNull(), F.lit("cell 0: group number out of range"))
+        .when(digits_to_long(cell("cells", 0)).isNull(), F.lit("cell 0: group number out of range"))
     )
 
 
@@ -258,7 +295,7 @@ def grading_rejects(grading_rows: DataFrame, layout: DataFrame | None = None) ->
 
 def _valid_group_rows(grading_rows: DataFrame, layout: DataFrame | None) -> DataFrame:
     rows = _group_block(grading_rows, layout).filter(_group_row_reason().isNull())
-    return rows.withColumn("group_id", cell("cells", 0).try_cast("bigint"))
+    return rows.withColumn("group_id", digits_to_long(cell("cells", 0)))
 
 
 def load_tasks(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
@@ -285,7 +322,7 @@ def load_task_results(grading_rows: DataFrame, layout: DataFrame | None = None)
         "exercise_num",
         "task_id",
         "group_id",
-        F.when(points_text == "", F.lit(None).cast("double")).otherwise(points_text.try_cast("double")).alias("points_awarded"),
+        number_to_double(points_text).alias("points_awarded"),
         cell("cells", (t + 2 + F.col("task_id")).cast("int")).alias("notes"),
     )
     first = first_in_load_order(candidates, ["exercise_num", "task_id", "group_id"], ["points_awarded", "notes"])
@@ -298,12 +335,12 @@ def load_group_malus(grading_rows: DataFrame, layout: DataFrame | None = None) -
     malus_text = cell("cells", t + 1)
     candidates = (
         _valid_group_rows(grading_rows, layout)
-        .filter((malus_text != "") & (malus_text.try_cast("double") != 0.0))
+        .filter((malus_text != "") & (number_to_double(malus_text) != 0.0))
         .select(
             *_ORDER,
             "exercise_num",
             "group_id",
-            malus_text.try_cast("double").alias("points_deducted"),
+            number_to_double(malus_text).alias("points_deducted"),
             cell("cells", 2 * t + 3).alias("notes"),
         )
     )
@@ -317,7 +354,7 @@ def load_person_malus(grading_rows: DataFrame, layout: DataFrame | None = None)
     rows = (
         _member_block(grading_rows, layout)
         .filter(_member_row_reason().isNull())
-        .withColumn("group_id", cell("cells", 0).try_cast("bigint"))
+        .withColumn("group_id", digits_to_long(cell("cells", 0)))
         .filter(m > 0)
     )
     slot = F.explode(F.sequence(F.lit(0).cast("bigint"), m - 1)).alias("_j")
@@ -329,7 +366,7 @@ def load_person_malus(grading_rows: DataFrame, layout: DataFrame | None = None)
         "exercise_num",
         "group_id",
         F.char(F.lit(65) + F.col("_j")).alias("member_id"),
-        value.try_cast("double").alias("points_deducted"),
+        number_to_double(value).alias("points_deducted"),
         cell("cells", (m + 1).cast("int") + j).alias("notes"),
     )
     first = first_in_load_order(candidates, ["exercise_num", "group_id", "member_id"], ["points_deducted", "notes"])

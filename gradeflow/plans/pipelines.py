@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators import ingest
 from gradeflow.operators.audit import audit_constraints
@@ -11,6 +11,7 @@ from gradeflow.operators.layout import infer_grading_layout
 from gradeflow.operators.points import overall_points_from_tables
 from gradeflow.operators.reports import render_group_reports
 from gradeflow.plans.store_jobs import load_all, merge_grading, upsert_ratings
+from gradeflow.sources import store
 
 
 def sheets_to_overall_points(roster_rows: DataFrame, grading_rows: DataFrame) -> DataFrame:
@@ -47,11 +48,23 @@ def sheets_to_group_reports(calendar_rows: DataFrame, roster_rows: DataFrame, gr
 
 
 def sheets_constraint_audit(
-    calendar_rows: DataFrame, roster_rows: DataFrame, form_rows: DataFrame, grading_rows: DataFrame
+    spark: SparkSession,
+    calendar_rows: DataFrame,
+    roster_rows: DataFrame,
+    form_rows: DataFrame,
+    grading_rows: DataFrame,
+    store_root: str,
 ) -> DataFrame:
-    """The constraint audit of the eight tables a full rebuild loads from the four grids."""
-    tables, _ = load_all(calendar_rows, roster_rows, form_rows, grading_rows)
-    return audit_constraints(tables)
+    """The constraint audit of the eight tables a full rebuild loads from the four grids.
+
+    The audit reads every table several times, once per rule.  The loaded
+    tables are therefore written once, as a rebuild snapshot below
+    ``store_root``, and audited from there instead of re-parsing the sheets
+    for every rule; the snapshot also leaves the audited tables inspectable.
+    """
+    tables, rejects = load_all(calendar_rows, roster_rows, form_rows, grading_rows)
+    snapshot = store.write_snapshot(spark, store_root, tables, rejects)
+    return audit_constraints(store.read_tables(spark, snapshot))
 
 
 def status_after_feedback_update(
