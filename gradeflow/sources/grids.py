@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions import csv_line
 from gradeflow.schemas import GRID
+from gradeflow.session import ensure_checkpoint_dir
 
 GRID_COLUMNS = [f.name for f in GRID.fields]
 
@@ -40,17 +41,21 @@ def spread_rows(grid: DataFrame) -> DataFrame:
     Parsing cell texts is the costly, row-local part of every loader.  A grid
     stored in few large files (one Parquet row group cannot be split) would
     otherwise be parsed by a handful of tasks.  Rows are hashed on their
-    unique position (source_id, row_num), which is even and deterministic, so
-    a partition recomputed after a lost executor holds the same rows.  The
-    loaders parse above this exchange: the form loader parses in a generator
-    and the grading loaders after their layout join, neither of which the
-    optimizer moves below it.  A scan that is already split finely enough,
-    as large inputs are, is left alone and costs no shuffle.
+    unique position (source_id, row_num), which is even and deterministic.
+    The spread rows are checkpointed to the shared checkpoint folder: a job
+    runs several loaders over one grid (the grading tab feeds the layout,
+    four loaders and the quarantine), and each then reads the spread copy
+    instead of shuffling the scan again; the checkpoint also cuts the
+    lineage, so a lost executor costs a re-read, not a re-shuffle.  A scan
+    that is already split finely enough, as large inputs are, is left alone
+    and costs neither a shuffle nor a write.
     """
-    cores = grid.sparkSession.sparkContext.defaultParallelism
+    spark = grid.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if grid.rdd.getNumPartitions() >= cores:
         return grid
-    return grid.repartition(cores, "source_id", "row_num")
+    ensure_checkpoint_dir(spark)
+    return grid.repartition(cores, "source_id", "row_num").checkpoint(eager=True)
 
 
 def write_sheet_exports(grids: DataFrame, out_dir: str) -> None:
