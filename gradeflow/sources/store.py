@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +61,25 @@ def publish(spark: SparkSession, snapshot: str, tables) -> None:
     marker.coalesce(1).write.mode("overwrite").json(f"{snapshot}/{MARKER}")
 
 
+# Table writes of one snapshot submitted to Spark at the same time.
+CONCURRENT_WRITES = 4
+
+
 def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame], quarantine: DataFrame | None = None) -> str:
-    """Write ``tables`` (and rejected rows) to a new snapshot, then publish it; returns its folder."""
+    """Write ``tables`` (and rejected rows) to a new snapshot, then publish it; returns its folder.
+
+    The tables are independent Spark jobs, so they are submitted from a few
+    threads at once and share the cluster instead of queueing behind each
+    other.  The snapshot is published only after every write has succeeded;
+    the first failure is raised and leaves the snapshot unpublished.
+    """
     snapshot = new_snapshot(root)
-    for name, df in tables.items():
-        write_table(df, snapshot, name)
+    writes = [lambda n=name, df=df: write_table(df, snapshot, n) for name, df in tables.items()]
     if quarantine is not None:
-        quarantine.write.mode("overwrite").parquet(table_path(snapshot, "quarantine"))
+        writes.append(lambda: quarantine.write.mode("overwrite").parquet(table_path(snapshot, "quarantine")))
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
     publish(spark, snapshot, tables)
     return snapshot
 
