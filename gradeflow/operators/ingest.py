@@ -22,7 +22,7 @@ from gradeflow.functions import (
     parse_form_time,
     trailing_number,
 )
-from gradeflow.operators.layout import GROUP_BLOCK_START, MEMBER_BLOCK_START, infer_grading_layout
+from gradeflow.operators.layout import GROUP_BLOCK_START, INFER_GRADING_LAYOUT_SQL, MEMBER_BLOCK_START, infer_grading_layout
 from gradeflow.operators.merge import LOAD_ORDER, first_in_load_order, latest_in_time
 
 # Roster layout: slot letter, name cell, mail cell.
@@ -371,3 +371,134 @@ def load_person_malus(grading_rows: DataFrame, layout: DataFrame | None = None)
     )
     first = first_in_load_order(candidates, ["exercise_num", "group_id", "member_id"], ["points_deducted", "notes"])
     return first.select("exercise_num", "group_id", "member_id", "points_deducted", "notes")
+
+
+# Reference SQL (DuckDB, lists indexed from 1) for the roster and calendar
+# loaders: first writes are picked with ROW_NUMBER over the load order rather
+# than the min-over-struct aggregates above.
+_DIGITS_CELL = "regexp_full_match(COALESCE({c}, ''), '[0-9]+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL"
+
+LOAD_GROUPS_SQL = f"""
+SELECT DISTINCT CAST(cells[1] AS BIGINT) AS group_id
+FROM roster_rows
+WHERE row_num >= 4 AND {_DIGITS_CELL.format(c="cells[1]")}
+"""
+
+LOAD_PERSONS_SQL = f"""
+WITH valid AS (
+    SELECT source_seq, row_num, source_id, CAST(cells[1] AS BIGINT) AS group_id, cells
+    FROM roster_rows
+    WHERE row_num >= 4 AND {_DIGITS_CELL.format(c="cells[1]")}
+),
+slots AS (
+    SELECT v.source_seq, v.row_num, v.source_id, v.group_id, s.member_id,
+           COALESCE(v.cells[s.name_cell + 1], '') AS name, COALESCE(v.cells[s.mail_cell + 1], '') AS mail
+    FROM valid v, (VALUES ('A', 1, 5), ('B', 2, 6), ('C', 3, 7), ('D', 4, 8)) AS s(member_id, name_cell, mail_cell)
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY group_id, member_id ORDER BY source_seq, row_num, source_id) AS rn
+    FROM slots
+    WHERE name <> '' AND mail <> ''
+)
+SELECT member_id, group_id, name, mail FROM ranked WHERE rn = 1
+"""
+
+_DAY_MONTH_YEAR_CELL = "regexp_full_match(COALESCE({c}, ''), '[0-9]{{1,2}}[.][0-9]{{1,2}}[.][0-9]{{4}}')"
+
+LOAD_EXERCISES_SQL = f"""
+WITH valid AS (
+    SELECT source_seq, row_num, source_id,
+           CAST(cells[1] AS BIGINT) AS exercise_num,
+           CAST(try_strptime(cells[2], '%d.%m.%Y') AS DATE) AS release_date,
+           CAST(try_strptime(cells[3], '%d.%m.%Y') AS DATE) AS due_day
+    FROM calendar_rows
+    WHERE row_num >= 2 AND len(cells) = 3
+      AND {_DIGITS_CELL.format(c="cells[1]")}
+      AND {_DAY_MONTH_YEAR_CELL.format(c="cells[2]")}
+      AND {_DAY_MONTH_YEAR_CELL.format(c="cells[3]")}
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY exercise_num ORDER BY source_seq, row_num, source_id) AS rn
+    FROM valid
+    WHERE release_date IS NOT NULL AND due_day IS NOT NULL
+)
+SELECT exercise_num, release_date, CAST(due_day AS TIMESTAMP) + INTERVAL 86399 SECOND AS due_date
+FROM ranked WHERE rn = 1
+"""
+
+
+# Reference SQL (DuckDB) for the grading loaders, built on the layout SQL.  A
+# cell list is checked with list_bool_and over its positions, and each
+# (points, note) pair is reached by unnesting a range of task numbers.
+_NUMBER_OR_BLANK = "(COALESCE(cells[i], '') = '' OR regexp_full_match(cells[i], '[+-]?[0-9]+([.][0-9]+)?'))"
+_GRADING_ROWS = f"""
+layout AS ({INFER_GRADING_LAYOUT_SQL}),
+rows AS (
+    SELECT g.source_id, g.source_seq, g.row_num, g.cells, l.exercise_num, l.n_tasks AS t, l.n_members AS m,
+           g.row_num BETWEEN 4 AND 3 + l.n_group_rows AS in_groups,
+           g.row_num BETWEEN 28 AND 27 + l.n_member_rows AS in_members
+    FROM grading_rows g JOIN layout l ON g.source_id = l.source_id
+    WHERE l.exercise_num IS NOT NULL
+),
+group_rows AS (
+    SELECT *, CAST(cells[1] AS BIGINT) AS group_id FROM rows
+    WHERE in_groups AND TRY_CAST(cells[1] AS BIGINT) IS NOT NULL
+      AND COALESCE(list_bool_and(list_transform(range(2, CAST(t AS INTEGER) + 3), lambda i: {_NUMBER_OR_BLANK})), true)
+),
+member_rows AS (
+    SELECT *, CAST(cells[1] AS BIGINT) AS group_id FROM rows
+    WHERE in_members AND TRY_CAST(cells[1] AS BIGINT) IS NOT NULL
+      AND COALESCE(list_bool_and(list_transform(range(2, CAST(m AS INTEGER) + 2), lambda i: {_NUMBER_OR_BLANK})), true)
+)"""
+
+LOAD_TASKS_SQL = f"""
+WITH layout AS ({INFER_GRADING_LAYOUT_SQL})
+SELECT DISTINCT CAST(unnest(range(1, n_tasks + 1)) AS BIGINT) AS task_id, exercise_num
+FROM layout WHERE exercise_num IS NOT NULL AND n_tasks > 0
+"""
+
+LOAD_TASK_RESULTS_SQL = f"""
+WITH {_GRADING_ROWS},
+candidates AS (
+    SELECT source_seq, row_num, source_id, exercise_num, group_id, task_id,
+           TRY_CAST(NULLIF(COALESCE(cells[task_id + 1], ''), '') AS DOUBLE) AS points_awarded,
+           COALESCE(cells[t + 2 + task_id + 1], '') AS notes
+    FROM (SELECT *, CAST(unnest(range(1, t + 1)) AS BIGINT) AS task_id FROM group_rows)
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY exercise_num, task_id, group_id ORDER BY source_seq, row_num, source_id) AS rn
+    FROM candidates
+)
+SELECT exercise_num, task_id, group_id, points_awarded, notes FROM ranked WHERE rn = 1
+"""
+
+LOAD_GROUP_MALUS_SQL = f"""
+WITH {_GRADING_ROWS},
+candidates AS (
+    SELECT source_seq, row_num, source_id, exercise_num, group_id,
+           CAST(cells[t + 2] AS DOUBLE) AS points_deducted, COALESCE(cells[2 * t + 4], '') AS notes
+    FROM group_rows
+    WHERE COALESCE(cells[t + 2], '') <> '' AND CAST(cells[t + 2] AS DOUBLE) <> 0
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY exercise_num, group_id ORDER BY source_seq, row_num, source_id) AS rn
+    FROM candidates
+)
+SELECT exercise_num, group_id, points_deducted, notes FROM ranked WHERE rn = 1
+"""
+
+LOAD_PERSON_MALUS_SQL = f"""
+WITH {_GRADING_ROWS},
+slots AS (SELECT *, unnest(range(0, m)) AS j FROM member_rows),
+candidates AS (
+    SELECT source_seq, row_num, source_id, exercise_num, group_id, chr(CAST(65 + j AS INTEGER)) AS member_id,
+           CAST(cells[j + 2] AS DOUBLE) AS points_deducted, COALESCE(cells[m + j + 2], '') AS notes
+    FROM slots
+    WHERE COALESCE(cells[j + 2], '') <> ''
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY exercise_num, group_id, member_id ORDER BY source_seq, row_num, source_id) AS rn
+    FROM candidates
+)
+SELECT exercise_num, group_id, member_id, points_deducted, notes FROM ranked WHERE rn = 1
+"""

@@ -45,3 +45,50 @@ def infer_grading_layout(grading_rows: DataFrame) -> DataFrame:
         F.greatest(F.coalesce(F.col("_bad_g"), end) - GROUP_BLOCK_START, F.lit(0)).cast("bigint").alias("n_group_rows"),
         F.greatest(F.coalesce(F.col("_bad_m"), end) - MEMBER_BLOCK_START, F.lit(0)).cast("bigint").alias("n_member_rows"),
     )
+
+
+# Reference SQL (DuckDB, lists indexed from 1): block lengths counted as rows
+# with no non-digit row before them (NOT EXISTS), rather than from the first
+# non-digit row as above.
+INFER_GRADING_LAYOUT_SQL = r"""
+WITH r AS (
+    SELECT source_id, row_num, cells, regexp_full_match(COALESCE(cells[1], ''), '[0-9]+') AS good
+    FROM grading_rows
+),
+sheets AS (SELECT DISTINCT source_id FROM r),
+title AS (SELECT source_id, max(COALESCE(cells[1], '')) AS a1 FROM r WHERE row_num = 1 GROUP BY source_id),
+tasks AS (
+    SELECT source_id, max(len(list_filter(cells, lambda x: contains(x, 'Task') AND contains(x, 'Points')))) AS n
+    FROM r WHERE row_num = 3 GROUP BY source_id
+),
+width AS (
+    SELECT source_id,
+           max(COALESCE(list_max(list_transform(range(1, len(cells) + 1),
+                                                lambda i: CASE WHEN COALESCE(cells[i], '') <> '' THEN i ELSE 0 END)), 0)) AS k
+    FROM r WHERE row_num = 27 GROUP BY source_id
+),
+grp AS (
+    SELECT a.source_id, count(*) AS n FROM r a
+    WHERE a.row_num >= 4 AND a.good
+      AND NOT EXISTS (SELECT 1 FROM r b WHERE b.source_id = a.source_id AND b.row_num BETWEEN 4 AND a.row_num AND NOT b.good)
+    GROUP BY a.source_id
+),
+mem AS (
+    SELECT a.source_id, count(*) AS n FROM r a
+    WHERE a.row_num >= 28 AND a.good
+      AND NOT EXISTS (SELECT 1 FROM r b WHERE b.source_id = a.source_id AND b.row_num BETWEEN 28 AND a.row_num AND NOT b.good)
+    GROUP BY a.source_id
+)
+SELECT s.source_id,
+       TRY_CAST(NULLIF(regexp_extract(COALESCE(t.a1, ''), '([0-9]+)$', 1), '') AS BIGINT) AS exercise_num,
+       CAST(COALESCE(k.n, 0) AS BIGINT) AS n_tasks,
+       CAST(greatest((COALESCE(w.k, 0) - 1) // 2, 0) AS BIGINT) AS n_members,
+       CAST(COALESCE(g.n, 0) AS BIGINT) AS n_group_rows,
+       CAST(COALESCE(m.n, 0) AS BIGINT) AS n_member_rows
+FROM sheets s
+LEFT JOIN title t ON t.source_id = s.source_id
+LEFT JOIN tasks k ON k.source_id = s.source_id
+LEFT JOIN width w ON w.source_id = s.source_id
+LEFT JOIN grp g ON g.source_id = s.source_id
+LEFT JOIN mem m ON m.source_id = s.source_id
+"""

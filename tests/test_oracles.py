@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from gradeflow import jobs
-from gradeflow.operators import audit, feedback, points, reports
+from gradeflow.operators import audit, feedback, ingest, layout, points, reports
 
 E = jobs.EXERCISE
 AFTER = {"exercise_num": E, "op": ">", "moment": jobs.CUTOFF}
@@ -36,6 +36,14 @@ CASES = {
     "cli_points_summary": (jobs.cli_points_summary,
                            reports.GROUP_REPORT_SQL.format(exercise_num=E, group_id=jobs.REPORT_GROUP)),
     "audit_constraints": (jobs.audit_constraints, audit.AUDIT_CONSTRAINTS_SQL),
+    "load_groups": (jobs.load_groups, ingest.LOAD_GROUPS_SQL),
+    "load_persons": (jobs.load_persons, ingest.LOAD_PERSONS_SQL),
+    "load_exercises": (jobs.load_exercises, ingest.LOAD_EXERCISES_SQL),
+    "infer_grading_layout": (jobs.infer_grading_layout, layout.INFER_GRADING_LAYOUT_SQL),
+    "load_tasks": (jobs.load_tasks, ingest.LOAD_TASKS_SQL),
+    "load_task_results": (jobs.load_task_results, ingest.LOAD_TASK_RESULTS_SQL),
+    "load_group_malus": (jobs.load_group_malus, ingest.LOAD_GROUP_MALUS_SQL),
+    "load_person_malus": (jobs.load_person_malus, ingest.LOAD_PERSON_MALUS_SQL),
 }
 
 
