@@ -502,3 +502,44 @@ ranked AS (
 )
 SELECT exercise_num, group_id, member_id, points_deducted, notes FROM ranked WHERE rn = 1
 """
+
+
+# Reference SQL (DuckDB) for the form loader and the newest-rating merge.
+LOAD_RATINGS_SQL = r"""
+WITH responses AS (
+    SELECT source_id, source_seq, row_num, title, cells FROM form_rows
+    WHERE COALESCE(cells[1], '') NOT IN ('', 'Timestamp')
+),
+parsed AS (
+    SELECT *,
+           TRY_CAST(NULLIF(regexp_extract(title, '([0-9]+)$', 1), '') AS BIGINT) AS exercise_num,
+           CASE WHEN regexp_full_match(cells[1], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                THEN CAST(try_strptime(cells[1], '%d/%m/%Y %H:%M:%S') AS TIMESTAMP) END AS created_at,
+           regexp_full_match(COALESCE(cells[2], ''), '[0-9]+.', 's') AS id_ok,
+           TRY_CAST(substr(cells[2], 1, length(cells[2]) - 1) AS BIGINT) AS group_id,
+           substr(cells[2], length(cells[2]), 1) AS reviewer_id
+    FROM responses
+),
+valid AS (
+    SELECT * FROM parsed
+    WHERE len(cells) = 7 AND exercise_num IS NOT NULL AND created_at IS NOT NULL AND id_ok AND group_id IS NOT NULL
+      AND list_bool_and(list_transform(range(4, 8), lambda i:
+              cells[i] = 'Teammate does not exist'
+              OR regexp_full_match(split_part(cells[i], ' ', 1), '[+-]?[0-9]+([.][0-9]+)?')))
+)
+SELECT v.source_id, v.source_seq, v.row_num, v.exercise_num, v.group_id, v.reviewer_id, s.reviewee_id,
+       CAST(split_part(v.cells[s.i], ' ', 1) AS DOUBLE) AS score, v.created_at
+FROM valid v, (VALUES ('A', 4), ('B', 5), ('C', 6), ('D', 7)) AS s(reviewee_id, i)
+WHERE v.cells[s.i] <> 'Teammate does not exist'
+"""
+
+MERGE_LATEST_RATINGS_SQL = f"""
+WITH ratings AS ({LOAD_RATINGS_SQL}),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY exercise_num, group_id, reviewer_id, reviewee_id
+        ORDER BY created_at DESC, source_seq, row_num, source_id) AS rn
+    FROM ratings
+)
+SELECT exercise_num, group_id, reviewer_id, reviewee_id, score, created_at FROM ranked WHERE rn = 1
+"""

@@ -44,6 +44,8 @@ CASES = {
     "load_task_results": (jobs.load_task_results, ingest.LOAD_TASK_RESULTS_SQL),
     "load_group_malus": (jobs.load_group_malus, ingest.LOAD_GROUP_MALUS_SQL),
     "load_person_malus": (jobs.load_person_malus, ingest.LOAD_PERSON_MALUS_SQL),
+    "load_ratings": (jobs.load_ratings, ingest.LOAD_RATINGS_SQL),
+    "merge_latest_ratings": (jobs.merge_latest_ratings, ingest.MERGE_LATEST_RATINGS_SQL),
 }
 
 
