@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeflow.operators import ingest
+from gradeflow.operators import audit, ingest, points, reports
+from gradeflow.operators import feedback as feedback_ops
 from gradeflow.operators.audit import audit_constraints
 from gradeflow.operators.feedback import submission_status_from_tables
 from gradeflow.operators.layout import infer_grading_layout
@@ -88,3 +89,42 @@ def points_after_grading_merge(
     return overall_points_from_tables(
         persons, merged["task_results"][0], merged["group_malus"][0], merged["person_malus"][0]
     )
+
+
+def _over_loaded(tables: dict[str, str], query: str) -> str:
+    """DuckDB SQL running ``query`` with some table names bound to the given loader queries."""
+    ctes = ",\n".join(f"{name} AS (SELECT * FROM ({sql}) AS {name}_loaded)" for name, sql in tables.items())
+    return f"WITH {ctes}\nSELECT * FROM ({query}) AS result"
+
+
+# Reference SQL (DuckDB) of the end-to-end jobs: the store queries' SQL run on
+# the loaders' SQL in place of the stored tables.
+_LOADED_POINTS = {
+    "persons": ingest.LOAD_PERSONS_SQL,
+    "task_results": ingest.LOAD_TASK_RESULTS_SQL,
+    "group_malus": ingest.LOAD_GROUP_MALUS_SQL,
+    "person_malus": ingest.LOAD_PERSON_MALUS_SQL,
+}
+SHEETS_TO_OVERALL_POINTS_SQL = _over_loaded(_LOADED_POINTS, points.STUDENT_OVERALL_POINTS_SQL)
+SHEETS_TO_SUBMISSION_STATUS_SQL = _over_loaded(
+    {
+        "exercises": ingest.LOAD_EXERCISES_SQL,
+        "persons": ingest.LOAD_PERSONS_SQL,
+        "feedback": ingest.MERGE_LATEST_RATINGS_SQL,
+    },
+    feedback_ops.STUDENT_SUBMISSION_STATUS_SQL,
+)
+SHEETS_TO_GROUP_REPORTS_SQL = _over_loaded(
+    {"exercises": ingest.LOAD_EXERCISES_SQL, "course_groups": ingest.LOAD_GROUPS_SQL, **_LOADED_POINTS},
+    reports.RENDER_GROUP_REPORTS_SQL,
+)
+SHEETS_CONSTRAINT_AUDIT_SQL = _over_loaded(
+    {
+        "exercises": ingest.LOAD_EXERCISES_SQL,
+        "course_groups": ingest.LOAD_GROUPS_SQL,
+        "feedback": ingest.MERGE_LATEST_RATINGS_SQL,
+        "tasks": ingest.LOAD_TASKS_SQL,
+        **_LOADED_POINTS,
+    },
+    audit.AUDIT_CONSTRAINTS_SQL,
+)

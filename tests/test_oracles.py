@@ -9,6 +9,7 @@ import pytest
 
 from gradeflow import jobs
 from gradeflow.operators import audit, feedback, ingest, layout, points, reports
+from gradeflow.plans import pipelines
 
 E = jobs.EXERCISE
 AFTER = {"exercise_num": E, "op": ">", "moment": jobs.CUTOFF}
@@ -46,6 +47,10 @@ CASES = {
     "load_person_malus": (jobs.load_person_malus, ingest.LOAD_PERSON_MALUS_SQL),
     "load_ratings": (jobs.load_ratings, ingest.LOAD_RATINGS_SQL),
     "merge_latest_ratings": (jobs.merge_latest_ratings, ingest.MERGE_LATEST_RATINGS_SQL),
+    "sheets_to_overall_points": (jobs.sheets_to_overall_points, pipelines.SHEETS_TO_OVERALL_POINTS_SQL),
+    "sheets_to_submission_status": (jobs.sheets_to_submission_status, pipelines.SHEETS_TO_SUBMISSION_STATUS_SQL),
+    "sheets_to_group_reports": (jobs.sheets_to_group_reports, pipelines.SHEETS_TO_GROUP_REPORTS_SQL),
+    "sheets_constraint_audit": (jobs.sheets_constraint_audit, pipelines.SHEETS_CONSTRAINT_AUDIT_SQL),
 }
 
 
