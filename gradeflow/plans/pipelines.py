@@ -11,6 +11,7 @@ from gradeflow.operators.feedback import submission_status_from_tables
 from gradeflow.operators.layout import infer_grading_layout
 from gradeflow.operators.points import overall_points_from_tables
 from gradeflow.operators.reports import render_group_reports
+from gradeflow.plans import store_jobs
 from gradeflow.plans.store_jobs import load_all, merge_grading, upsert_ratings
 from gradeflow.sources import store
 
@@ -128,3 +129,10 @@ SHEETS_CONSTRAINT_AUDIT_SQL = _over_loaded(
     },
     audit.AUDIT_CONSTRAINTS_SQL,
 )
+STATUS_AFTER_FEEDBACK_UPDATE_SQL = _over_loaded(
+    {"feedback": store_jobs.UPDATE_FEEDBACK_SQL}, feedback_ops.STUDENT_SUBMISSION_STATUS_SQL
+)
+POINTS_AFTER_GRADING_MERGE_SQL = _over_loaded(
+    {n: store_jobs.MERGED_GRADING_SQL[n] for n in ("task_results", "group_malus", "person_malus")},
+    points.STUDENT_OVERALL_POINTS_SQL,
+)

@@ -154,3 +154,59 @@ def merge_calendar_into_store(spark: SparkSession, exercises: DataFrame, calenda
     rejects = quarantine_bad_rows(calendar_rows=calendar_rows)
     snapshot = store.write_snapshot(spark, store_root, {"exercises": merged}, rejects)
     return store.read_table(spark, snapshot, "exercises")
+
+
+# Reference SQL (DuckDB) of the store refreshes: NOT EXISTS for "first write
+# wins" and a ranking window for the rating upsert, over the stored tables
+# and the grids registered under their names.
+def _insert_if_absent_sql(table: str, loader_sql: str) -> str:
+    cols = ", ".join(STORE_SCHEMAS[table].fieldNames())
+    match = " AND ".join(f"s.{k} = i.{k}" for k in STORE_KEYS[table])
+    return f"""
+SELECT * FROM (SELECT DISTINCT {cols} FROM {table}) AS stored
+UNION ALL
+SELECT {cols} FROM ({loader_sql}) AS i WHERE NOT EXISTS (SELECT 1 FROM {table} s WHERE {match})
+"""
+
+
+UPDATE_ROSTER_SQL = _insert_if_absent_sql("persons", ingest.LOAD_PERSONS_SQL)
+MERGE_CALENDAR_INTO_STORE_SQL = _insert_if_absent_sql("exercises", ingest.LOAD_EXERCISES_SQL)
+
+UPDATE_FEEDBACK_SQL = f"""
+WITH candidates AS (
+    SELECT exercise_num, group_id, reviewer_id, reviewee_id, score, created_at,
+           0 AS arrival, 0 AS source_seq, 0 AS row_num, '' AS source_id
+    FROM (SELECT DISTINCT * FROM feedback) AS stored
+    UNION ALL
+    SELECT exercise_num, group_id, reviewer_id, reviewee_id, score, created_at, 1, source_seq, row_num, source_id
+    FROM ({ingest.LOAD_RATINGS_SQL}) AS new_ratings
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY exercise_num, group_id, reviewer_id, reviewee_id
+        ORDER BY created_at DESC, arrival, source_seq, row_num, source_id) AS rn
+    FROM candidates
+)
+SELECT exercise_num, group_id, reviewer_id, reviewee_id, score, created_at FROM ranked WHERE rn = 1
+"""
+
+_GRADING_LOADERS_SQL = {
+    "tasks": ingest.LOAD_TASKS_SQL,
+    "task_results": ingest.LOAD_TASK_RESULTS_SQL,
+    "group_malus": ingest.LOAD_GROUP_MALUS_SQL,
+    "person_malus": ingest.LOAD_PERSON_MALUS_SQL,
+}
+MERGED_GRADING_SQL = {name: _insert_if_absent_sql(name, sql) for name, sql in _GRADING_LOADERS_SQL.items()}
+
+
+def _grading_counts_sql(name: str) -> str:
+    match = " AND ".join(f"s.{k} = i.{k}" for k in STORE_KEYS[name])
+    added = f"SELECT * FROM ({_GRADING_LOADERS_SQL[name]}) AS i WHERE NOT EXISTS (SELECT 1 FROM {name} s WHERE {match})"
+    return (
+        f"SELECT '{name}' AS table_name, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM ({MERGED_GRADING_SQL[name]}) AS m) AS d) AS row_count, "
+        f"(SELECT count(*) FROM ({added}) AS a) AS added_count"
+    )
+
+
+MERGE_GRADING_INTO_STORE_SQL = "\nUNION ALL\n".join(_grading_counts_sql(n) for n in _GRADING_LOADERS_SQL)

@@ -9,7 +9,7 @@ import pytest
 
 from gradeflow import jobs
 from gradeflow.operators import audit, feedback, ingest, layout, points, reports
-from gradeflow.plans import pipelines
+from gradeflow.plans import pipelines, store_jobs
 
 E = jobs.EXERCISE
 AFTER = {"exercise_num": E, "op": ">", "moment": jobs.CUTOFF}
@@ -51,6 +51,12 @@ CASES = {
     "sheets_to_submission_status": (jobs.sheets_to_submission_status, pipelines.SHEETS_TO_SUBMISSION_STATUS_SQL),
     "sheets_to_group_reports": (jobs.sheets_to_group_reports, pipelines.SHEETS_TO_GROUP_REPORTS_SQL),
     "sheets_constraint_audit": (jobs.sheets_constraint_audit, pipelines.SHEETS_CONSTRAINT_AUDIT_SQL),
+    "update_roster": (jobs.update_roster, store_jobs.UPDATE_ROSTER_SQL),
+    "merge_calendar_into_store": (jobs.merge_calendar_into_store, store_jobs.MERGE_CALENDAR_INTO_STORE_SQL),
+    "update_feedback": (jobs.update_feedback, store_jobs.UPDATE_FEEDBACK_SQL),
+    "merge_grading_into_store": (jobs.merge_grading_into_store, store_jobs.MERGE_GRADING_INTO_STORE_SQL),
+    "status_after_feedback_update": (jobs.status_after_feedback_update, pipelines.STATUS_AFTER_FEEDBACK_UPDATE_SQL),
+    "points_after_grading_merge": (jobs.points_after_grading_merge, pipelines.POINTS_AFTER_GRADING_MERGE_SQL),
 }
 
 
