@@ -210,3 +210,14 @@ def _grading_counts_sql(name: str) -> str:
 
 
 MERGE_GRADING_INTO_STORE_SQL = "\nUNION ALL\n".join(_grading_counts_sql(n) for n in _GRADING_LOADERS_SQL)
+
+REBUILD_COURSE_STORE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}) AS t) AS row_count"
+    for name, sql in {
+        "exercises": ingest.LOAD_EXERCISES_SQL,
+        "course_groups": ingest.LOAD_GROUPS_SQL,
+        "persons": ingest.LOAD_PERSONS_SQL,
+        "feedback": ingest.MERGE_LATEST_RATINGS_SQL,
+        **_GRADING_LOADERS_SQL,
+    }.items()
+)

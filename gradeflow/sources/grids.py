@@ -119,3 +119,12 @@ def read_sheet_exports(spark: SparkSession, export_dir: str) -> DataFrame:
     parsed = files.select(source_id.alias("source_id"), "content").mapInPandas(_parse_files, _PARSED)
     listing = spark.read.parquet(f"{export_dir}/listing")
     return parsed.join(listing, "source_id").select(*GRID_COLUMNS)
+
+
+# Reference SQL (DuckDB): reading the exports back gives exactly the grids written.
+SHEET_EXPORTS_ROUND_TRIP_SQL = """
+SELECT source_id, source_seq, title, row_num, cells FROM calendar_rows
+UNION ALL SELECT source_id, source_seq, title, row_num, cells FROM roster_rows
+UNION ALL SELECT source_id, source_seq, title, row_num, cells FROM form_rows
+UNION ALL SELECT source_id, source_seq, title, row_num, cells FROM grading_rows
+"""

@@ -148,3 +148,14 @@ def read_late_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(
         "exercise_num bigint, group_id bigint, reviewer_id string, created_at timestamp_ntz, due_date timestamp_ntz"
     ).parquet(f"{out_dir}/alerts")
+
+
+# Reference SQL (DuckDB) of the streams' final state after the whole input:
+# the rating merge equals the batch merge, and the alerts are the distinct
+# late ratings of known exercises.
+RATING_UPSERT_FINAL_SQL = ingest.MERGE_LATEST_RATINGS_SQL
+LATE_ALERTS_FINAL_SQL = f"""
+SELECT DISTINCT r.exercise_num, r.group_id, r.reviewer_id, r.created_at, e.due_date
+FROM ({ingest.LOAD_RATINGS_SQL}) AS r JOIN exercises e ON r.exercise_num = e.exercise_num
+WHERE CAST(r.created_at AS DATE) > CAST(e.due_date AS DATE)
+"""

@@ -9,7 +9,9 @@ import pytest
 
 from gradeflow import jobs
 from gradeflow.operators import audit, feedback, ingest, layout, points, reports
-from gradeflow.plans import pipelines, store_jobs
+from gradeflow.plans import commands, pipelines, store_jobs
+from gradeflow.sources import grids
+from gradeflow.streaming import ratings as streams
 
 E = jobs.EXERCISE
 AFTER = {"exercise_num": E, "op": ">", "moment": jobs.CUTOFF}
@@ -57,10 +59,20 @@ CASES = {
     "merge_grading_into_store": (jobs.merge_grading_into_store, store_jobs.MERGE_GRADING_INTO_STORE_SQL),
     "status_after_feedback_update": (jobs.status_after_feedback_update, pipelines.STATUS_AFTER_FEEDBACK_UPDATE_SQL),
     "points_after_grading_merge": (jobs.points_after_grading_merge, pipelines.POINTS_AFTER_GRADING_MERGE_SQL),
+    "rebuild_course_store": (jobs.rebuild_course_store, store_jobs.REBUILD_COURSE_STORE_SQL),
+    "read_sheet_exports": (jobs.read_sheet_exports, grids.SHEET_EXPORTS_ROUND_TRIP_SQL),
+    "stream_rating_upsert": (jobs.stream_rating_upsert, streams.RATING_UPSERT_FINAL_SQL),
+    "stream_late_alerts": (jobs.stream_late_alerts, streams.LATE_ALERTS_FINAL_SQL),
+    "cli_without_feedback": (jobs.cli_without_feedback, commands.WITHOUT_FEEDBACK_LINES_SQL.format(exercise_num=E)),
+    "cli_later_than": (jobs.cli_later_than, commands.LATER_THAN_LINES_SQL.format(**AFTER)),
+    "cli_low_scores": (jobs.cli_low_scores,
+                       commands.LOW_SCORES_LINES_SQL.format(exercise_num=E, score=jobs.SCORE_THRESHOLD)),
 }
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, dt.datetime):
