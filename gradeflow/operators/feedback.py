@@ -126,7 +126,9 @@ def feedback_later_than(
     moment, inclusive = parse_cutoff(cutoff)
     if scope not in ("group", "reviewer"):
         raise ValueError("scope must be 'group' or 'reviewer'")
-    ts = F.lit(moment).cast("timestamp_ntz")
+    # The cutoff travels as text, so neither the session's nor the Python
+    # process's time zone can move it.
+    ts = F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
     cond = (F.col("created_at") >= ts) if inclusive else (F.col("created_at") > ts)
     rows = feedback.filter((F.col("exercise_num") == F.lit(exercise_num)) & cond)
     people = _people(persons)

@@ -102,3 +102,16 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     got = _bag(job(spark, path).collect())
     want = _bag(_duck(path).execute(sql).fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["feedback_later_than", "late_feedback_submissions", "load_ratings", "cli_later_than"])
+def test_session_time_zone_does_not_move_times(spark, data_root, name):
+    path = os.path.join(data_root, "sf0.01")
+    job, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = _bag(job(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == _bag(_duck(path).execute(sql).fetchall())
