@@ -13,6 +13,7 @@ from gradeflow.operators.points import overall_points_from_tables
 from gradeflow.operators.reports import render_group_reports
 from gradeflow.plans import store_jobs
 from gradeflow.plans.store_jobs import load_all, merge_grading, upsert_ratings
+from gradeflow.session import materialize
 from gradeflow.sources import store
 
 
@@ -29,11 +30,8 @@ def sheets_to_overall_points(roster_rows: DataFrame, grading_rows: DataFrame) ->
 
 def sheets_to_submission_status(calendar_rows: DataFrame, roster_rows: DataFrame, form_rows: DataFrame) -> DataFrame:
     """Late and missing peer-feedback submissions, as after a full rebuild from calendar, roster and forms."""
-    return submission_status_from_tables(
-        ingest.merge_latest_ratings(ingest.load_ratings(form_rows)),
-        ingest.load_exercises(calendar_rows),
-        ingest.load_persons(roster_rows),
-    )
+    ratings = materialize(ingest.merge_latest_ratings(ingest.load_ratings(form_rows)))
+    return submission_status_from_tables(ratings, ingest.load_exercises(calendar_rows), ingest.load_persons(roster_rows))
 
 
 def sheets_to_group_reports(calendar_rows: DataFrame, roster_rows: DataFrame, grading_rows: DataFrame) -> DataFrame:
@@ -73,7 +71,7 @@ def status_after_feedback_update(
     feedback: DataFrame, form_rows: DataFrame, exercises: DataFrame, persons: DataFrame
 ) -> DataFrame:
     """Late and missing submissions after upserting new form sheets into the stored ratings."""
-    merged = upsert_ratings(feedback, ingest.load_ratings(form_rows))
+    merged = materialize(upsert_ratings(feedback, ingest.load_ratings(form_rows)))
     return submission_status_from_tables(merged, exercises, persons)
 
 

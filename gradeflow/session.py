@@ -72,3 +72,15 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
+
+    Used where one derived table feeds several branches of a plan that
+    Spark cannot share (their column sets differ), so it would otherwise be
+    recomputed per branch; the stored copy also cuts the lineage, so a lost
+    executor costs a re-read instead of a recomputation from the sheets.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
