@@ -12,14 +12,19 @@ from gradeflow.operators.layout import infer_grading_layout
 from gradeflow.operators.merge import added_rows, insert_if_absent, latest_in_time
 from gradeflow.operators.quarantine import quarantine_bad_rows
 from gradeflow.schemas import STORE_KEYS, STORE_SCHEMAS
+from gradeflow.session import materialize
 from gradeflow.sources import store
 
 
 def load_all(
     calendar_rows: DataFrame, roster_rows: DataFrame, form_rows: DataFrame, grading_rows: DataFrame
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The eight tables a full rebuild loads from the four grids, and the rejected rows."""
-    layout = infer_grading_layout(grading_rows)
+    """The eight tables a full rebuild loads from the four grids, and the rejected rows.
+
+    The grading layout (one row per tab) feeds four loaders and the
+    quarantine, each a separate write; it is computed once and stored.
+    """
+    layout = materialize(infer_grading_layout(grading_rows))
     tables = {
         "exercises": ingest.load_exercises(calendar_rows),
         "course_groups": ingest.load_groups(roster_rows),
