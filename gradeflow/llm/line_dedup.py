@@ -109,7 +109,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     stay as they are, with 0 deleted lines; a document made of copies only gets an empty text.  Other columns
     stay; one named ``lines_deleted`` is replaced.
     """
-    gone = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"), F.col("gone").alias("_gone"))
+    gone = stored(repeated_lines(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"), F.col("gone").alias("_gone")), "gone")
     joined = docs.join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_digest")), "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_gone")))
     return joined.withColumns({"text": text, "lines_deleted": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_doc", "_digest", "_gone")

@@ -273,5 +273,5 @@ def one_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, similar: floa
 
     Rows that repeat a kept doc_id all stay, as do rows without one.
     """
-    later = jaccard_groups(docs, width, similar).where("doc_id > component_id").select(F.col("doc_id").alias("_later")).distinct()
+    later = stored(jaccard_groups(docs, width, similar).where("doc_id > component_id").select(F.col("doc_id").alias("_later")).distinct(), "later")
     return docs.join(later, F.col("doc_id") == F.col("_later"), "left_anti")
