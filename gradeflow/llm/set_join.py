@@ -3,8 +3,9 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard similarity of at least 0.75.
 The join returns one row per document with the smallest document it reaches over such links.
 
-1. Shingles are put in one global order, rare ones first.  A linked pair then shares one of the first
-   quarter of its shingles (the prefix).
+1. Shingles are counted over all documents.  A shingle that no other document has cannot be part of an overlap,
+   so a document of which less than three quarters are shared shingles has no link.  Of the others, a linked
+   pair also shares one of the first few shared shingles (the prefix) in any global order; rare ones go first.
 2. Every prefix shingle ties the documents that hold it to one of them.  Ties are made within each slice of
    documents first, so that a shingle held by a third of all documents sends one entry per slice.  The
    connected groups of ties are *families*: linked documents are always in one family.
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,8 @@ from gradeflow.llm.words import LOWER, NOT_SPACE, find_words, hash_runs, hash_wo
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.75
-#: Shingles kept in the table of frequent ones.  Any order of the shingles gives the same result, so the
-#: bound only limits how well long index lists are avoided.
-FREQUENT = 1 << 18
-#: Prefix entries gathered by one task, and sets compared with each other by one task.
-ENTRIES_PER_BUCKET = 2_000_000
+#: Bytes of text whose shingles are counted by one task, and sets compared with each other by one task.
+TEXT_PER_BUCKET = 16_000_000
 SETS_PER_BLOCK = 2048
 _TOP = np.uint64(1 << 63)
 
@@ -54,45 +53,6 @@ def _shingles(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarr
         yield first, end, hashes, np.searchsorted(text, np.arange(end - first + 1))
 
 
-def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes of the most frequent shingles in ascending order, their counts, and the number of all shingles."""
-
-    def count(batches):
-        for batch in batches:
-            for _, _, hashes, _ in _shingles(batch.column(0), width):
-                ordered = np.sort(hashes)
-                new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-                counts = np.diff(np.append(new, len(ordered)))
-                often = counts >= 4
-                # the row without a shingle carries the number of all shingles
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.append(ordered[new[often]].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True)),
-                        pa.array(np.append(counts[often], len(ordered))),
-                    ],
-                    names=["shingle", "n"],
-                )
-
-    counted = stored(docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "frequent")
-    total = counted.where("shingle is null").first()
-    top = counted.where("shingle is not null").orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    hashes, n = top.column("shingle").to_numpy().view(np.uint64), top.column("n").to_numpy().astype(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], n[order], total.n if total else 0
-
-
-def _rank(hashes: np.ndarray, known: np.ndarray, counts: np.ndarray, maybe: np.ndarray) -> np.ndarray:
-    """Place in the global order: rare shingles by hash, then frequent ones by count."""
-    rank = mix(hashes) >> np.uint64(1)
-    at = np.flatnonzero(maybe[(hashes & np.uint64(len(maybe) - 1)).astype(np.int64)])
-    if len(at):
-        found = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
-        hit = known[found] == hashes[at]
-        at, found = at[hit], found[hit]
-        rank[at] = _TOP | (np.minimum(counts[found], np.uint64(2**31 - 1)) << np.uint64(32)) | (rank[at] >> np.uint64(31))
-    return rank
-
-
 def _star(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ties of the ids that share a token to the smallest of them; and one entry (token, smallest id) per token."""
     order = np.lexsort((ids, tokens))
@@ -105,52 +65,120 @@ def _star(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pairs[:, 0], pairs[:, 1], tokens[new], ids[new]
 
 
-def _ties(docs: DataFrame, width: int, similar: float) -> DataFrame:
-    """Per document its set's size and digest (src null), ties within slices (n null), and packed prefix entries."""
-    known, counts, total = _frequent(docs, width)
-    buckets = max(1, -(-int(total * (1 - similar)) // ENTRIES_PER_BUCKET))
-    maybe = np.zeros(1 << 22, dtype=bool)
-    maybe[(known & np.uint64(len(maybe) - 1)).astype(np.int64)] = True
-    table = docs.sparkSession.sparkContext.broadcast((known, counts, maybe))
-    types = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("lead", pa.int64()), ("bucket", pa.int32()), ("tokens", pa.binary()), ("ids", pa.binary())])
-
-    def rows(length, **columns):
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in types], schema=types)
-
-    def scan(batches):
-        known, counts, maybe = table.value
+_SPREAD = "bucket int, slice long, tokens binary, texts binary, counts binary"
+_TIED = "doc_id long, n long, low long, high long, lead long, bucket int, tokens binary, ids binary"
+
+
+def _rows(schema: str, length: int, **columns) -> pa.RecordBatch:
+    """A batch of the given schema with nulls in the columns that are not given."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))]
+    return pa.RecordBatch.from_arrays([pa.array(columns[n], k) if n in columns else pa.nulls(length, k) for n, k in fields], names=[n for n, _ in fields])
+
+
+def _cut(values: list[np.ndarray], bucket: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """Per bucket that has entries, those of each array as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    values = [x[order] for x in values]
+    for b, low, high in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(bucket)], strict=True):
+        yield b, [x[low:high].tobytes() for x in values]
+
+
+def _spread(width: int, buckets: int):
+    """Send 32 bits of every shingle's hash to a bucket; the rest of the hash picks the bucket.
+
+    Two shingles that look the same there only make a document seem to share more than it does.  One more row
+    per slice carries what is known of its documents.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, n_slices = TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, end, hashes, offsets in _shingles(batch.column(1), width):
-                ids, n = doc_ids[first:end], np.diff(offsets)
+                number, n_slices = part << 32 | n_slices, n_slices + 1
                 sums = [np.concatenate([[0], np.cumsum(x)]).astype(np.uint64)[offsets] for x in (mix(hashes), mix(hashes ^ _TOP))]
-                low, high = (np.diff(x).view(np.int64) for x in sums)
-                yield rows(end - first, doc_id=ids, n=n, low=low, high=high)
-                text = np.repeat(np.arange(end - first, dtype=np.int32), n)
-                rank = _rank(hashes, known, counts, maybe) if len(known) else mix(hashes)
-                order = np.argsort(rank)
-                order = order[np.argsort(text[order], kind="stable")]
-                prefix = n - np.ceil(similar * n - 1e-9).astype(np.int64) + 1
-                order = order[np.arange(len(order)) - offsets[text] < prefix[text]]
-                source, lead, tokens, holders = _star(mix(hashes[order]), ids[text[order]])
-                if len(source):
-                    yield rows(len(source), doc_id=source, lead=lead)
-                # a bucket and 32 bits of a shingle's hash stand for it: a false tie only widens a family
-                bucket = (tokens >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                tokens, holders = tokens[order].astype(np.uint32), holders[order]
-                full = np.flatnonzero(np.diff(cuts))
-                yield rows(len(full), bucket=full, tokens=[tokens[cuts[i] : cuts[i + 1]].tobytes() for i in full], ids=[holders[cuts[i] : cuts[i + 1]].tobytes() for i in full])
-
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n long, low long, high long, lead long, bucket int, tokens binary, ids binary")
+                known = np.stack([doc_ids[first:end], np.diff(offsets), *(np.diff(x).view(np.int64) for x in sums)])
+                yield _rows(_SPREAD, 1, bucket=[number % buckets], slice=[number], counts=[known.astype(np.int64).tobytes()])
+                text = np.repeat(np.arange(end - first, dtype=np.uint16), np.diff(offsets))
+                packed = list(_cut([hashes.astype(np.uint32), text], (hashes >> np.uint64(32)) % np.uint64(buckets)))
+                yield _rows(_SPREAD, len(packed), bucket=[b for b, _ in packed], slice=[number] * len(packed), tokens=[x[0] for _, x in packed], texts=[x[1] for _, x in packed])
+
+    return spread
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the shingles of a bucket that several documents hold back to their slices, with their counts."""
+    slices, tokens, texts = [], [], []
+    for batch in batches:
+        passed = batch.filter(batch.column("tokens").is_null())
+        if len(passed):
+            yield passed
+        batch = batch.filter(batch.column("tokens").is_valid())
+        bucket = batch.column("bucket")[0].as_py() if len(batch) else 0
+        slices += batch.column("slice").to_pylist()
+        tokens += [np.frombuffer(x, np.uint32) for x in batch.column("tokens").to_pylist()]
+        texts += batch.column("texts").to_pylist()
+    if not tokens:
+        return
+    every = np.sort(np.concatenate(tokens))
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    n = np.diff(np.append(starts, len(every)))
+    shared, n = every[starts[n > 1]], np.minimum(n[n > 1], 65535).astype(np.uint16)
+    if not len(shared):
+        return
+    for number, own, text in zip(slices, tokens, texts, strict=True):
+        at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
+        held = shared[at] == own
+        if held.any():
+            yield _rows(_SPREAD, 1, bucket=[bucket], slice=[number], tokens=[own[held].tobytes()], texts=[np.frombuffer(text, np.uint16)[held].tobytes()], counts=[n[at[held]].tobytes()])
+
+
+def _prefixes(similar: float, buckets: int):
+    """Per document its set's size and digest, ties within the slice, and packed prefix entries."""
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, tokens, texts, counts = None, [np.zeros(0, np.uint64)], [np.zeros(0, np.uint16)], [np.zeros(0, np.uint16)]
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["tokens"] is None:
+                    known = np.frombuffer(row["counts"], np.int64).reshape(4, -1)
+                else:
+                    tokens.append(np.frombuffer(row["tokens"], np.uint32).astype(np.uint64) | np.uint64(row["bucket"] << 32))
+                    texts.append(np.frombuffer(row["texts"], np.uint16))
+                    counts.append(np.frombuffer(row["counts"], np.uint16))
+        ids, n, low, high = known
+        yield _rows(_TIED, len(ids), doc_id=ids, n=n, low=low, high=high)
+        tokens, texts, counts = np.concatenate(tokens), np.concatenate(texts), np.concatenate(counts)
+        shared = np.bincount(texts, minlength=len(ids))
+        prefix = shared - np.ceil(similar * n - 1e-9).astype(np.int64) + 1
+        kept = prefix[texts] > 0
+        tokens, texts, counts = tokens[kept], texts[kept], counts[kept]
+        order = np.lexsort((mix(tokens), counts, texts))
+        first = np.searchsorted(texts[order], np.arange(len(ids)))
+        order = order[np.arange(len(order)) - first[texts[order]] < prefix[texts[order]]]
+        source, lead, tokens, holders = _star(tokens[order], ids[texts[order]])
+        yield _rows(_TIED, len(source), doc_id=source, lead=lead)
+        packed = list(_cut([tokens, holders], mix(tokens) % np.uint64(buckets)))
+        yield _rows(_TIED, len(packed), bucket=[b for b, _ in packed], tokens=[x[0] for _, x in packed], ids=[x[1] for _, x in packed])
+
+    return prefixes
+
+
+def _ties(docs: DataFrame, width: int, similar: float) -> DataFrame:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-size // TEXT_PER_BUCKET))
+    spread = docs.select("doc_id", "text").mapInArrow(_spread(width, buckets), _SPREAD)
+    prefixes = _prefixes(similar, buckets)
+    return spread.groupBy("bucket").applyInArrow(_count, _SPREAD).groupBy("slice").applyInArrow(prefixes, _TIED)
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie documents of different slices that hold the same prefix shingle."""
     tokens, ids = [], []
     for batch in batches:
-        tokens += [np.frombuffer(x, np.uint32) for x in batch.column("tokens").to_pylist()]
+        tokens += [np.frombuffer(x, np.uint64) for x in batch.column("tokens").to_pylist()]
         ids += [np.frombuffer(x, np.int64) for x in batch.column("ids").to_pylist()]
     source, lead, _, _ = _star(np.concatenate(tokens), np.concatenate(ids))
     yield pa.RecordBatch.from_arrays([pa.array(source), pa.array(lead)], names=["src", "dst"])
@@ -261,7 +289,7 @@ def jaccard_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similar: float =
             F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("own", "other")).alias("high"),
         )
     )
-    links = docs.join(groups, "doc_id").groupBy("family", "low", "high").applyInArrow(_compare(width, similar), "src long, dst long")
+    links = docs.join(stored(groups, "groups"), "doc_id").groupBy("family", "low", "high").applyInArrow(_compare(width, similar), "src long, dst long")
     reached = components(links.unionByName(copies))
     result = sets.select("doc_id", F.col("n").alias("n_shingles")).join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     lost = docs.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 16
 
 _FIRST, _SECOND, _THIRD = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
@@ -38,7 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = SLICE_ROWS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows of about ``slice_bytes``; null texts are empty."""
     if column.null_count:
         column = column.fill_null("")
@@ -51,7 +52,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     first = 0
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, side="right")) - 1)
-        end = min(end, len(column))
+        end = min(end, first + slice_rows, len(column))
         yield first, end, data[ends[first] : ends[end]], ends[first : end + 1] - ends[first]
         first = end
 
