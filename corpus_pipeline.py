@@ -16,7 +16,7 @@ from gradeflow.llm.language import fit_triples, identify_languages
 from gradeflow.llm.line_dedup import delete_repeated_lines
 from gradeflow.llm.packing import pack_documents
 from gradeflow.llm.set_join import one_of_each_group
-from gradeflow.llm.stored import stored
+from gradeflow.llm.stored import shipped, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_triples(docs.select(F.col("doc_id").alias("id"), "lang", "text"))
     found = identify_languages(queries.document_evidence(docs.where("doc_id IS NOT NULL")), model)
     rejected = stored(found.where("NOT accepted").select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return docs.join(shipped(rejected), F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.stored import stored
+from gradeflow.llm.stored import shipped, stored
 from gradeflow.llm.words import ALPHANUMERIC, LOWER, find_words, hash_words, text_slices
 
 WINDOW = 13
@@ -272,4 +272,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW
     """Drop the contaminated rows of ``docs``; the rest keeps all its columns.  Rows without a doc_id stay."""
     found = contamination(docs, items, window, coverage).where("contaminated AND doc_id IS NOT NULL")
     bad = stored(found.select(F.col("doc_id").alias("_bad")).distinct(), "contaminated")
-    return docs.join(bad, F.col("doc_id") == F.col("_bad"), "left_anti")
+    return docs.join(shipped(bad), F.col("doc_id") == F.col("_bad"), "left_anti")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.llm.stored import partitions, stored
+from gradeflow.llm.stored import partitions, shipped, stored
 
 #: Repeated runs with fewer words stay: names, dates, headings and short notices repeat in good texts.
 MIN_WORDS = 50
@@ -110,6 +110,6 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     stay; one named ``lines_deleted`` is replaced.
     """
     gone = stored(repeated_lines(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"), F.col("gone").alias("_gone")), "gone")
-    joined = docs.join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_digest")), "left")
+    joined = docs.join(shipped(gone, "2 + size(_gone)"), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_digest")), "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_gone")))
     return joined.withColumns({"text": text, "lines_deleted": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_doc", "_digest", "_gone")

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm.decontaminate import contamination_report
 from gradeflow.llm.hosts import domain_of, host_of, suffix_of
+from gradeflow.llm.html_text import extract_main_text
 from gradeflow.llm.language import fit_triples, identify_languages
 from gradeflow.llm.line_dedup import delete_repeated_lines
 from gradeflow.llm.packing import pack_documents
 from gradeflow.llm.set_join import jaccard_groups
+from gradeflow.llm.surrogates import replace_personal_data
+from gradeflow.llm.url_filter import judge_urls
+from gradeflow.llm.vector_search import most_similar
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +72,33 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in the training sequences of 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by url rules and host reputation.
+
+    A page's url ends in the number of the document made from it; that document's labels are its outcome.
+    """
+    labels = table(spark, data_dir, "labels").select("doc_id", F.greatest(1 - F.col("quality"), F.col("toxic")).cast("long").alias("bad"))
+    number = F.expr("try_cast(regexp_extract(url, '/([0-9]+)(?:[.][a-z]+)?/?(?:[?#]|$)', 1) AS long)")
+    pages = table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
+    return judge_urls(pages.join(labels.groupBy("doc_id").agg(F.max("bad").alias("bad")), "doc_id", "left"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best partners of every fiftieth embedding among all others, by inner product in steps of 1/256."""
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < float('infinity'))"
+    vectors = table(spark, data_dir, "embeddings").where(finite).select("vec_id", vector.alias("vector"))
+    return most_similar(vectors, vectors.where("vec_id % 50 = 0"), 5).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, keyed by the setting SURROGATE_KEY or a fresh key."""
+    key = os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
+    return replace_personal_data(table(spark, data_dir, "documents"), key[:64])
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.stored import components, partitions, stored
+from gradeflow.llm.stored import components, partitions, shipped, stored
 from gradeflow.llm.words import LOWER, NOT_SPACE, find_words, hash_runs, hash_words, mix, text_slices
 
 SHINGLE_WORDS = 5
@@ -289,7 +289,7 @@ def jaccard_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similar: float =
             F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("own", "other")).alias("high"),
         )
     )
-    links = docs.join(stored(groups, "groups"), "doc_id").groupBy("family", "low", "high").applyInArrow(_compare(width, similar), "src long, dst long")
+    links = docs.join(shipped(stored(groups, "groups"), "4"), "doc_id").groupBy("family", "low", "high").applyInArrow(_compare(width, similar), "src long, dst long")
     reached = components(links.unionByName(copies))
     result = sets.select("doc_id", F.col("n").alias("n_shingles")).join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     lost = docs.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))
@@ -302,4 +302,4 @@ def one_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, similar: floa
     Rows that repeat a kept doc_id all stay, as do rows without one.
     """
     later = stored(jaccard_groups(docs, width, similar).where("doc_id > component_id").select(F.col("doc_id").alias("_later")).distinct(), "later")
-    return docs.join(later, F.col("doc_id") == F.col("_later"), "left_anti")
+    return docs.join(shipped(later), F.col("doc_id") == F.col("_later"), "left_anti")

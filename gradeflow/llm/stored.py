@@ -19,6 +19,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shipped(df: DataFrame, weight: str = "1", limit: int = 2_000_000) -> DataFrame:
+    """Let a join broadcast ``df``, a stored table of a few numbers a row, if it is small enough for every task.
+
+    ``weight`` says how many numbers a row holds; beyond ``limit`` of them the join shuffles both sides.
+    """
+    size = df.agg(F.sum(F.expr(weight))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
