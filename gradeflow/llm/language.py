@@ -134,7 +134,7 @@ def identify_languages(texts: DataFrame, model: TripleModel, smoothing: float =
     fields = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept)
     scored = stored(texts.select(*kept, "text").mapInArrow(score, f"{fields}, triples long, scores array<double>, given array<double>"), "language")
 
-    sums = F.array(*[F.sum(F.get("given", F.lit(k))) for k in range(size)])
+    sums = F.array(*[F.coalesce(F.sum(F.get("given", F.lit(k))), F.lit(0.0)) for k in range(size)])
 
     def total(x: Column) -> Column:
         return F.aggregate(x, F.lit(0.0), lambda a, b: a + b)
@@ -144,7 +144,7 @@ def identify_languages(texts: DataFrame, model: TripleModel, smoothing: float =
 
     even = F.array(*[F.lit(1.0 / size)] * size)
     # each level's shares lean on those of the level above; one small row for everything starts it off
-    overall = scored.agg(sums.alias("sums")).select(smoothed(F.coalesce("sums", F.array(*[F.lit(0.0)] * size)), even).alias("p")).first().p
+    overall = scored.agg(sums.alias("sums")).select(smoothed(F.col("sums"), even).alias("p")).first().p
     above = F.array(*[F.lit(float(x)) for x in overall])
     levels = scored.groupBy("suffix", "domain", "host").agg(sums.alias("by_host"))
     for level, by in (("by_suffix", ["suffix"]), ("by_domain", ["suffix", "domain"])):
