@@ -112,6 +112,16 @@ def feedback_score_below(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.feedback_score_below(p, f, SCORE_THRESHOLD, EXERCISE)
 
 
+def feedback_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and spread of the ratings each member received, next to their teammates' mean."""
+    return fb.feedback_score_distribution(*_tables(spark, data_dir, "persons", "feedback"))
+
+
+def missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task results still missing for groups with members, which point totals count as zero."""
+    return points.missing_grades(*_tables(spark, data_dir, "tasks", "persons", "task_results"))
+
+
 def group_task_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task points and notes of every exercise and group pair."""
     e, g, tr = _tables(spark, data_dir, "exercises", "course_groups", "task_results")
@@ -190,6 +200,11 @@ def infer_grading_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layout(_grid(spark, data_dir, "grading_rows"))
 
 
+def grading_layout_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout of grading tabs from an export that leaves out blank rows."""
+    return _layout(_grid(spark, data_dir, "grading_gap_rows"))
+
+
 def load_exercises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release date and deadline per exercise from the calendar sheet."""
     return ingest.load_exercises(_grid(spark, data_dir, "calendar_rows"))

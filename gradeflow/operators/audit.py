@@ -59,8 +59,8 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for table, cols, target, target_cols in REFERENCES:
         df = tables[table]
         keys = STORE_KEYS[table]
-        ref = tables[target].select(*[F.col(t).alias(c) for t, c in zip(target_cols, cols)]).distinct()
-        rows = df.select(*dict.fromkeys(keys + cols)).distinct()
+        ref = tables[target].select(*[F.col(t).alias(c) for t, c in zip(target_cols, cols)])
+        rows = df.select(*dict.fromkeys(keys + cols))
         orphans = rows.join(ref, cols, "left_anti")
         parts.append(_finding(orphans, table, "orphan", ",".join(cols)))
     out = parts[0]

@@ -2,43 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest exercise calendar that is shipped inside a plan; a few dozen rows
-# in practice, and it does not grow with the number of students.
-MAX_CALENDAR_ROWS = 10_000
-
-
-def _literal(value, data_type) -> Column:
-    """A Python value as a typed literal; dates and times travel as ISO text, free of any time zone."""
-    if value is None:
-        return F.lit(None).cast(data_type)
-    if isinstance(value, (dt.date, dt.datetime)):
-        return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()).cast(data_type)
-    return F.lit(value).cast(data_type)
 
 
-def with_every_exercise(df: DataFrame, exercises: DataFrame, max_rows: int = MAX_CALENDAR_ROWS) -> DataFrame:
-    """Pair every row of ``df`` with every row of the (small, size-checked) calendar.
+def with_every_exercise(df: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Pair every row of ``df`` with every exercise: the result is rows x exercises by definition.
 
-    The result is inherently rows x exercises.  The calendar has one row per
-    exercise and does not grow with the course, so after checking its size it
-    is shipped inside the plan as a literal array, and each task expands its
-    own rows with ``inline``: a narrow step, with no join and no shuffle.  A
-    calendar beyond the bound is refused rather than multiplied blindly.
+    Spark checks the calendar's size itself and copies it to every task if it is small.
     """
-    rows = exercises.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"the exercise calendar has more than {max_rows} rows")
-    fields = exercises.schema.fields
-    calendar = F.array(
-        *[F.struct(*[_literal(r[f.name], f.dataType).alias(f.name) for f in fields]) for r in rows]
-    ).cast(T.ArrayType(T.StructType([T.StructField(f.name, f.dataType) for f in fields])))
-    return df.select("*", F.inline(calendar))
+    return df.crossJoin(exercises)
 
 
 def key_text(*cols: str):

@@ -285,12 +285,13 @@ def _member_row_reason() -> Column:
 
 
 def grading_rejects(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """Invalid group rows and member rows of tabs with a known exercise."""
-    cols = grading_rows.columns
-    group = _group_block(grading_rows, layout).withColumn("reason", _group_row_reason())
-    member = _member_block(grading_rows, layout).withColumn("reason", _member_row_reason())
-    both = group.select(*cols, "reason").unionByName(member.select(*cols, "reason"))
-    return both.filter(F.col("reason").isNotNull())
+    """Invalid group rows and member rows of tabs with a known exercise, each once with its first reason."""
+    r = F.col("row_num")
+    in_group = (r >= GROUP_BLOCK_START) & (r < GROUP_BLOCK_START + F.col("n_group_rows"))
+    in_member = (r >= MEMBER_BLOCK_START) & (r < MEMBER_BLOCK_START + F.col("n_member_rows"))
+    reason = F.coalesce(F.when(in_group, _group_row_reason()), F.when(in_member, _member_row_reason()))
+    rows = _with_layout(grading_rows, layout).withColumn("reason", reason)
+    return rows.select(*grading_rows.columns, "reason").filter(F.col("reason").isNotNull())
 
 
 def _valid_group_rows(grading_rows: DataFrame, layout: DataFrame | None) -> DataFrame:

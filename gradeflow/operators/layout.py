@@ -2,15 +2,13 @@
 
 A grading tab has a group block (title in A1, header in row 3, one row per
 group from row 4) and a member block (header in row 27, one row per group
-from row 28).  Everything is computed with per-tab aggregates that Spark
-combines on the map side, so no tab is ever collected into one place.
-Grids carry every row of a sheet, blank ones included, so a block ends at
-the first row whose first cell is not all digits, or at the end of the sheet.
+from row 28).  A block ends at the first position whose first cell is not all digits; a row
+that an export leaves out counts as blank and ends it too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions import cell, cell_count_until_last_filled, is_digits, trailing_number
@@ -24,32 +22,42 @@ MEMBER_BLOCK_START = 28
 
 def infer_grading_layout(grading_rows: DataFrame) -> DataFrame:
     """One row per grading tab: source_id, exercise_num, n_tasks, n_members, n_group_rows, n_member_rows."""
-    c0 = cell("cells", 0)
-    good = is_digits(c0)
     row = F.col("row_num")
     task_cells = F.size(F.filter(F.col("cells"), lambda x: x.contains("Task") & x.contains("Points")))
-    per_tab = grading_rows.groupBy("source_id").agg(
-        F.max(F.when(row == TITLE_ROW, c0)).alias("_title"),
-        F.max(F.when(row == TASK_HEADER_ROW, task_cells)).alias("_tasks"),
-        F.max(F.when(row == MEMBER_HEADER_ROW, cell_count_until_last_filled("cells"))).alias("_k"),
-        F.min(F.when((row >= GROUP_BLOCK_START) & ~good, row)).alias("_bad_g"),
-        F.min(F.when((row >= MEMBER_BLOCK_START) & ~good, row)).alias("_bad_m"),
-        F.max(row).alias("_last"),
+    rows = grading_rows.select(
+        "source_id",
+        "row_num",
+        cell("cells", 0).alias("_c0"),
+        F.when(row == TASK_HEADER_ROW, task_cells).alias("_tasks"),
+        F.when(row == MEMBER_HEADER_ROW, cell_count_until_last_filled("cells")).alias("_k"),
+    )
+    upto = Window.partitionBy("source_id").orderBy("row_num").rowsBetween(Window.unboundedPreceding, 0)
+
+    def in_block(start: int) -> Column:
+        # a row belongs to its block if every position from the block's start up to it holds a row with digits
+        good = is_digits("_c0") & (row >= start)
+        return F.when(good & (F.count(F.when(good, 1)).over(upto) == row - start + 1), 1)
+
+    marked = rows.withColumns({"_g": in_block(GROUP_BLOCK_START), "_m": in_block(MEMBER_BLOCK_START)})
+    per_tab = marked.groupBy("source_id").agg(
+        F.max(F.when(row == TITLE_ROW, F.col("_c0"))).alias("_title"),
+        F.max("_tasks").alias("_tasks"),
+        F.max("_k").alias("_k"),
+        F.count("_g").alias("n_group_rows"),
+        F.count("_m").alias("n_member_rows"),
     )
-    end = F.col("_last") + 1
     return per_tab.select(
         "source_id",
         trailing_number(F.coalesce(F.col("_title"), F.lit(""))).alias("exercise_num"),
         F.coalesce(F.col("_tasks"), F.lit(0)).cast("bigint").alias("n_tasks"),
         F.greatest(F.floor((F.coalesce(F.col("_k"), F.lit(0)) - 1) / 2), F.lit(0)).cast("bigint").alias("n_members"),
-        F.greatest(F.coalesce(F.col("_bad_g"), end) - GROUP_BLOCK_START, F.lit(0)).cast("bigint").alias("n_group_rows"),
-        F.greatest(F.coalesce(F.col("_bad_m"), end) - MEMBER_BLOCK_START, F.lit(0)).cast("bigint").alias("n_member_rows"),
+        "n_group_rows",
+        "n_member_rows",
     )
 
 
-# Reference SQL (DuckDB, lists indexed from 1): block lengths counted as rows
-# with no non-digit row before them (NOT EXISTS), rather than from the first
-# non-digit row as above.
+# Reference SQL (DuckDB, lists indexed from 1): a row is in its block if as many
+# rows with digits stand between the block's start and it as there are positions.
 INFER_GRADING_LAYOUT_SQL = r"""
 WITH r AS (
     SELECT source_id, row_num, cells, regexp_full_match(COALESCE(cells[1], ''), '[0-9]+') AS good
@@ -70,13 +78,13 @@ width AS (
 grp AS (
     SELECT a.source_id, count(*) AS n FROM r a
     WHERE a.row_num >= 4 AND a.good
-      AND NOT EXISTS (SELECT 1 FROM r b WHERE b.source_id = a.source_id AND b.row_num BETWEEN 4 AND a.row_num AND NOT b.good)
+      AND a.row_num - 3 = (SELECT count(*) FROM r b WHERE b.source_id = a.source_id AND b.row_num BETWEEN 4 AND a.row_num AND b.good)
     GROUP BY a.source_id
 ),
 mem AS (
     SELECT a.source_id, count(*) AS n FROM r a
     WHERE a.row_num >= 28 AND a.good
-      AND NOT EXISTS (SELECT 1 FROM r b WHERE b.source_id = a.source_id AND b.row_num BETWEEN 28 AND a.row_num AND NOT b.good)
+      AND a.row_num - 27 = (SELECT count(*) FROM r b WHERE b.source_id = a.source_id AND b.row_num BETWEEN 28 AND a.row_num AND b.good)
     GROUP BY a.source_id
 )
 SELECT s.source_id,

@@ -56,10 +56,10 @@ def insert_if_absent(current: DataFrame, incoming: DataFrame, keys: Sequence[str
     """
     cols = current.columns
     stored = current.distinct()
-    added = incoming.select(*cols).join(current.select(*keys).distinct(), list(keys), "left_anti")
+    added = incoming.select(*cols).join(current.select(*keys), list(keys), "left_anti")
     return stored.unionByName(added)
 
 
 def added_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows that ``insert_if_absent`` would add."""
-    return incoming.select(*current.columns).join(current.select(*keys).distinct(), list(keys), "left_anti")
+    return incoming.select(*current.columns).join(current.select(*keys), list(keys), "left_anti")

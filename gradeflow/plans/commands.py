@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.operators import feedback as feedback_ops
 from gradeflow.operators.feedback import (
     feedback_later_than,
     feedback_score_below,
@@ -108,19 +107,3 @@ def register_course_views(spark: SparkSession, tables: dict[str, DataFrame]) ->
         for name in names
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-# Reference SQL (DuckDB) of the printed commands, over the query SQL of each.
-# Parameters are formatted in as for the underlying queries.
-WITHOUT_FEEDBACK_LINES_SQL = (
-    "SELECT name || ', ' || mail AS line FROM (" + feedback_ops.STUDENTS_WITHOUT_FEEDBACK_SQL + ") AS q"
-)
-LATER_THAN_LINES_SQL = (
-    "SELECT name || ', ' || mail || ', ' || strftime(created_at, '%Y-%m-%d %H:%M:%S') AS line FROM ("
-    + feedback_ops.FEEDBACK_LATER_THAN_SQL
-    + ") AS q"
-)
-LOW_SCORES_LINES_SQL = (
-    "SELECT concat_ws(', ', reviewer_name, reviewer_mail, reviewee_name, reviewee_mail, CAST(score AS VARCHAR)) AS line "
-    "FROM (" + feedback_ops.FEEDBACK_SCORE_BELOW_SQL + ") AS q"
-)

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeflow.operators import audit, ingest, points, reports
-from gradeflow.operators import feedback as feedback_ops
+from gradeflow.operators import audit, ingest, reports
 from gradeflow.operators.audit import audit_constraints
 from gradeflow.operators.feedback import submission_status_from_tables
 from gradeflow.operators.layout import infer_grading_layout
 from gradeflow.operators.points import overall_points_from_tables
 from gradeflow.operators.reports import render_group_reports
-from gradeflow.plans import store_jobs
 from gradeflow.plans.store_jobs import load_all, merge_grading, upsert_ratings
 from gradeflow.session import materialize
 from gradeflow.sources import store
@@ -104,15 +102,6 @@ _LOADED_POINTS = {
     "group_malus": ingest.LOAD_GROUP_MALUS_SQL,
     "person_malus": ingest.LOAD_PERSON_MALUS_SQL,
 }
-SHEETS_TO_OVERALL_POINTS_SQL = _over_loaded(_LOADED_POINTS, points.STUDENT_OVERALL_POINTS_SQL)
-SHEETS_TO_SUBMISSION_STATUS_SQL = _over_loaded(
-    {
-        "exercises": ingest.LOAD_EXERCISES_SQL,
-        "persons": ingest.LOAD_PERSONS_SQL,
-        "feedback": ingest.MERGE_LATEST_RATINGS_SQL,
-    },
-    feedback_ops.STUDENT_SUBMISSION_STATUS_SQL,
-)
 SHEETS_TO_GROUP_REPORTS_SQL = _over_loaded(
     {"exercises": ingest.LOAD_EXERCISES_SQL, "course_groups": ingest.LOAD_GROUPS_SQL, **_LOADED_POINTS},
     reports.RENDER_GROUP_REPORTS_SQL,
@@ -127,10 +116,3 @@ SHEETS_CONSTRAINT_AUDIT_SQL = _over_loaded(
     },
     audit.AUDIT_CONSTRAINTS_SQL,
 )
-STATUS_AFTER_FEEDBACK_UPDATE_SQL = _over_loaded(
-    {"feedback": store_jobs.UPDATE_FEEDBACK_SQL}, feedback_ops.STUDENT_SUBMISSION_STATUS_SQL
-)
-POINTS_AFTER_GRADING_MERGE_SQL = _over_loaded(
-    {n: store_jobs.MERGED_GRADING_SQL[n] for n in ("task_results", "group_malus", "person_malus")},
-    points.STUDENT_OVERALL_POINTS_SQL,
-)

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions import csv_line
 from gradeflow.schemas import GRID
-from gradeflow.session import ensure_checkpoint_dir
 
 GRID_COLUMNS = [f.name for f in GRID.fields]
 
@@ -30,32 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_grid(spark: SparkSession, path: str) -> DataFrame:
-    """A grid table stored as Parquet, in the grid column order, spread over the cluster."""
+    """A grid table stored as Parquet, in the grid column order."""
     df = spark.read.parquet(path)
-    return spread_rows(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID.fields]))
-
-
-def spread_rows(grid: DataFrame) -> DataFrame:
-    """Spread a grid over at least as many partitions as the cluster has cores.
-
-    Parsing cell texts is the costly, row-local part of every loader.  A grid
-    stored in few large files (one Parquet row group cannot be split) would
-    otherwise be parsed by a handful of tasks.  Rows are hashed on their
-    unique position (source_id, row_num), which is even and deterministic.
-    The spread rows are checkpointed to the shared checkpoint folder: a job
-    runs several loaders over one grid (the grading tab feeds the layout,
-    four loaders and the quarantine), and each then reads the spread copy
-    instead of shuffling the scan again; the checkpoint also cuts the
-    lineage, so a lost executor costs a re-read, not a re-shuffle.  A scan
-    that is already split finely enough, as large inputs are, is left alone
-    and costs neither a shuffle nor a write.
-    """
-    spark = grid.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if grid.rdd.getNumPartitions() >= cores:
-        return grid
-    ensure_checkpoint_dir(spark)
-    return grid.repartition(cores, "source_id", "row_num").checkpoint(eager=True)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID.fields])
 
 
 def write_sheet_exports(grids: DataFrame, out_dir: str) -> None:
@@ -81,25 +58,41 @@ def write_sheet_exports(grids: DataFrame, out_dir: str) -> None:
     )
 
 
+ROWS_PER_PART = 5000
 _PARSED = "source_id string, row_num bigint, cells array<string>"
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # Each file is parsed whole with Python's csv module: Spark's CSV reader
     # drops blank lines and reads blank cells as NULL, which would shift rows.
+    csv.field_size_limit(2**31 - 1)
     for batch in batches:
         for source_id, content in zip(batch["source_id"], batch["content"]):
-            text = bytes(content).decode("utf-8")
-            records = list(csv.reader(io.StringIO(text, newline="")))
-            if not records:
-                continue
-            yield pd.DataFrame(
-                {
-                    "source_id": [source_id] * len(records),
-                    "row_num": range(1, len(records) + 1),
-                    "cells": [r if r else [""] for r in records],
-                }
-            )
+            records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
+            row = 1
+            while part := list(itertools.islice(records, ROWS_PER_PART)):
+                yield pd.DataFrame(
+                    {
+                        "source_id": [source_id] * len(part),
+                        "row_num": range(row, row + len(part)),
+                        "cells": [r if r else [""] for r in part],
+                    }
+                )
+                row += len(part)
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of ordinary exported ``.csv`` files into the grid shape, one sheet per file.
+
+    A file's name without its ending is the sheet's source_id and title, and files load in the order of their
+    names.  Blank lines and blank cells are kept as ''.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]*)[.]csv$", 1), F.lit("+"), F.lit("%2B")))
+    parsed = files.select(name.alias("source_id"), "content").mapInPandas(_parse_files, _PARSED)
+    order = F.row_number().over(Window.orderBy("source_id")).cast("bigint")  # one short row per file
+    sheets = files.select(name.alias("source_id")).select("source_id", order.alias("source_seq"), F.col("source_id").alias("title"))
+    return parsed.join(sheets, "source_id").select(*GRID_COLUMNS)
 
 
 def read_sheet_exports(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -27,21 +27,12 @@ from gradeflow.schemas import GRID, QUARANTINE
 KEY = ingest.FEEDBACK_KEY
 
 
-def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None, spread: bool) -> DataFrame:
-    """Form rows as a stream; with ``spread``, each batch's rows are hashed over the cluster's cores.
-
-    A micro-batch holds whatever files arrived, often one large export; a
-    file's row group is read by one task.  Spreading the rows on their unique
-    position lets every core parse, and the parsing stays above the exchange
-    (see :func:`gradeflow.operators.ingest.parse_form_responses`).
-    """
+def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Form rows as a stream."""
     reader = spark.readStream.schema(GRID)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(source)
-    if spread:
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, "source_id", "row_num")
-    return rows
+    return reader.parquet(source)
 
 
 def _trigger(writer, available_now: bool):
@@ -55,10 +46,9 @@ def start_rating_upsert(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    spread: bool = True,
 ) -> list[StreamingQuery]:
     """Start the merge stream and the quarantine stream; returns both queries."""
-    rows = _source(spark, source, max_files_per_trigger, spread)
+    rows = _source(spark, source, max_files_per_trigger)
     ratings = ingest.load_ratings(rows)
     latest = ratings.groupBy(*KEY).agg(
         F.max(
@@ -117,7 +107,6 @@ def start_late_alerts(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    spread: bool = True,
 ) -> StreamingQuery:
     """Start the alert stream: one alert per distinct late (exercise, group, rater, time).
 
@@ -126,7 +115,7 @@ def start_late_alerts(
     is emitted once even across restarts and however late it arrives; the
     file sink commits each batch exactly once.
     """
-    rows = _source(spark, source, max_files_per_trigger, spread)
+    rows = _source(spark, source, max_files_per_trigger)
     due = exercises.select("exercise_num", "due_date")
     alerts = (
         ingest.load_ratings(rows)

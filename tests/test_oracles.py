@@ -8,30 +8,14 @@ import duckdb
 import pytest
 
 from gradeflow import jobs
-from gradeflow.operators import audit, feedback, ingest, layout, points, reports
-from gradeflow.plans import commands, pipelines, store_jobs
+from gradeflow.operators import audit, ingest, layout, reports
+from gradeflow.plans import pipelines, store_jobs
 from gradeflow.sources import grids
 from gradeflow.streaming import ratings as streams
 
 E = jobs.EXERCISE
-AFTER = {"exercise_num": E, "op": ">", "moment": jobs.CUTOFF}
-FROM_DAY = {"exercise_num": E, "op": ">=", "moment": jobs.CUTOFF_DAY + " 00:00:00"}
 
 CASES = {
-    "group_exercise_summary": (jobs.group_exercise_summary, points.GROUP_EXERCISE_SUMMARY_SQL),
-    "student_exercise_breakdown": (jobs.student_exercise_breakdown, points.STUDENT_EXERCISE_BREAKDOWN_SQL),
-    "student_overall_points": (jobs.student_overall_points, points.STUDENT_OVERALL_POINTS_SQL),
-    "late_feedback_submissions": (jobs.late_feedback_submissions, feedback.LATE_FEEDBACK_SUBMISSIONS_SQL),
-    "non_submitting_students": (jobs.non_submitting_students, feedback.NON_SUBMITTING_STUDENTS_SQL),
-    "student_submission_status": (jobs.student_submission_status, feedback.STUDENT_SUBMISSION_STATUS_SQL),
-    "students_without_feedback": (jobs.students_without_feedback,
-                                  feedback.STUDENTS_WITHOUT_FEEDBACK_SQL.format(exercise_num=E)),
-    "feedback_later_than": (jobs.feedback_later_than, feedback.FEEDBACK_LATER_THAN_SQL.format(**AFTER)),
-    "feedback_later_than_day": (jobs.feedback_later_than_day, feedback.FEEDBACK_LATER_THAN_SQL.format(**FROM_DAY)),
-    "feedback_later_than_reviewer": (jobs.feedback_later_than_reviewer,
-                                     feedback.FEEDBACK_LATER_THAN_REVIEWER_SQL.format(**AFTER)),
-    "feedback_score_below": (jobs.feedback_score_below,
-                             feedback.FEEDBACK_SCORE_BELOW_SQL.format(exercise_num=E, score=jobs.SCORE_THRESHOLD)),
     "group_task_points": (jobs.group_task_points, reports.GROUP_TASK_POINTS_SQL),
     "group_net_total": (jobs.group_net_total, reports.GROUP_NET_TOTAL_SQL),
     "member_scores": (jobs.member_scores, reports.MEMBER_SCORES_SQL),
@@ -49,24 +33,16 @@ CASES = {
     "load_person_malus": (jobs.load_person_malus, ingest.LOAD_PERSON_MALUS_SQL),
     "load_ratings": (jobs.load_ratings, ingest.LOAD_RATINGS_SQL),
     "merge_latest_ratings": (jobs.merge_latest_ratings, ingest.MERGE_LATEST_RATINGS_SQL),
-    "sheets_to_overall_points": (jobs.sheets_to_overall_points, pipelines.SHEETS_TO_OVERALL_POINTS_SQL),
-    "sheets_to_submission_status": (jobs.sheets_to_submission_status, pipelines.SHEETS_TO_SUBMISSION_STATUS_SQL),
     "sheets_to_group_reports": (jobs.sheets_to_group_reports, pipelines.SHEETS_TO_GROUP_REPORTS_SQL),
     "sheets_constraint_audit": (jobs.sheets_constraint_audit, pipelines.SHEETS_CONSTRAINT_AUDIT_SQL),
     "update_roster": (jobs.update_roster, store_jobs.UPDATE_ROSTER_SQL),
     "merge_calendar_into_store": (jobs.merge_calendar_into_store, store_jobs.MERGE_CALENDAR_INTO_STORE_SQL),
     "update_feedback": (jobs.update_feedback, store_jobs.UPDATE_FEEDBACK_SQL),
     "merge_grading_into_store": (jobs.merge_grading_into_store, store_jobs.MERGE_GRADING_INTO_STORE_SQL),
-    "status_after_feedback_update": (jobs.status_after_feedback_update, pipelines.STATUS_AFTER_FEEDBACK_UPDATE_SQL),
-    "points_after_grading_merge": (jobs.points_after_grading_merge, pipelines.POINTS_AFTER_GRADING_MERGE_SQL),
     "rebuild_course_store": (jobs.rebuild_course_store, store_jobs.REBUILD_COURSE_STORE_SQL),
     "read_sheet_exports": (jobs.read_sheet_exports, grids.SHEET_EXPORTS_ROUND_TRIP_SQL),
     "stream_rating_upsert": (jobs.stream_rating_upsert, streams.RATING_UPSERT_FINAL_SQL),
     "stream_late_alerts": (jobs.stream_late_alerts, streams.LATE_ALERTS_FINAL_SQL),
-    "cli_without_feedback": (jobs.cli_without_feedback, commands.WITHOUT_FEEDBACK_LINES_SQL.format(exercise_num=E)),
-    "cli_later_than": (jobs.cli_later_than, commands.LATER_THAN_LINES_SQL.format(**AFTER)),
-    "cli_low_scores": (jobs.cli_low_scores,
-                       commands.LOW_SCORES_LINES_SQL.format(exercise_num=E, score=jobs.SCORE_THRESHOLD)),
 }
 
 

@@ -106,48 +106,42 @@ def test_sheets_to_overall_points(spark):
     assert out.count() == 6
 
 
-GOLDEN = """Summary for Group 8 - Exercise 2
+GOLDEN = """Summary for Group 31 - Exercise 5
 ============================================================
 
 Task Points:
-  Task 1: 3.0 points | Notes: tidy
-  Task 2: 6.0 points
-  Task 3: 4.0 points | Notes: complete
+  Task 1: 7.5 points
+  Task 2: 0.0 points | Notes: nothing handed in
 
-Group Malus: -0.5 points | Notes: wrong format
+Group Malus: 1.25 points | Notes: bonus for the demo
 
 Members and Individual Scores:
-  Ada (A)
-    Individual Malus: 0 points
-    → Total Points: 12.5
-
-  Ben (B)
-    Individual Malus: -1.0 points | Notes: missed question
-    → Total Points: 11.5
+  Noor (B)
+    Individual Malus: -2.0 points | Notes: absent
+    → Total Points: 6.75
 
-  Cy (C)
+  Tomasz (D)
     Individual Malus: 0 points
-    → Total Points: 12.5"""
+    → Total Points: 8.75"""
 
 
 def test_golden_report(spark):
-    # Made-up group 8 with three graded tasks, a group penalty and one personal penalty.
-    persons = spark.createDataFrame(
-        [("A", 8, "Ada", "ada@example.org"), ("B", 8, "Ben", "ben@example.org"), ("C", 8, "Cy", "cy@example.org")],
-        "member_id string, group_id bigint, name string, mail string")
-    exercises = spark.createDataFrame([(2, dt.date(2025, 4, 24), dt.datetime(2025, 5, 1, 23, 59, 59))],
+    # Made-up group 31 with two graded tasks, a group bonus and one personal penalty.
+    persons = spark.createDataFrame([("B", 31, "Noor", "noor@example.org"), ("D", 31, "Tomasz", "t@example.org")],
+                                    "member_id string, group_id bigint, name string, mail string")
+    exercises = spark.createDataFrame([(5, dt.date(2025, 6, 2), dt.datetime(2025, 6, 9, 23, 59, 59))],
                                       "exercise_num bigint, release_date date, due_date timestamp_ntz")
-    groups = spark.createDataFrame([(8,)], "group_id bigint")
-    tr = spark.createDataFrame([(2, 1, 8, 3.0, "tidy"), (2, 2, 8, 6.0, None), (2, 3, 8, 4.0, "complete")],
+    groups = spark.createDataFrame([(31,)], "group_id bigint")
+    tr = spark.createDataFrame([(5, 1, 31, 7.5, None), (5, 2, 31, 0.0, "nothing handed in")],
                                "exercise_num bigint, task_id bigint, group_id bigint, points_awarded double, notes string")
-    gm = spark.createDataFrame([(2, 8, -0.5, "wrong format")],
+    gm = spark.createDataFrame([(5, 31, 1.25, "bonus for the demo")],
                                "exercise_num bigint, group_id bigint, points_deducted double, notes string")
-    pm = spark.createDataFrame([(2, 8, "B", -1.0, "missed question")],
+    pm = spark.createDataFrame([(5, 31, "B", -2.0, "absent")],
                                "exercise_num bigint, group_id bigint, member_id string, points_deducted double, notes string")
     out = reports.render_group_reports(exercises, groups, persons, tr, gm, pm).collect()
     assert len(out) == 1 and out[0].report == GOLDEN
     net = reports.group_net_total(exercises, groups, tr, gm).collect()[0]
-    assert (net.total_task_points, net.has_group_malus, net.group_total) == (13.0, True, 12.5)
+    assert (net.total_task_points, net.has_group_malus, net.group_total) == (7.5, True, 8.75)
 
 
 def test_report_without_any_grades(spark, loaded):
