@@ -81,7 +81,7 @@ def _cut(values: list[np.ndarray], bucket: np.ndarray) -> Iterator[tuple[int, li
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     values = [x[order] for x in values]
-    for b, low, high in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(bucket)], strict=True):
+    for b, low, high in zip(found.tolist(), starts.tolist(), np.append(starts, len(bucket))[1:].tolist(), strict=True):
         yield b, [x[low:high].tobytes() for x in values]
 
 
