@@ -28,7 +28,7 @@ from gradeflow.llm.words import NOT_SPACE, find_words, hash_words, text_slices
 
 CAPACITY = 2048
 #: Words a Python worker remembers the token ids of; it starts afresh beyond that.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_200_000
 
 
 class WordTokenizer:
@@ -47,8 +47,8 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.words = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.at = np.zeros(0, np.int32)
+        self.counts = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
