@@ -8,6 +8,7 @@ megabytes, so memory does not depend on the size of a batch; a single longer tex
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system: Python workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = SLICE_ROWS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows of about ``slice_bytes``; null texts are empty."""
     if column.null_count:
@@ -55,6 +64,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: in
         end = min(end, first + slice_rows, len(column))
         yield first, end, data[ends[first] : ends[end]], ends[first : end + 1] - ends[first]
         first = end
+    release_memory()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
