@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators import feedback as fb
-from gradeflow.operators import ingest, points, reports
+from gradeflow.operators import corrections, ingest, points, reports
 from gradeflow.operators.audit import audit_constraints as _audit
 from gradeflow.operators.layout import infer_grading_layout as _layout
 from gradeflow.operators.quarantine import quarantine_bad_rows as _quarantine
 from gradeflow.plans import commands, pipelines, store_jobs
-from gradeflow.session import work_dir
+from gradeflow.session import materialize, work_dir
 from gradeflow.sources import grids as grid_io
 from gradeflow.sources import store
 from gradeflow.streaming import ratings as streams
@@ -294,6 +294,30 @@ def merge_calendar_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_store_then_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the roster and form sheets into one store, reopen it and print the four commands from it.
+
+    The parameters are those of the single commands.
+    """
+    root = work_dir(spark, "course_store")
+    store_jobs.update_store(spark, root, data_dir, _grid(spark, data_dir, "roster_rows"), _grid(spark, data_dir, "form_rows"))
+    return commands.printed_commands(spark, store.open_store(spark, root, base=data_dir), SCORE_THRESHOLD, CUTOFF, EXERCISE, REPORT_GROUP)
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values that newer calendar, roster and grading sheets give differently and an update leaves alone."""
+    grading = _grid(spark, data_dir, "grading_rows")
+    layout = materialize(_layout(grading))
+    loaded = {
+        "exercises": load_exercises(spark, data_dir),
+        "persons": load_persons(spark, data_dir),
+        "task_results": ingest.load_task_results(grading, layout),
+        "group_malus": ingest.load_group_malus(grading, layout),
+        "person_malus": ingest.load_person_malus(grading, layout),
+    }
+    return corrections.ignored_corrections(store.read_tables(spark, data_dir, loaded), loaded)
+
+
 # ------------------------------------------------------------- end to end
 
 def sheets_to_overall_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,10 +362,10 @@ def points_after_grading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- streaming
 
-def _form_rows_source(data_dir: str) -> str:
+def _form_rows_source(data_dir: str, name: str = "form_rows") -> str:
     # A streaming file source watches a folder or a glob; this glob matches
-    # exactly the form rows table of the folder.
-    return f"{data_dir.rstrip('/')}/form_rows.parquet*"
+    # exactly one table of the folder.
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +377,16 @@ def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_merged_ratings(spark, f"{run}/out")
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the form rows and their three later arrivals; returns every rejected row with its reason."""
+    run = work_dir(spark, "form_quarantine")
+    names = ("form_rows", "form_arrivals_1", "form_arrivals_2", "form_arrivals_3")
+    streams.start_quarantine(
+        spark, {n: _form_rows_source(data_dir, n) for n in names}, f"{run}/out", f"{run}/checkpoint"
+    ).awaitTermination()
+    return streams.read_stream_quarantine(spark, f"{run}/out")
+
+
 def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the form rows through the late-submission alerts; returns all alerts raised."""
     run = work_dir(spark, "late_alerts")

@@ -67,6 +67,21 @@ def without_feedback_lines(persons: DataFrame, feedback: DataFrame, exercise_num
     return delimited_lines(students_without_feedback(persons, feedback, exercise_num))
 
 
+def printed_commands(spark: SparkSession, tables: dict[str, DataFrame], score: float, cutoff, exercise_num: int, group_id: int) -> DataFrame:
+    """What the four commands print for one exercise of a store: one row (command, line) per line or whole report."""
+    people, ratings = tables["persons"], tables["feedback"]
+    report = points_summary(
+        spark, people, tables["task_results"], tables["group_malus"], tables["person_malus"], exercise_num, group_id
+    )
+    printed = {
+        "less_than": low_scores_lines(people, ratings, score, exercise_num),
+        "later_than": later_than_lines(people, ratings, cutoff, exercise_num),
+        "without_feedback": without_feedback_lines(people, ratings, exercise_num),
+        "points_summary": report.select(F.col("report").alias("line")),
+    }
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("command"), "line") for name, df in printed.items()])
+
+
 # SQL names of the eight stored tables and the six derived views.
 TABLE_VIEWS = ("course_groups", "persons", "exercises", "tasks", "feedback", "task_results", "group_malus", "person_malus")
 DERIVED_VIEWS = (

@@ -107,6 +107,17 @@ def update_feedback(spark: SparkSession, feedback: DataFrame, form_rows: DataFra
     return store.read_table(spark, snapshot, "feedback")
 
 
+def update_store(spark: SparkSession, root: str, base: str, roster_rows: DataFrame, form_rows: DataFrame) -> None:
+    """Merge a roster export and then feedback forms into the store below ``root``.
+
+    Each update starts from the store as the one before left it and publishes its own snapshot, so a stopped
+    update leaves the previous state readable.  ``base`` holds the tables from before the first update.
+    """
+    current = store.open_store(spark, root, ["course_groups", "persons"], base)
+    update_roster(spark, current["course_groups"], current["persons"], roster_rows, root)
+    update_feedback(spark, store.open_store(spark, root, ["feedback"], base)["feedback"], form_rows, root)
+
+
 def merge_grading(
     tasks: DataFrame, task_results: DataFrame, group_malus: DataFrame, person_malus: DataFrame, grading_rows: DataFrame
 ) -> dict[str, tuple[DataFrame, DataFrame]]:

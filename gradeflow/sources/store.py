@@ -96,12 +96,12 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row["snapshot"]
 
 
-def open_store(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
-    """The tables of the newest published snapshot, or of ``root`` itself when it holds no snapshots.
+def open_store(spark: SparkSession, root: str, names=None, base: str | None = None) -> dict[str, DataFrame]:
+    """The tables of the newest published snapshot, or of ``base`` when there are no snapshots.
 
     A table missing from the newest snapshot (a partial refresh such as a
     roster update) is read from the newest earlier snapshot that has it,
-    then from ``root``.
+    then from ``base``, the folder of the tables before any refresh (``root`` itself by default).
     """
     names = list(STORE_SCHEMAS) if names is None else names
     try:
@@ -114,7 +114,7 @@ def open_store(spark: SparkSession, root: str, names=None) -> dict[str, DataFram
     for m in sorted(markers, key=lambda r: r["snapshot"], reverse=True):
         for t in (m["tables"] or "").split(","):
             found.setdefault(t, m["snapshot"])
-    return {n: read_table(spark, found.get(n, root), n) for n in names}
+    return {n: read_table(spark, found.get(n, base or root), n) for n in names}
 
 
 def read_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:

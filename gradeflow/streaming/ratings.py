@@ -16,6 +16,8 @@ every batch.  Rejected rows go to a Parquet sink as they arrive.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,6 +101,28 @@ def read_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE).parquet(f"{out_dir}/quarantine")
 
 
+def start_quarantine(
+    spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Collect the rejected form rows of several sources, given as {name: path}, in one stream.
+
+    Every row is judged by itself, so neither the order of arrival nor the batches matter; the file sink
+    commits each batch exactly once.  :func:`read_stream_quarantine` reads the result after any batch.
+    """
+    rejects = [
+        ingest.form_rejects(_source(spark, path, max_files_per_trigger)).select(F.lit(name).alias("grid"), "source_id", "row_num", "cells", "reason")
+        for name, path in sources.items()
+    ]
+    return _trigger(
+        reduce(DataFrame.unionByName, rejects)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out_dir}/quarantine")
+        .option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
+        available_now,
+    ).start()
+
+
 def start_late_alerts(
     spark: SparkSession,
     source: str,
