@@ -6,21 +6,25 @@ ones, and nobody without the key can go back.  Digits turn into digits, letters
 script, case and kind (vowel or consonant).  Names keep their last letter and their title, which carry the
 gender; card numbers keep a valid check digit, addresses stay addresses.
 
-A surrogate could by chance be another entity of the corpus.  These collisions are looked up over all
-documents first, and such a surrogate is permuted again until it is nobody's.
+A surrogate could by chance be another entity of the corpus, or the entity itself.  Such surrogates are found
+over all documents first and drawn again with a numbered tweak, until none is an entity or anybody else's
+surrogate.  Where an entity is so short that its form has hardly any values, later draws are longer.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.stored import stored
+from gradeflow.llm.stored import shipped, stored
 
 #: What counts as an entity, tried in this order.
 PATTERNS = {
@@ -35,8 +39,22 @@ _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATT
 #: Every entity has a digit, an at sign or a title before it, so other texts need no closer look.
 _HINT = re.compile(r"\d|@|M(?:r|s|adame|onsieur)|Herr|Frau|Señor|Госпо|password=|secret=|token|api_key=")
 #: Letters that may take each other's place.
-_KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâáãåæèéêëìíîïòóôõöøœùúûüäÿ", "çñßšžćč", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
+_KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâáãåæèéêëìíîïòóôõöøœùúûüäÿ", "çñšžćč", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
 _KIND_OF = {letter: kind for kind in _KINDS for letter in kind}
+#: Draws of one length before the next are longer, and draws after which a form has no values left.
+_SAME_LENGTH, _MOST_DRAWS = 3, 100
+
+
+@lru_cache(1 << 16)
+def _kind(letter: str) -> str:
+    """The letters that may take the place of ``letter``; in other scripts, those of its sort in the same block."""
+    letter = letter.lower()
+    if letter in _KIND_OF or not letter.isalpha() or len(letter) > 1:
+        return _KIND_OF.get(letter, "")
+    start, sort = ord(letter) & ~127, unicodedata.category(letter)
+    block = [c for c in map(chr, range(start, start + 128)) if unicodedata.category(c) == sort and c not in _KIND_OF]
+    kind = "".join(c for c in block if len(c.upper()) == 1 and c.upper().lower() == c)
+    return kind if letter in kind else ""
 
 
 def _permute(number: int, size: int, key: bytes, tweak: str) -> int:
@@ -55,19 +73,18 @@ def _permute(number: int, size: int, key: bytes, tweak: str) -> int:
 
 def _permute_letters(text: str, fixed: int, key: bytes, tweak: str) -> str:
     """Permute the letters and digits of ``text`` among their kinds; the last ``fixed`` letters stay."""
-    places = [i for i, c in enumerate(text) if c.lower() in _KIND_OF]
+    kinds = [_kind(c) for c in text]
+    places = [i for i, kind in enumerate(kinds) if kind]
     places = places[: len(places) - fixed] if fixed else places
     number, size = 0, 1
     for i in places:
-        kind = _KIND_OF[text[i].lower()]
-        number, size = number + size * kind.index(text[i].lower()), size * len(kind)
-    shape = "".join(str(_KINDS.index(_KIND_OF[c.lower()])) if c.lower() in _KIND_OF else c for c in text)
+        number, size = number + size * kinds[i].index(text[i].lower()), size * len(kinds[i])
+    shape = "".join(kind[0] if kind else c for kind, c in zip(kinds, text, strict=True))
     number = _permute(number, size, key, f"{tweak}:{shape}")
     letters = list(text)
     for i in places:
-        kind = _KIND_OF[text[i].lower()]
-        number, at = divmod(number, len(kind))
-        letters[i] = kind[at].upper() if text[i].isupper() else kind[at]
+        number, at = divmod(number, len(kinds[i]))
+        letters[i] = kinds[i][at].upper() if text[i].isupper() else kinds[i][at]
     return "".join(letters)
 
 
@@ -83,36 +100,47 @@ def canonical(kind: str, text: str) -> str:
     return text.lower() if kind in ("email", "name") else text
 
 
-def surrogate(kind: str, entity: str, key: bytes) -> str:
-    """The surrogate of a canonical entity, itself canonical."""
+def _lengthened(kind: str, entity: str, times: int) -> str:
+    """Repeat the first word; card numbers, addresses and access keys keep their length and have values enough."""
+    if kind in ("card", "address") or entity.startswith("AKIA") or not times:
+        return entity
+    return entity + "0" * times if kind == "phone" else re.sub(r"\w+|.+", lambda m: m[0] * (1 + times), entity, count=1)
+
+
+def surrogate(kind: str, entity: str, key: bytes, draw: int = 0) -> str:
+    """The surrogate of a canonical entity, itself canonical; each ``draw`` is another permutation."""
+    entity = _lengthened(kind, entity, draw // _SAME_LENGTH)
+    tweak = f"{draw}.{kind}" if draw else kind
     if kind == "address":
         number = 0
         for part in entity.split("."):
             number = number << 8 | int(part)
-        number = _permute(number, 1 << 32, key, kind)
+        number = _permute(number, 1 << 32, key, tweak)
         return ".".join(str(number >> shift & 255) for shift in (24, 16, 8, 0))
     if kind == "card":
-        found = _permute(int(entity), 10 ** len(entity), key, f"{kind}{len(entity)}")
+        found = _permute(int(entity), 10 ** len(entity), key, f"{tweak}{len(entity)}")
         while _check_digit_fits(f"{found:0{len(entity)}}") != _check_digit_fits(entity):
-            found = _permute(found, 10 ** len(entity), key, f"{kind}{len(entity)}")
+            found = _permute(found, 10 ** len(entity), key, f"{tweak}{len(entity)}")
         return f"{found:0{len(entity)}}"
     if kind == "email":
         name, _, ending = entity.rpartition(".")
-        return f"{_permute_letters(name, 0, key, kind + ending)}.{ending}"
+        return f"{_permute_letters(name, 0, key, tweak + ending)}.{ending}"
     if kind == "secret" and re.fullmatch("[0-9a-f]+", entity):
-        return f"{_permute(int(entity, 16), 16 ** len(entity), key, f'{kind}{len(entity)}'):0{len(entity)}x}"
+        return f"{_permute(int(entity, 16), 16 ** len(entity), key, f'{tweak}{len(entity)}'):0{len(entity)}x}"
     if kind == "secret" and entity.startswith("AKIA"):
-        return "AKIA" + _permute_letters(entity[4:], 0, key, kind)
-    return _permute_letters(entity, 1 if kind == "name" else 0, key, kind)
+        return "AKIA" + _permute_letters(entity[4:], 0, key, tweak)
+    return _permute_letters(entity, int(kind == "name" and entity[-1] in _KIND_OF), key, tweak)
 
 
 def _write_like(text: str, found: str, kind: str) -> str:
     """Write a canonical surrogate in the form of the mention it replaces."""
     if kind in ("card", "phone"):
         digits = iter(found)
-        return re.sub(r"\d", lambda _: next(digits), text)
+        return re.sub(r"\d", lambda _: next(digits), text) + "".join(digits)
     if kind in ("email", "name") and len(text) == len(found):
         return "".join(c.upper() if t.isupper() else c for t, c in zip(text, found, strict=True))
+    if kind == "name" and text[0].isupper():
+        return found.upper() if len(text) > 1 and text.isupper() else found.title()
     return found
 
 
@@ -123,15 +151,24 @@ def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
             yield match.lastgroup, canonical(match.lastgroup, match[0]), match.start(), match.end()
 
 
-def _replacer(key: bytes, taken: set[tuple[str, str]]) -> Callable[[str], tuple[str, int]]:
+def _digest(kind: str, entity: str) -> bytes:
+    return hashlib.md5(f"{kind}:{entity}".encode(), usedforsecurity=False).digest()
+
+
+def _replacer(key: bytes, redrawn: tuple[np.ndarray, np.ndarray]) -> Callable[[str], tuple[str, int]]:
+    digests, draws = redrawn
+
+    def draw_of(kind: str, entity: str) -> int:
+        if not len(digests):
+            return 0
+        digest = np.bytes_(_digest(kind, entity))
+        at = np.searchsorted(digests, digest)
+        return int(draws[at]) if at < len(digests) and digests[at] == digest else 0
+
     def replace(text: str) -> tuple[str, int]:
         parts, at, n = [], 0, 0
         for kind, entity, start, end in entities(text):
-            found = surrogate(kind, entity, key)
-            for _ in range(1000):  # a permutation can only return to where it began
-                if found == entity or (kind, found) not in taken:
-                    break
-                found = surrogate(kind, found, key)
+            found = surrogate(kind, entity, key, draw_of(kind, entity))
             parts += [text[at:start], _write_like(text[start:end], found, kind)]
             at, n = end, n + 1
         return ("".join([*parts, text[at:]]), n) if n else (text, 0)
@@ -139,25 +176,65 @@ def _replacer(key: bytes, taken: set[tuple[str, str]]) -> Callable[[str], tuple[
     return replace
 
 
+_FOUND = "kind string, entity string, surrogate string"
+
+
+def _found(rows: list[tuple[str, str, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], names=["kind", "entity", "surrogate"])
+
+
+def _redraw(found: DataFrame, key: bytes) -> DataFrame | None:
+    """Return (kind, entity, draw) for entities whose first surrogate clashes; None if there are none.
+
+    ``found`` has every entity once with its first surrogate.  Of several entities with one surrogate, the
+    first in order keeps it; the others, and all whose surrogate is an entity, draw again.
+    """
+    taken, pending, redrawn = found.select("kind", F.col("entity").alias("surrogate")), found, []
+    for draw in range(1, _MOST_DRAWS):
+        wanted = pending.select("kind", "surrogate")
+        rivals = taken if draw == 1 else taken.join(shipped(wanted, "5"), ["kind", "surrogate"], "left_semi")
+        claims = rivals.withColumns({"entity": F.lit(None).cast("string"), "taken": F.lit(True)}).unionByName(pending.withColumn("taken", F.lit(False)))
+        claims = claims.groupBy("kind", "surrogate").agg(F.max("taken").alias("taken"), F.min("entity").alias("first"), F.count("entity").alias("n"))
+        clashes = stored(claims.where("n > 1 OR taken AND n > 0").drop("n"), "clashes")
+        again = pending.join(shipped(clashes, "5"), ["kind", "surrogate"]).where("taken OR entity != first").select("kind", "entity")
+
+        def next_draw(batches: Iterator[pa.RecordBatch], draw: int = draw) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+                yield _found([(kind, entity, surrogate(kind, entity, key, draw)) for kind, entity in rows])
+
+        taken = taken.unionByName(wanted)
+        pending = stored(again.mapInArrow(next_draw, _FOUND), "redrawn")
+        if pending.isEmpty():
+            return reduce(DataFrame.unionByName, redrawn).groupBy("kind", "entity").agg(F.max("draw").alias("draw")) if redrawn else None
+        redrawn.append(pending.select("kind", "entity", F.lit(draw).alias("draw")))
+    raise ValueError("too few values are left for surrogates of the same form")
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Return (doc_id, text, n_replaced) for every row of ``docs`` (doc_id, text); a null text stays null.
 
-    The surrogates that are entities of the corpus by chance are sent to every task.  There are about as
-    many as entities times the share of all possible values that occur, a handful for most corpora.
+    Every task gets the numbers of the draws that differ from the first, 17 bytes for each such entity.  There
+    are about as many as entities times the share of all possible values that occur, a handful for most corpora.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {(kind, entity) for text in batch.column(0).to_pylist() if text for kind, entity, _, _ in entities(text)}
-            rows = [(kind, entity, surrogate(kind, entity, key)) for kind, entity in sorted(found)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], names=["kind", "entity", "surrogate"])
-
-    found = stored(docs.select(F.col("text").cast("string")).mapInArrow(find, "kind string, entity string, surrogate string").distinct(), "entities")
-    hit = found.select("kind", F.col("surrogate").alias("entity")).join(found.select("kind", "entity"), ["kind", "entity"], "left_semi")
-    taken = docs.sparkSession.sparkContext.broadcast({(x.kind, x.entity) for x in hit.distinct().collect()})
+            yield _found([(kind, entity, surrogate(kind, entity, key)) for kind, entity in sorted(found)])
+
+    found = stored(docs.select(F.col("text").cast("string")).mapInArrow(find, _FOUND).distinct(), "entities")
+    redrawn = _redraw(found, key)
+    digests, draws = np.array([], "S16"), np.array([], "u1")
+    if redrawn is not None:
+        rows = redrawn.select(F.unhex(F.md5(F.concat_ws(":", "kind", "entity"))).alias("digest"), "draw").toArrow()
+        digests, draws = np.array(rows["digest"].to_pylist(), "S16"), rows["draw"].to_numpy().astype("u1")
+        order = np.argsort(digests)
+        digests, draws = digests[order], draws[order]
+    sent = docs.sparkSession.sparkContext.broadcast((digests, draws))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replace = _replacer(key, taken.value)
+        replace = _replacer(key, sent.value)
         for batch in batches:
             rows = [(None, 0) if text is None else replace(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t for t, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int32())], names=["doc_id", "text", "n_replaced"])

@@ -193,6 +193,16 @@ def test_surrogates(spark):
     assert len(short) == 1000  # a permutation: nobody shares a surrogate
 
 
+def test_surrogates_that_collide_are_drawn_again(spark):
+    # made-up people: 21 of one form, of which each is a possible surrogate of the others, and other scripts
+    names = [f"{c}i" for c in "BCDFGHJKLMNPQRSTVWXYZ"] + ["O", "Bo", "Lo", "李", "王", "محمد"]
+    rows = surrogates.replace_personal_data(documents(spark, [(i, f"Mr {name}") for i, name in enumerate([*names, *names])]), b"key").collect()
+    new = {x.doc_id: x.text for x in rows}
+    assert [new[i] for i in range(len(names))] == [new[i + len(names)] for i in range(len(names))]
+    assert len(set(new.values())) == len(names) and not set(new.values()) & {f"Mr {name}" for name in names}
+    assert all(x.n_replaced == 1 for x in rows)
+
+
 def test_tool_calls(spark):
     calls = [(1, "a", 1, "f", '{"y": [2, {"b": 1, "a": 2}], "x": 1}', None), (1, "b", 3, "f", '{"x": "1", "z": 1}', "a"), (1, "c", 5, "g", "no json", "b"), (1, "d", 7, "f", "{}", "e"), (1, "e", 9, "f", '{"x": 1}', "d"), (1, "a", 11, "f", "{}", None), (None, "a", 1, "f", "{}", None)]
     results = [(1, "a", 2, "one"), (1, "b", 2, "two"), (2, "z", 1, "lost")]
