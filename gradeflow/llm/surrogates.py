@@ -26,18 +26,34 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm.stored import shipped, stored
 
-#: What counts as an entity, tried in this order.
-PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?:(?<=password=)|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[\w+/-]{12,}",
-    "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
-    "name": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bMadame )|(?<=\bMonsieur )|(?<=\bSeñor )|(?<=\bSeñora )|(?<=\bГосподин )|(?<=\bГоспожа ))[^\W\d_]+(?: [A-ZÀ-ÝΑ-ΩА-Я][^\W\d_]+)?",
-}
-_ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Every entity has a digit, an at sign or a title before it, so other texts need no closer look.
-_HINT = re.compile(r"\d|@|M(?:r|s|adame|onsieur)|Herr|Frau|Señor|Госпо|password=|secret=|token|api_key=")
+_KEY_WORD = r"""(?=[pPtTsSaA])(?i:pass(?:word|wd|phrase|code)|pwd|token|secret(?:[_-]?key)?|api[ _-]?key|access[_-]?key)["']?\s{0,4}(?:=>|:=|[:=])\s{0,4}"""
+#: Titles before any word, and titles that are also other words or parts of them, before a capital only.
+_TITLE = r"\b(?:Mrs?|Herrn?|Frau|Madame|Monsieur|Señora?|Господин|Госпожа)(?:\. ?| )"
+_TITLE_TOO = r"(?:Ms|Miss|Mx|Dra?|Prof|Professor|Mme|Mlle)(?:\. ?| )"
+_PARTICLES = r"(?:(?:van|von|der|den|de|di|da|del|la|le|bin|al) )*"
+_WORD = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
+_CAPITAL = "[A-ZÀ-ÝΑ-ΩА-Я]"
+_NAME = rf"(?:[^\W\d_]\. ?(?={_CAPITAL}))*{_PARTICLES}{_WORD}(?: {_PARTICLES}{_CAPITAL}{_WORD})?"
+#: What counts as an entity, tried in this order: its kind, what stands before it, and the entity.  After a key
+#: word any value counts as a secret, because any word can be a password.
+PATTERNS = [
+    ("email", "", r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
+    ("secret", "", r"\bAKIA[0-9A-Z]{16}\b"),
+    ("secret", _KEY_WORD + '"', r'(?=[^\w"\n]*\w)[^"\n]++(?=")'),
+    ("secret", _KEY_WORD + "'", r"(?=[^\w'\n]*\w)[^'\n]++(?=')"),
+    ("secret", _KEY_WORD + "[\"']?", r"""(?![=:])(?=[^\w\s]*\w)[^\s"'`<>,;&()\[\]{}]*[\w/+=$#@%*^~-]"""),
+    ("address", "", r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
+    ("card", "", r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"),
+    ("phone", "", r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"),
+    # without a country code: groups of 3, 3 and 4 digits, or nine digits and more after a zero that begin no date
+    ("phone", "", r"(?<![\w.+-])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)"),
+    ("phone", "", r"(?<![\w.+-])(?=\(?0(?:[ ./()-]{0,3}\d){8})(?!\d\d?[./-]\d\d?[./-]\d{4}\b)(?:\(0\d{1,5}\) ?|0\d{1,5}(?: ?[/-] ?|[ .]))\d{2,8}(?:[ .-]\d{2,6}){0,4}(?![\w-]|\.\d)"),
+    ("name", rf"{_TITLE}(?:{_TITLE_TOO})*", _NAME),
+    ("name", rf"\b(?:{_TITLE_TOO})+(?={_PARTICLES}(?![a-zß-ÿα-ωа-я]))", _NAME),
+]
+_ENTITY = re.compile("|".join(f"{before}(?P<{kind}_{i}>{pattern})" for i, (kind, before, pattern) in enumerate(PATTERNS)))
+#: Every entity has a digit, an at sign, a title or a key word before it, so other texts need no closer look.
+_HINT = re.compile(rf"\d|@|{_TITLE}|\b{_TITLE_TOO}|{_KEY_WORD}")
 #: Letters that may take each other's place.
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâáãåæèéêëìíîïòóôõöøœùúûüäÿ", "çñšžćč", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
 _KIND_OF = {letter: kind for kind in _KINDS for letter in kind}
@@ -148,7 +164,8 @@ def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
     """Yield (kind, canonical form, start, end) of every entity in a text."""
     if _HINT.search(text):
         for match in _ENTITY.finditer(text):
-            yield match.lastgroup, canonical(match.lastgroup, match[0]), match.start(), match.end()
+            kind = match.lastgroup.split("_")[0]
+            yield kind, canonical(kind, match[match.lastgroup]), *match.span(match.lastgroup)
 
 
 def _digest(kind: str, entity: str) -> bytes:

@@ -203,6 +203,35 @@ def test_surrogates_that_collide_are_drawn_again(spark):
     assert all(x.n_replaced == 1 for x in rows)
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "entity"),
+    [  # made-up credentials, numbers and people
+        ("password=hunter2", "secret", "hunter2"),
+        ("DB_PASSWORD: p@ss.word1, next", "secret", "p@ss.word1"),
+        ("API_KEY=AbC123", "secret", "AbC123"),
+        ('api_key = "two words"', "secret", "two words"),
+        ('{"Token": "x1"}', "secret", "x1"),
+        ("secret='s3'", "secret", "s3"),
+        ("call 555-123-4567.", "phone", "5551234567"),
+        ("call 030 1234567", "phone", "0301234567"),
+        ("call (030) 123 45 67", "phone", "0301234567"),
+        ("call 0171/1234567", "phone", "01711234567"),
+        ("call 06 12 34 56 78", "phone", "0612345678"),
+        ("Ms Chen came", "name", "chen"),
+        ("Dr. von Braun came", "name", "von braun"),
+        ("Herr Prof. Dr. Anna Groß-Meier kam", "name", "anna groß-meier"),
+        ("Mr. J. O'Neil came", "name", "j. o'neil"),
+    ],
+)
+def test_forms_of_personal_data(text, kind, entity):
+    assert [x[:2] for x in surrogates.entities(text)] == [(kind, entity)]
+
+
+def test_no_personal_data():
+    for text in ("on 01.02.2024 12:30", 'password = ""', "Professor of law", "ISBN 0306406152", "Miss the bus", "pages 100-2000"):
+        assert not [x[:2] for x in surrogates.entities(text)], text
+
+
 def test_tool_calls(spark):
     calls = [(1, "a", 1, "f", '{"y": [2, {"b": 1, "a": 2}], "x": 1}', None), (1, "b", 3, "f", '{"x": "1", "z": 1}', "a"), (1, "c", 5, "g", "no json", "b"), (1, "d", 7, "f", "{}", "e"), (1, "e", 9, "f", '{"x": 1}', "d"), (1, "a", 11, "f", "{}", None), (None, "a", 1, "f", "{}", None)]
     results = [(1, "a", 2, "one"), (1, "b", 2, "two"), (2, "z", 1, "lost")]
