@@ -1,21 +1,19 @@
-"""Extract the main text of web pages with wrappers inferred from pages of the same host.
+"""Extract the main text of web pages with wrappers inferred from all pages of the same host.
 
 Pages of a host are filled-in copies of a few templates.  A page is read as a sequence of *places*: the chain
-of containers around each block of text.  Starting from one page, the sequences of further pages are aligned
-with the wrapper so far.  Where they differ, places that only one side has become optional, and places that
-follow themselves become repeated groups; what differs in the text makes a place a slot, what stays the same
-is the template's own text.  The result is a regular expression without alternatives over places.
+of containers around each block of text.  A text that nearly all pages of the host with that place have there is
+the template's own; whatever else stands in the place was filled in.  Copies of a page count as one.
 
-A page's main text is what stands in its article, or, without one, in the slots of its host's wrapper, less
-everything in menus, headers, footers, sidebars, notices, adverts, forms and comments.
+A page's main text is what stands in its article, or, without one, on the whole page, less the template's own
+text and everything in menus, headers, footers, sidebars, notices, adverts, forms and comments.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +22,8 @@ from pyspark.sql import functions as F
 from gradeflow.llm.hosts import host_of
 from gradeflow.llm.stored import shipped, stored
 
-#: Pages of a host that its wrapper is inferred from, at most.
-SAMPLE_PAGES = 12
+#: A text is the template's own if so many different pages of a host, and this share of those with its place, have it.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"""
@@ -83,69 +81,57 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     yield from block()
 
 
-class Wrapper:
-    """A sequence of places with, for each, whether it is optional, repeated, and the one text it always has."""
+def _key(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), signed=True)
 
-    def __init__(self, page: str):
-        self.parts = self._read(page)
 
-    @staticmethod
-    def _read(page: str) -> list[dict]:
-        parts: list[dict] = []
-        for place, main, apart, text in blocks(page):
-            if parts and parts[-1]["place"] == place:
-                parts[-1] |= {"repeated": True, "text": None}
-            else:
-                parts.append({"place": place, "main": main, "apart": apart, "text": text, "repeated": False, "optional": False})
-        return parts
-
-    def align(self, page: str) -> None:
-        """Generalise the wrapper so that it also matches ``page``."""
-        other = self._read(page)
-        merged: list[dict] = []
-        match = SequenceMatcher(None, [x["place"] for x in self.parts], [x["place"] for x in other], autojunk=False)
-        for kind, a, b, c, d in match.get_opcodes():
-            if kind == "equal":
-                for x, y in zip(self.parts[a:b], other[c:d], strict=True):
-                    merged.append(x | {"repeated": x["repeated"] or y["repeated"], "text": x["text"] if x["text"] == y["text"] else None})
-            else:
-                merged += [x | {"optional": True} for x in self.parts[a:b] + other[c:d]]
-        self.parts = merged
+def _content(page: str) -> list[tuple[str, bool, str]]:
+    """(place, in an article, text) of the blocks that are not apart."""
+    return [(place, main, text) for place, main, apart, text in blocks(page) if not apart]
+
 
-    def fixed_places(self) -> list[str]:
-        """Places outside articles that only ever hold the template's own text."""
-        slots = {x["place"] for x in self.parts if x["text"] is None or x["optional"]}
-        return sorted({x["place"] for x in self.parts if not x["main"]} - slots)
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every page, a digest of its main text, and its places and texts as numbers."""
+    for batch in batches:
+        digests, places = [], []
+        for page in batch.column("html").to_pylist():
+            found = _content(page)
+            digests.append(_key(*([text for _, main, text in found if main] or [text for _, _, text in found])))
+            found = [(place, text) for place, main, text in found if not main]
+            pairs = {(_key(place), _key(place, text)) for place, text in found} | {(_key(place), None) for place, _ in found}
+            places.append([{"place": place, "text": text} for place, text in pairs])
+        columns = [batch.column("host"), pa.array(digests, pa.int64()), pa.array(places, pa.list_(pa.struct({"place": pa.int64(), "text": pa.int64()})))]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "places"])
 
 
-def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = [(host, page) for batch in batches for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True)]
-    wrapper = Wrapper(pages[0][1])
-    for _, page in pages[1:]:
-        wrapper.align(page)
-    fixed = wrapper.fixed_places() if len({page for _, page in pages}) > 2 else []
-    yield pa.RecordBatch.from_arrays([pa.array([pages[0][0]]), pa.array([fixed], pa.list_(pa.string()))], names=["host", "fixed"])
+def template_texts(pages: DataFrame) -> DataFrame:
+    """Return (host, fixed) for ``pages`` (host, html): the template's own texts with their places, as numbers.
+
+    Texts are counted before the shuffle, so a host with very many pages costs no more.
+    """
+    read = pages.select("host", "html").mapInArrow(_read, "host string, digest long, places array<struct<place: long, text: long>>")
+    seen = read.dropDuplicates(["host", "digest"]).select("host", F.inline("places")).groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    seen = stored(seen.where(F.col("n") >= TEMPLATE_PAGES), "texts")
+    places = seen.where("text IS NULL").select("host", "place", F.col("n").alias("of"))
+    own = seen.where("text IS NOT NULL").join(places, ["host", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("of"))
+    return stored(own.groupBy("host").agg(F.collect_set("text").alias("fixed")), "wrappers")
 
 
-def main_text(page: str, fixed: set[str]) -> str:
-    """The main text of one page; ``fixed`` are the places of its template's own text."""
-    found = [(main, text) for place, main, apart, text in blocks(page) if not apart and (main or place not in fixed)]
-    in_article = [text for main, text in found if main]
-    return "\n\n".join(in_article or [text for _, text in found])
+def main_text(page: str, fixed: set[int]) -> str:
+    """The main text of one page; ``fixed`` are its template's own texts."""
+    found = _content(page)
+    in_article = any(main for _, main, _ in found)
+    return "\n\n".join(text for place, main, text in found if main == in_article and (main or _key(place, text) not in fixed))
 
 
-def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return (page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks of text stand apart by a blank line, white space within them is one space, and character
-    references are decoded.  A null or empty page has an empty text; pages without a host share a wrapper.
+    references are decoded.  A null or empty page has an empty text.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
-    # one page per host and draw: aggregated before the shuffle, so a host with very many pages costs no more
-    draw = F.pmod(F.xxhash64("page_id", "url"), F.lit(sample_pages))
-    chosen = pages.where("page_id IS NOT NULL AND html != ''").groupBy("host", draw.alias("draw")).agg(F.min("page_id").alias("page_id"))
-    sample = pages.join(shipped(stored(chosen.select("page_id").distinct(), "sample")), "page_id", "left_semi").select("host", "html")
-    wrappers = stored(sample.groupBy("host").applyInArrow(_infer, "host string, fixed array<string>"), "wrappers").where("size(fixed) > 0")
+    wrappers = template_texts(pages.where("html != ''"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -169,13 +169,23 @@ def test_main_text():
     assert html_text.main_text("", set()) == "" and html_text.main_text("a < b &lt;", set()) == "a < b <"
 
 
-def test_wrapper_finds_the_template_text():
+def page_texts(spark, pages):
+    """The main texts of pages of one host, in order."""
+    rows = [(i, f"http://a.example.com/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [x.text for x in sorted(found)]
+
+
+def test_wrapper_finds_the_template_text(spark):
     pages = [f"<body><div id=top>Welcome</div><div id=text><p>{html.escape(t)}</p>" + "<p>more</p>" * n + "</div></body>" for n, t in enumerate(["x", "y & z", "w"])]
-    wrapper = html_text.Wrapper(pages[0])
-    for page in pages[1:]:
-        wrapper.align(page)
-    assert wrapper.fixed_places() == ["/body/div.top"]
-    assert html_text.main_text(pages[1], set(wrapper.fixed_places())) == "y & z\n\nmore"
+    assert page_texts(spark, pages) == ["x", "y & z\n\nmore", "w\n\nmore\n\nmore"]
+
+
+def test_other_text_in_a_template_place_stays(spark):
+    tops = ["Welcome"] * 99 + ["Closed today"]
+    pages = [f"<body><div id=top>{top}</div><div id=text>text {i}</div></body>" for i, top in enumerate(tops)]
+    assert page_texts(spark, pages) == [*[f"text {i}" for i in range(99)], "Closed today\n\ntext 99"]
+    assert page_texts(spark, pages[:1] * 5) == ["Welcome\n\ntext 0"] * 5  # copies say nothing about the template
 
 
 def test_surrogates(spark):
