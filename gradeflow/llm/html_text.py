@@ -34,16 +34,25 @@ _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 #: Elements that hold blocks, and elements that are one.
 _CONTAINERS = frozenset("article aside body div fieldset figure footer form header html head main menu nav ol section table title ul dialog".split())
 _BLOCKS = frozenset("address blockquote caption dd details dl dt figcaption h1 h2 h3 h4 h5 h6 hr legend li option p pre summary tbody td tfoot th thead tr".split())
-#: Containers that never hold main text, by element and by the words in their class, id and role.
+#: Containers that never hold main text, by element and by whole class names, ids and roles.
 _APART = frozenset("aside button dialog footer form head header menu nav select title".split())
 _APART_LABELS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    (
+        "ad ads ad-banner ad-container advert advertisement adsbygoogle banner breadcrumb breadcrumbs comment comments comment-list comments-area comment-respond complementary"
+        " consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer header main-navigation menu modal nav navbar navigation newsletter"
+        " newsletter-signup notice notices page-footer page-header popup promo related related-articles related-posts replies search share share-buttons sharing sidebar site-footer"
+        " site-header site-navigation social social-links social-share sponsor sponsored subscribe widget-area"
+    ).split()
 )
+#: Elements that end an open head.
+_BODY = (_BLOCKS | _CONTAINERS | _APART) - {"title"}
 _MAIN = frozenset(["article", "main"])
+#: Elements whose labels describe the page, not what they hold.
+_WHOLE = _MAIN | {"html", "body"}
 
 
 def _is_apart(name: str, labels: str) -> bool:
-    return name in _APART or not _APART_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
+    return name in _APART or (name not in _WHOLE and not _APART_LABELS.isdisjoint(labels.split()))
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
@@ -57,26 +66,34 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         if joined:
             yield open_[-1][1], open_[-1][2], open_[-1][3], joined
 
+    def close(name: str) -> None:
+        for depth in range(len(open_) - 1, 0, -1):
+            if open_[depth][0] == name:
+                del open_[depth:]
+                break
+
     at = 0
     for token in _TOKEN.finditer(page):
         text.append(page[at : token.start()])
         at = token.end()
         name = (token["name"] or token["name2"] or "").lower()
+        end = token["end"] or token["end2"]
+        if not end and (name == "body" or open_[-1][0] == "head" and name != "title" and name in _BODY):
+            yield from block()
+            close("head")  # its end tag may be left out
         if name == "br":
             text.append(" ")
         elif name in _BLOCKS:
             yield from block()
         elif name in _CONTAINERS or name in _APART:
             yield from block()
-            if token["end"] or token["end2"]:
-                for depth in range(len(open_) - 1, 0, -1):
-                    if open_[depth][0] == name:
-                        del open_[depth:]
-                        break
+            if end:
+                close(name)
             else:
                 labels = " ".join(a or b or c for a, b, c in _LABELS.findall(token["rest"] or "")).lower()
                 _, place, main, apart = open_[-1]
-                open_.append((name, f"{place}/{name}" + (f".{labels}" if labels else ""), main or name in _MAIN, apart or _is_apart(name, labels)))
+                label = "" if name in _WHOLE or not labels else "." + re.sub(r"\d+", "#", labels)  # numbers tell pages apart, not places
+                open_.append((name, f"{place}/{name}{label}", main or name in _MAIN, apart or _is_apart(name, labels)))
     text.append(page[at:])
     yield from block()
 

@@ -169,6 +169,21 @@ def test_main_text():
     assert html_text.main_text("", set()) == "" and html_text.main_text("a < b &lt;", set()) == "a < b <"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single no-sidebar"><article>text</article></body>',
+        '<body class="sidebar"><main id="header"><p>text</main></body>',
+        '<article class="post has-comments comments">text<div class="comments">no</div></article>',
+        '<div class="no-sidebar"><p>text</div><div class="wide sidebar">no</div>',
+        "<html><head><title>no</title><body><p>text</p></body></html>",
+        "<html><head><title>no</title><p>text</p></html>",
+    ],
+)
+def test_labels_and_open_heads_do_not_hide_the_text(page):
+    assert html_text.main_text(page, set()) == "text"
+
+
 def page_texts(spark, pages):
     """The main texts of pages of one host, in order."""
     rows = [(i, f"http://a.example.com/{i}", page) for i, page in enumerate(pages)]
