@@ -114,8 +114,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column("html").to_pylist():
             found = _content(page)
             digests.append(_key(*([text for _, main, text in found if main] or [text for _, _, text in found])))
-            found = [(place, text) for place, main, text in found if not main]
-            pairs = {(_key(place), _key(place, text)) for place, text in found} | {(_key(place), None) for place, _ in found}
+            pairs = {(_key(place), _key(place, text)) for place, _, text in found} | {(_key(place), None) for place, _, _ in found}
             places.append([{"place": place, "text": text} for place, text in pairs])
         columns = [batch.column("host"), pa.array(digests, pa.int64()), pa.array(places, pa.list_(pa.struct({"place": pa.int64(), "text": pa.int64()})))]
         yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "places"])
@@ -138,7 +137,7 @@ def main_text(page: str, fixed: set[int]) -> str:
     """The main text of one page; ``fixed`` are its template's own texts."""
     found = _content(page)
     in_article = any(main for _, main, _ in found)
-    return "\n\n".join(text for place, main, text in found if main == in_article and (main or _key(place, text) not in fixed))
+    return "\n\n".join(text for place, main, text in found if main == in_article and _key(place, text) not in fixed)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

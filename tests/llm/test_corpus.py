@@ -203,6 +203,12 @@ def test_other_text_in_a_template_place_stays(spark):
     assert page_texts(spark, pages[:1] * 5) == ["Welcome\n\ntext 0"] * 5  # copies say nothing about the template
 
 
+def test_template_text_inside_articles(spark):
+    pages = [f"<body><article><h1>title {i}</h1><p>text {i}</p><div class=box>Read our paper</div><p>All rights reserved</p></article></body>" for i in range(9)]
+    pages.append("<body><article><p>All rights reserved</p></article>outside</body>")
+    assert page_texts(spark, pages) == [*[f"title {i}\n\ntext {i}" for i in range(9)], ""]
+
+
 def test_surrogates(spark):
     # made-up people, numbers and keys
     text = "Mrs. Maria Lopez (maria.l@mail.example.com, +1 (212) 555-0134, 10.20.30.40) paid with 4111 1111 1111 1111, password=0123456789abcdef01"
