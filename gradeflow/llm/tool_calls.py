@@ -1,6 +1,7 @@
 """Link the tool calls of conversations with their results and write both as canonical JSON.
 
-Calls and results meet in a join on conversation and identifier.  A call may depend on an earlier one whose
+Calls and results meet in a join on conversation and identifier.  Where a conversation uses an identifier again,
+a result belongs to the latest call before it.  A call may depend on an earlier one whose
 result it uses; its depth in that order is found by pointer doubling, so a chain of a million calls takes
 twenty joins, and calls that wait for each other show up as those that never end.  Arguments are checked
 against the tool's parameters.  All steps are DataFrame operations.
@@ -8,27 +9,46 @@ against the tool's parameters.  All steps are DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.stored import stored
 
-_KEY = ["conv_id", "call_id"]
+#: What tells calls apart: ``since`` is the call's turn, ``nth`` counts calls of one identifier in one turn.
+_KEY = ["conv_id", "call_id", "since", "nth"]
+
+
+def _latest_call(calls: DataFrame, rows: DataFrame, same_turn: Column) -> DataFrame:
+    """Add ``since`` to ``rows`` (conv_id, call_id, at, ...): the turn of the identifier's latest call before ``at``.
+
+    Calls in the turn ``at`` itself count where ``same_turn`` is true.  Where no call is earlier, it is the turn of
+    the first one, and null if there is none.
+    """
+    marks = calls.select("conv_id", "call_id", F.col("since").alias("at"), F.lit(1).alias("order"), F.col("since").alias("call")).distinct()
+    both = rows.withColumn("order", F.when(same_turn, 2).otherwise(0)).unionByName(marks, allowMissingColumns=True)
+    group = Window.partitionBy("conv_id", "call_id")
+    before = F.last("call", ignorenulls=True).over(group.orderBy("at", "order").rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("since", F.coalesce(before, F.min("call").over(group)))
+    return found.where("order != 1").drop("order", "call")
 
 
 def _depths(calls: DataFrame) -> DataFrame:
-    """Return (conv_id, call_id, depth): how many calls must come first; null for calls in or behind a cycle."""
-    known = calls.select("conv_id", F.col("call_id").alias("up"), F.lit(True).alias("known"))
-    steps = calls.select(*_KEY, F.col("after").alias("up")).join(known, ["conv_id", "up"], "left")
-    steps = stored(steps.select(*_KEY, F.when(F.col("known"), F.col("up")).alias("up"), F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")), "steps")
+    """Return the key of every call and its depth: how many calls must come first; null in or behind a cycle."""
+    own = F.struct(*_KEY[1:]).alias("own")
+    waits = calls.where("after IS NOT NULL").select("conv_id", own, F.col("after").alias("call_id"), F.col("since").alias("at"))
+    # a call that names its own identifier means an earlier one
+    waits = _latest_call(calls, waits, F.col("own.call_id") != F.col("call_id")).where("since IS NOT NULL")
+    waits = waits.select("conv_id", "own", F.struct("call_id", "since", F.lit(1).alias("nth")).alias("up"))
+    steps = calls.select("conv_id", own).join(waits, ["conv_id", "own"], "left")
+    steps = stored(steps.withColumn("depth", F.when(F.col("up").isNull(), 0).otherwise(1).cast("long")), "steps")
     waiting, before = steps.where("up IS NOT NULL").count(), None
     # each round doubles the distance looked back; once no more calls arrive, the rest goes in circles
     while waiting and waiting != before:
-        further = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        further = steps.select("conv_id", F.col("own").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         joined = steps.join(further, ["conv_id", "up"], "left")
-        steps = stored(joined.select(*_KEY, F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "steps")
+        steps = stored(joined.select("conv_id", "own", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "steps")
         waiting, before = steps.where("up IS NOT NULL").count(), waiting
-    return steps.select(*_KEY, F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    return steps.select("conv_id", "own.*", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
 def _fits(value: Column, kind: Column) -> Column:
@@ -58,13 +78,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     turn and call_id puts every call behind those it depends on; a call in a circle has no depth.
 
     ``errors`` lists, in alphabetical order, what is wrong; ``message`` is the call with its result as JSON with
-    sorted keys and no white space.  Where an identifier is used twice in a conversation, the first
-    call and the first result by turn count.  Rows without conv_id or call_id cannot be linked and are left out.
+    sorted keys and no white space.  Every call and every result is kept, except for rows equal in all columns.
+    Where an identifier is used again in a conversation, a result or dependency means the latest call before it.
+    Rows without conv_id or call_id cannot be linked and are left out.
     """
     usable = "conv_id IS NOT NULL AND call_id IS NOT NULL"
-    call = F.min(F.struct("turn", "name", "arguments", "after")).alias("call")
-    calls = stored(calls.where(usable).groupBy(*_KEY).agg(call).select(*_KEY, "call.*"), "calls")
-    results = results.where(usable).groupBy(*_KEY).agg(F.min(F.struct("turn", "content")).alias("result"))
+    identifier, turn = Window.partitionBy("conv_id", "call_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-1))
+    again, one_turn = F.count("*").over(identifier) > 1, Window.partitionBy("conv_id", "call_id", "since")
+    calls = calls.where(usable).select("conv_id", "call_id", "turn", "name", "arguments", "after").distinct().withColumns({"since": turn, "again": again})
+    calls = stored(calls.withColumn("nth", F.row_number().over(one_turn.orderBy("name", "arguments", "after"))), "calls")
+    results = results.where(usable).select("conv_id", "call_id", "turn", "content").distinct().withColumns({"at": turn, "again": again})
+    results = _latest_call(calls, results, F.lit(True)).withColumn("since", F.coalesce("since", F.lit(-2)))
+    # results before the first call come last, so that they take no later result's place
+    results = results.withColumn("nth", F.row_number().over(one_turn.orderBy(F.col("at") < F.col("since"), "at", "content")))
+    results = results.select(*_KEY, F.struct("turn", "content", "again").alias("result"))
     known = F.broadcast(tools.limit(10_000)) if tools.count() <= 10_000 else tools
     known = known.select("name", "types", "required", F.lit(True).alias("declared"))
 
@@ -78,6 +105,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         "result without call": F.col("called").isNull(),
         "no result": F.col("called") & F.col("result").isNull(),
         "result before call": F.col("result.turn") < F.col("turn"),
+        "identifier used twice": F.coalesce("again", F.lit(False)) | F.coalesce("result.again", F.lit(False)),
         "unknown tool": F.col("called") & F.col("declared").isNull(),
         "arguments are no JSON object": F.col("called") & F.col("given").isNull(),
         "circular dependency": F.col("called") & F.col("depth").isNull(),
@@ -92,4 +120,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     errors += [F.coalesce(_prefixed(what, found), nothing) for what, found in listed.items()]
     content = {"arguments": F.coalesce("parsed", F.to_variant_object(F.array("arguments")).cast("variant")), "id": F.col("call_id"), "name": F.col("name"), "result": F.col("result.content")}
     message = F.to_json(F.struct(*[value.alias(key) for key, value in content.items()]), {"ignoreNullFields": "false"})
-    return linked.select(*_KEY, "depth", F.coalesce("turn", "result.turn").alias("turn"), "name", F.array_sort(F.concat(*errors)).alias("errors"), message.alias("message"))
+    return linked.select("conv_id", "call_id", "depth", F.coalesce("turn", "result.turn").alias("turn"), "name", F.array_sort(F.concat(*errors)).alias("errors"), message.alias("message"))

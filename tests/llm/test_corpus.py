@@ -271,11 +271,13 @@ def test_tool_calls(spark):
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
         spark.createDataFrame([("f", {"x": "integer", "y": "array"}, ["x"])], "name string, types map<string, string>, required array<string>"),
     )
-    found = {(x.conv_id, x.call_id): x for x in linked.collect()}
+    rows = linked.collect()
+    found = {(x.conv_id, x.call_id): x for x in rows if x.turn != 11}
+    assert len(rows) == 7 and [x.errors for x in rows if x.turn == 11] == [["identifier used twice", "missing argument x", "no result"]]
     assert found[1, "a"].message == '{"arguments":{"x":1,"y":[2,{"a":2,"b":1}]},"id":"a","name":"f","result":"one"}'
     assert [found[1, c].depth for c in "abcde"] == [0, 1, 2, None, None]
     assert {c: found[1, c].errors for c in "abcde"} == {
-        "a": [],
+        "a": ["identifier used twice"],
         "b": ["result before call", "unknown argument z", "wrong type of argument x"],
         "c": ["arguments are no JSON object", "no result", "unknown tool"],
         "d": ["circular dependency", "missing argument x", "no result"],
@@ -284,6 +286,20 @@ def test_tool_calls(spark):
     assert found[2, "z"].errors == ["result without call"] and json.loads(found[2, "z"].message)["result"] == "lost"
 
 
+def test_tool_calls_that_reuse_an_identifier(spark):
+    # a made-up chat that calls everything call_0; the second call gets no result, the last gets two
+    calls = [(1, "call_0", turn, "f", f'{{"x": {turn}}}', "call_0" if turn > 1 else None) for turn in (1, 3, 5, 7)]
+    results = [(1, "call_0", turn, content) for turn, content in [(2, "one"), (6, "five"), (8, "seven"), (9, "more")]]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame([*calls, calls[0]], "conv_id long, call_id string, turn long, name string, arguments string, after string"),
+        spark.createDataFrame([*results, results[0]], "conv_id long, call_id string, turn long, content string"),
+        spark.createDataFrame([("f", {"x": "integer"}, ["x"])], "name string, types map<string, string>, required array<string>"),
+    )
+    found = sorted((x.turn, x.depth, json.loads(x.message)["result"], x.errors) for x in linked.collect())
+    twice = "identifier used twice"
+    assert found == [(1, 0, "one", [twice]), (3, 1, None, [twice, "no result"]), (5, 2, "five", [twice]), (7, 3, "seven", [twice]), (9, None, "more", [twice, "result without call"])]
+
+
 def test_pipeline_stages_take_empty_and_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = queries.table(spark, folder, "documents")
