@@ -19,8 +19,13 @@ from gradeflow.llm.line_dedup import delete_repeated_lines
 from gradeflow.llm.packing import pack_documents
 from gradeflow.llm.set_join import jaccard_groups
 from gradeflow.llm.surrogates import replace_personal_data
+from gradeflow.llm.token_files import read_token_files, write_token_files
 from gradeflow.llm.url_filter import judge_urls
 from gradeflow.llm.vector_search import most_similar
+from gradeflow.session import work_dir
+
+#: Ends every document in token files.
+END_ID = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +107,10 @@ def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     return extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to seekable files and read back where each lies, with a checksum."""
+    folder = work_dir(spark, "token-files")
+    write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file(), END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
