@@ -6,9 +6,10 @@ The join returns one row per document with the smallest document it reaches over
 1. Shingles are counted over all documents.  A shingle that no other document has cannot be part of an overlap,
    so a document of which less than three quarters are shared shingles has no link.  Of the others, a linked
    pair also shares one of the first few shared shingles (the prefix) in any global order; rare ones go first.
-2. Every prefix shingle ties the documents that hold it to one of them.  Ties are made within each slice of
-   documents first, so that a shingle held by a third of all documents sends one entry per slice.  The
-   connected groups of ties are *families*: linked documents are always in one family.
+2. Every prefix shingle ties the documents that hold it to one of them, unless they share the shingle before it
+   and so are tied already.  Ties are made within each slice of documents first, so that a shingle held by a
+   third of all documents sends one entry per slice.  The connected groups of ties are *families*: linked
+   documents are always in one family.
 3. Within a family the sets are compared exactly.  Index lists are ordered by set size and the parts that
    cannot reach the similarity are skipped.  Once a set's overlaps are known, the answers of the sets most
    like it are derived from them: Jaccard distance is a metric, so a neighbour can only reach sets that lie
@@ -35,6 +36,8 @@ SIMILAR = 0.75
 TEXT_PER_BUCKET = 16_000_000
 SETS_PER_BLOCK = 2048
 _TOP = np.uint64(1 << 63)
+#: Stands before the first token of a prefix; no token is as large.
+_FIRST_TOKEN = np.uint64(2**64 - 1)
 
 
 def _shingles(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -53,20 +56,28 @@ def _shingles(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarr
         yield first, end, hashes, np.searchsorted(text, np.arange(end - first + 1))
 
 
-def _star(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ties of the ids that share a token to the smallest of them; and one entry (token, smallest id) per token."""
-    order = np.lexsort((ids, tokens))
-    tokens, ids = tokens[order], ids[order]
-    new = np.ones(len(tokens), dtype=bool)
-    new[1:] = tokens[1:] != tokens[:-1]
-    lead = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
-    tie = ids != lead
-    pairs = np.unique(np.stack([ids[tie], lead[tie]], axis=1), axis=0) if tie.any() else np.zeros((0, 2), np.int64)
-    return pairs[:, 0], pairs[:, 1], tokens[new], ids[new]
+def _star(tokens: np.ndarray, before: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tie the ids that share a token to the smallest of them; also return one entry per token for that one.
+
+    ``before`` is the token that precedes this one in the same prefix.  Documents that share it as well are tied
+    there already, so only one of them is tied here: copies with long common prefixes are not reported per token.
+    """
+    order = np.lexsort((ids, before, tokens))
+    tokens, before, ids = tokens[order], before[order], ids[order]
+    if not len(ids):
+        return ids, ids, tokens, before, ids
+    new = np.append(True, tokens[1:] != tokens[:-1])
+    starts, token = np.flatnonzero(new), np.cumsum(new) - 1
+    least = np.minimum.reduceat(ids, starts)
+    tie = (new | np.append(True, before[1:] != before[:-1]) | (before == _FIRST_TOKEN)) & (ids != least[token])
+    pairs = np.unique(np.stack([ids[tie], least[token[tie]]], axis=1), axis=0)
+    own = np.flatnonzero(ids == least[token])
+    own = own[np.unique(token[own], return_index=True)[1]]
+    return pairs[:, 0], pairs[:, 1], tokens[own], before[own], ids[own]
 
 
 _SPREAD = "bucket int, slice long, tokens binary, texts binary, counts binary"
-_TIED = "doc_id long, n long, low long, high long, lead long, bucket int, tokens binary, ids binary"
+_TIED = "doc_id long, n long, low long, high long, lead long, bucket int, tokens binary, before binary, ids binary"
 
 
 def _rows(schema: str, length: int, **columns) -> pa.RecordBatch:
@@ -158,10 +169,13 @@ def _prefixes(similar: float, buckets: int):
         order = np.lexsort((mix(tokens), counts, texts))
         first = np.searchsorted(texts[order], np.arange(len(ids)))
         order = order[np.arange(len(order)) - first[texts[order]] < prefix[texts[order]]]
-        source, lead, tokens, holders = _star(tokens[order], ids[texts[order]])
+        tokens, texts = tokens[order], texts[order]
+        before = np.full(len(tokens), _FIRST_TOKEN)
+        before[1:] = np.where(texts[1:] == texts[:-1], tokens[:-1], _FIRST_TOKEN)
+        source, lead, tokens, before, holders = _star(tokens, before, ids[texts])
         yield _rows(_TIED, len(source), doc_id=source, lead=lead)
-        packed = list(_cut([tokens, holders], mix(tokens) % np.uint64(buckets)))
-        yield _rows(_TIED, len(packed), bucket=[b for b, _ in packed], tokens=[x[0] for _, x in packed], ids=[x[1] for _, x in packed])
+        packed = list(_cut([tokens, before, holders], mix(tokens) % np.uint64(buckets)))
+        yield _rows(_TIED, len(packed), bucket=[b for b, _ in packed], **{name: [x[i] for _, x in packed] for i, name in enumerate(("tokens", "before", "ids"))})
 
     return prefixes
 
@@ -176,11 +190,12 @@ def _ties(docs: DataFrame, width: int, similar: float) -> DataFrame:
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie documents of different slices that hold the same prefix shingle."""
-    tokens, ids = [], []
+    kinds = {"tokens": np.uint64, "before": np.uint64, "ids": np.int64}
+    entries = {name: [] for name in kinds}
     for batch in batches:
-        tokens += [np.frombuffer(x, np.uint64) for x in batch.column("tokens").to_pylist()]
-        ids += [np.frombuffer(x, np.int64) for x in batch.column("ids").to_pylist()]
-    source, lead, _, _ = _star(np.concatenate(tokens), np.concatenate(ids))
+        for name, kind in kinds.items():
+            entries[name] += [np.frombuffer(x, kind) for x in batch.column(name).to_pylist()]
+    source, lead, *_ = _star(*map(np.concatenate, entries.values()))
     yield pa.RecordBatch.from_arrays([pa.array(source), pa.array(lead)], names=["src", "dst"])
 
 
@@ -271,7 +286,7 @@ def jaccard_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similar: float =
     firsts = sets.where("n > 0").groupBy("n", "low", "high").agg(F.min("doc_id").alias("dst"))
     copies = stored(sets.where("n > 0").join(firsts, ["n", "low", "high"]).select(F.col("doc_id").alias("src"), "dst"), "copies")
     ties = found.where("lead is not null").select(F.col("doc_id").alias("src"), F.col("lead").alias("dst"))
-    met = found.where("bucket is not null").select("bucket", "tokens", "ids").groupBy("bucket").applyInArrow(_meet, "src long, dst long")
+    met = found.where("bucket is not null").select("bucket", "tokens", "before", "ids").groupBy("bucket").applyInArrow(_meet, "src long, dst long")
     families = components(ties.unionByName(met))
     families = stored(families.join(copies.where("src = dst").select(F.col("src").alias("node")), "node", "left_semi"), "families")
     # small families share tasks; a larger one is cut into blocks, and every two blocks meet in one task
