@@ -38,8 +38,8 @@ def components(edges: DataFrame, left: str = "src", right: str = "dst") -> DataF
     ``component`` is the smallest node of the component.  Every round links each node's larger neighbours,
     then its smaller ones, to the smallest node it knows, which shrinks any graph to stars in a number of
     rounds that grows with the logarithm of its size.  Smallest neighbours are aggregated before the
-    shuffle and joined back, so a node with very many neighbours is never gathered in one task.  Null
-    ends and loops add nothing.
+    shuffle and stored before they are joined back, so that Spark can split a node with very many neighbours
+    over tasks.  Null ends and loops add nothing.
     """
     a, b = F.col(left), F.col(right)
 
@@ -51,9 +51,10 @@ def components(edges: DataFrame, left: str = "src", right: str = "dst") -> DataF
     before = None
     while now != before:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = stored(large, "large")
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         before = now
         edges, now = written(small.where("u != v").distinct())
