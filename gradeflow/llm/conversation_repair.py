@@ -187,7 +187,8 @@ def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, (audit, roles, places) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("audit", "roles", "places")), strict=True)):
             at = [p["at"] + k for p in places for k in range(p["n"])]
-            rows = [(None if turn is None else at[turn], role, edit) for turn, role, edit in apply_edits(audit, roles)]
+            # an inserted turn matches none; distinct numbers spread them over the tasks of the join
+            rows = [(~at[0] if turn is None else at[turn], role, edit) for turn, role, edit in apply_edits(audit, roles)]
             columns = [pa.array([x[k] for x in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
             conv_id = batch.column("conv_id").take(pa.array([i] * len(rows), pa.int32()))
             yield pa.RecordBatch.from_arrays([conv_id, pa.array(range(1, len(rows) + 1), pa.int64()), *columns], names=["conv_id", "position", "at", "new_role", "edit"])
