@@ -117,6 +117,11 @@ def feedback_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return fb.feedback_score_distribution(*_tables(spark, data_dir, "persons", "feedback"))
 
 
+def late_share_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exercise and group, how many ratings came late and how many are missing."""
+    return fb.late_share_per_group(*_tables(spark, data_dir, "feedback", "exercises", "persons"))
+
+
 def missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task results still missing for groups with members, which point totals count as zero."""
     return points.missing_grades(*_tables(spark, data_dir, "tasks", "persons", "task_results"))
@@ -230,6 +235,11 @@ def merge_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_latest_ratings(ingest.load_ratings(_grid(spark, data_dir, "form_rows")))
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each rating with the time it was in force."""
+    return ingest.rating_history(ingest.load_ratings(_grid(spark, data_dir, "form_rows")))
+
+
 def load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task list of each graded exercise from the grading tabs."""
     return ingest.load_tasks(_grid(spark, data_dir, "grading_rows"))
@@ -304,6 +314,11 @@ def update_store_then_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.printed_commands(spark, store.open_store(spark, root, base=data_dir), SCORE_THRESHOLD, CUTOFF, EXERCISE, REPORT_GROUP)
 
 
+def replace_exercise_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored grades of every exercise that the grading tabs cover; shows points before and after."""
+    return pipelines.grades_before_and_after(spark, data_dir, _grid(spark, data_dir, "grading_rows"), work_dir(spark, "course_store"))
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored values that newer calendar, roster and grading sheets give differently and an update leaves alone."""
     grading = _grid(spark, data_dir, "grading_rows")

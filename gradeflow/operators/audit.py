@@ -1,12 +1,16 @@
 """Constraint audit: duplicate keys, missing required values and orphan references.
 
 The store declares keys, required columns and references but never enforces
-them, so every query must tolerate violations; this job lists them.  Each
-rule is one aggregate or one anti join, and the findings are unioned.
+them, so every query must tolerate violations; this job lists them.  One
+aggregate per table finds its repeated keys and missing values.  All
+references to one table, whichever tables and columns they come from, are
+stacked and meet it in one anti join.  No table is read more than three times.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,32 +45,35 @@ REFERENCES = [
 _OUT = ["table_name", "rule", "ref", "key_text"]
 
 
-def _finding(df: DataFrame, table: str, rule: str, ref: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(ref).alias("ref"), key_text(*STORE_KEYS[table]).alias("key_text")
-    )
+def _own_findings(table: str, df: DataFrame) -> DataFrame:
+    """Keys held by several rows, and rows without a required value."""
+    required = REQUIRED.get(table, [])
+    missing = [F.max(F.col(c).isNull()).alias(f"_no_{c}") for c in required]
+    per_key = df.groupBy(*STORE_KEYS[table]).agg(F.count(F.lit(1)).alias("_rows"), *missing)
+    rules = [(F.col("_rows") >= 2, "duplicate_key", "")] + [(F.col(f"_no_{c}"), "missing_value", c) for c in required]
+    found = F.array_compact(F.array(*[F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(ref).alias("ref"))) for broken, rule, ref in rules]))
+    return per_key.select(F.lit(table).alias("table_name"), key_text(*STORE_KEYS[table]).alias("key_text"), F.inline(found)).select(*_OUT)
+
+
+def _orphans(target: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of any table that refer to a row missing from ``target``."""
+    claims = []
+    for table in dict.fromkeys(t for t, _, to, _ in REFERENCES if to == target):
+        references = [(cols, target_cols) for t, cols, to, target_cols in REFERENCES if (t, to) == (table, target)]
+        made = F.array(*[
+            F.struct(F.lit(",".join(cols)).alias("ref"), *[F.col(c).alias(t) for c, t in zip(cols, target_cols)]) for cols, target_cols in references
+        ])
+        claims.append(tables[table].select(F.lit(table).alias("table_name"), key_text(*STORE_KEYS[table]).alias("key_text"), F.inline(made)))
+    keys = next(target_cols for _, _, to, target_cols in REFERENCES if to == target)
+    orphans = reduce(DataFrame.unionByName, claims).join(tables[target].select(*keys), keys, "left_anti")
+    return orphans.withColumn("rule", F.lit("orphan")).select(*_OUT)
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct (table_name, rule, ref, key_text) violation over the eight tables."""
-    parts: list[DataFrame] = []
-    for table, keys in STORE_KEYS.items():
-        df = tables[table]
-        dup = df.groupBy(*keys).count().filter(F.col("count") >= 2)
-        parts.append(_finding(dup, table, "duplicate_key", ""))
-        for col in REQUIRED.get(table, []):
-            parts.append(_finding(df.filter(F.col(col).isNull()), table, "missing_value", col))
-    for table, cols, target, target_cols in REFERENCES:
-        df = tables[table]
-        keys = STORE_KEYS[table]
-        ref = tables[target].select(*[F.col(t).alias(c) for t, c in zip(target_cols, cols)])
-        rows = df.select(*dict.fromkeys(keys + cols))
-        orphans = rows.join(ref, cols, "left_anti")
-        parts.append(_finding(orphans, table, "orphan", ",".join(cols)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parts = [_own_findings(table, tables[table]) for table in STORE_KEYS]
+    parts += [_orphans(target, tables) for target in dict.fromkeys(to for _, _, to, _ in REFERENCES)]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def _sql_key(table: str, alias: str = "") -> str:

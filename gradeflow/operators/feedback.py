@@ -77,6 +77,61 @@ def non_submitting_students(persons: DataFrame, exercises: DataFrame, feedback:
     )
 
 
+def late_and_missing_exercises(feedback: DataFrame, exercises: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per person, how many exercises have a late rating by them, and how many none at all.
+
+    Ratings are first reduced to one row per person and exercise, so people never meet the whole calendar.
+    """
+    due = exercises.select("exercise_num", "due_date").distinct()
+    late = F.max((F.to_date("created_at") > F.to_date("due_date")).cast("bigint")).alias("_late")
+    rated = feedback.join(due, "exercise_num").groupBy("group_id", F.col("reviewer_id").alias("member_id"), "exercise_num").agg(late)
+    per_person = rated.groupBy("group_id", "member_id").agg(F.sum("_late").alias("_late"), F.count(F.lit(1)).alias("_rated"))
+    every = due.agg(F.count_distinct("exercise_num")).scalar()
+    return _people(persons).join(per_person, ["group_id", "member_id"], "left").select(
+        "group_id", "member_id", F.coalesce("_late", F.lit(0)).alias("late_exercises"), (every - F.coalesce("_rated", F.lit(0))).alias("missing_exercises")
+    )
+
+
+def late_share_per_group(feedback: DataFrame, exercises: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per exercise and group with members: expected, submitted, late and missing ratings, and the late share.
+
+    Every member is to rate every member, themselves included.  Ratings by or for vacant slots count nowhere.
+    """
+    members = persons.select("group_id", "member_id").distinct()
+    due = exercises.select("exercise_num", "due_date").distinct()
+    rows = feedback.join(due, "exercise_num").groupBy("exercise_num", "group_id", "reviewer_id", "reviewee_id").agg(
+        F.max((F.to_date("created_at") > F.to_date("due_date")).cast("bigint")).alias("_late")
+    )
+    for role in ("reviewer_id", "reviewee_id"):
+        rows = rows.join(members.withColumnRenamed("member_id", role), ["group_id", role], "left_semi")
+    given = rows.groupBy("exercise_num", "group_id").agg(F.count(F.lit(1)).alias("_submitted"), F.sum("_late").alias("_late"))
+    groups = with_every_exercise(members.groupBy("group_id").agg((F.count(F.lit(1)) * F.count(F.lit(1))).alias("n_expected")), due.select("exercise_num").distinct())
+    submitted, late = (F.coalesce(c, F.lit(0)) for c in ("_submitted", "_late"))
+    return groups.join(given, ["exercise_num", "group_id"], "left").select(
+        "exercise_num", "group_id", "n_expected", submitted.alias("n_submitted"), late.alias("n_late"),
+        (F.col("n_expected") - submitted).alias("n_missing"), F.when(submitted > 0, late / submitted).alias("late_share"),
+    )
+
+
+LATE_SHARE_PER_GROUP_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT a.group_id, a.member_id AS reviewer_id, b.member_id AS reviewee_id
+    FROM persons a JOIN persons b ON a.group_id = b.group_id
+),
+marked AS (
+    SELECT e.exercise_num, p.group_id, p.reviewer_id, p.reviewee_id, count(f.score) > 0 AS given,
+           coalesce(bool_or(CAST(f.created_at AS DATE) > CAST(e.due_date AS DATE)), false) AS late
+    FROM exercises e CROSS JOIN pairs p
+    LEFT JOIN feedback f ON f.exercise_num = e.exercise_num AND f.group_id = p.group_id
+        AND f.reviewer_id = p.reviewer_id AND f.reviewee_id = p.reviewee_id
+    GROUP BY ALL
+)
+SELECT exercise_num, group_id, count(*) AS n_expected, count(*) FILTER (given) AS n_submitted, count(*) FILTER (late) AS n_late,
+       count(*) FILTER (NOT given) AS n_missing, count(*) FILTER (late) / nullif(count(*) FILTER (given), 0) AS late_share
+FROM marked GROUP BY exercise_num, group_id
+"""
+
+
 def student_submission_status(late: DataFrame, missing: DataFrame) -> DataFrame:
     """Late rows labelled 'Late Submission' and missing rows labelled 'No Submission'.
 

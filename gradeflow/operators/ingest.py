@@ -9,7 +9,7 @@ reported by :mod:`gradeflow.operators.quarantine` with the same rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions import (
@@ -137,13 +137,13 @@ def form_response_rows(form_rows: DataFrame) -> DataFrame:
     return form_rows.filter((c0 != "") & (c0 != FORM_HEADER))
 
 
-def _parsed_form_fields() -> Column:
+def _parsed_form_fields(exercise_num: Column) -> Column:
     """Every field a response row needs, parsed once, as one struct."""
     cells = F.col("cells")
     id_text = cell(cells, 1)
     fields = [
         F.size(cells).alias("_width"),
-        trailing_number(F.col("title")).alias("exercise_num"),
+        exercise_num.alias("exercise_num"),
         parse_form_time(cell(cells, 0)).alias("created_at"),
         F.coalesce(id_text.rlike(FORM_ID), F.lit(False)).alias("_id_ok"),
         digits_to_long(F.substring(id_text, 1, F.length(id_text) - 1)).alias("group_id"),
@@ -188,25 +188,15 @@ def parse_form_responses(form_rows: DataFrame) -> DataFrame:
     the rows were repartitioned first (a thin scan, a streaming batch), the
     parsing therefore runs in the spread-out tasks instead of being pushed
     back into the scan.
-    """
-    rows = form_response_rows(form_rows)
-    parsed = rows.select("*", F.inline(F.array(_parsed_form_fields())))
-    return parsed.withColumn("reason", _form_reason())
-
-
-def form_rejects(form_rows: DataFrame) -> DataFrame:
-    return parse_form_responses(form_rows).filter(F.col("reason").isNotNull())
-
-
-def load_ratings(form_rows: DataFrame) -> DataFrame:
-    """Unpivot form responses into one rating per rater, ratee and response row.
 
-    The exercise is the trailing number of the sheet title; the id cell is the
-    group number followed by the rater's slot (case kept).  The exact text
-    ``Teammate does not exist`` rates nobody.  Self-ratings and repeated rows
-    stay; merging is a separate step.
+    The result holds what ratings and rejected rows need: both can be taken
+    from one stored copy of it.  ``cells`` is NULL for valid rows.
     """
-    valid = parse_form_responses(form_rows).filter(F.col("reason").isNull())
+    rows = form_response_rows(form_rows)
+    given = "exercise_num" in form_rows.columns
+    exercise_num = F.col("exercise_num") if given else trailing_number(F.col("title"))
+    kept = ["source_id", "source_seq", "row_num", "cells"]
+    parsed = rows.select(*kept, F.inline(F.array(_parsed_form_fields(exercise_num)))).withColumn("reason", _form_reason())
     slots = F.array(
         *[
             F.struct(
@@ -217,8 +207,32 @@ def load_ratings(form_rows: DataFrame) -> DataFrame:
             for letter, _ in FORM_RATING_SLOTS
         ]
     )
-    exploded = valid.select(
-        "source_id", "source_seq", "row_num", "exercise_num", "group_id", "reviewer_id", "created_at", F.inline(slots)
+    cells = F.when(F.col("reason").isNotNull(), F.col("cells")).alias("cells")
+    fields = ["exercise_num", "group_id", "reviewer_id", "created_at"]
+    return parsed.select("source_id", "source_seq", "row_num", cells, *fields, slots.alias("slots"), "reason")
+
+
+def form_rejects(responses: DataFrame) -> DataFrame:
+    """The invalid rows among parsed responses."""
+    return responses.filter(F.col("reason").isNotNull()).select("source_id", "row_num", "cells", "reason")
+
+
+def load_ratings(form_rows: DataFrame) -> DataFrame:
+    """Unpivot form responses into one rating per rater, ratee and response row.
+
+    The exercise is the trailing number of the sheet title, or the column
+    ``exercise_num`` where the rows have one; the id cell is the group number
+    followed by the rater's slot (case kept).  The exact text
+    ``Teammate does not exist`` rates nobody.  Self-ratings and repeated rows
+    stay; merging is a separate step.
+    """
+    return ratings_of(parse_form_responses(form_rows))
+
+
+def ratings_of(responses: DataFrame) -> DataFrame:
+    """The ratings of parsed responses; see :func:`load_ratings`."""
+    exploded = responses.filter(F.col("reason").isNull()).select(
+        "source_id", "source_seq", "row_num", "exercise_num", "group_id", "reviewer_id", "created_at", F.inline("slots")
     ).filter(~F.col("_none"))
     return exploded.select(
         "source_id",
@@ -243,6 +257,17 @@ def merge_latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_history(ratings: DataFrame) -> DataFrame:
+    """Every version of each rating, in force from ``valid_from`` until ``valid_to`` (NULL for the newest).
+
+    Ratings of one moment are one version, the first in load order.  They are merged before the shuffle, so only
+    real versions of a rating meet in one task.
+    """
+    versions = first_in_load_order(ratings, [*FEEDBACK_KEY, "created_at"], ["score"])
+    following = F.lead("created_at").over(Window.partitionBy(*FEEDBACK_KEY).orderBy("created_at"))
+    return versions.select(*FEEDBACK_KEY, "score", F.col("created_at").alias("valid_from"), following.alias("valid_to"))
+
+
 # ------------------------------------------------------------------ grading
 
 def _with_layout(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
@@ -534,6 +559,14 @@ FROM valid v, (VALUES ('A', 4), ('B', 5), ('C', 6), ('D', 7)) AS s(reviewee_id,
 WHERE v.cells[s.i] <> 'Teammate does not exist'
 """
 
+RATING_HISTORY_SQL = f"""
+SELECT exercise_num, group_id, reviewer_id, reviewee_id, score, created_at AS valid_from,
+       lead(created_at) OVER (PARTITION BY exercise_num, group_id, reviewer_id, reviewee_id ORDER BY created_at) AS valid_to
+FROM (SELECT *, row_number() OVER (PARTITION BY exercise_num, group_id, reviewer_id, reviewee_id, created_at
+                                   ORDER BY source_seq, row_num, source_id) AS nth FROM ({LOAD_RATINGS_SQL}) AS r) AS n
+WHERE nth = 1
+"""
+
 MERGE_LATEST_RATINGS_SQL = f"""
 WITH ratings AS ({LOAD_RATINGS_SQL}),
 ranked AS (

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeflow.operators import audit, ingest, reports
 from gradeflow.operators.audit import audit_constraints
-from gradeflow.operators.feedback import submission_status_from_tables
+from gradeflow.operators.feedback import late_and_missing_exercises, submission_status_from_tables
 from gradeflow.operators.layout import infer_grading_layout
-from gradeflow.operators.points import overall_points_from_tables
+from gradeflow.operators.points import group_exercise_summary, overall_points_from_tables, student_exercise_breakdown
 from gradeflow.operators.reports import render_group_reports
-from gradeflow.plans.store_jobs import load_all, merge_grading, upsert_ratings
+from gradeflow.plans.store_jobs import load_all, merge_grading, replace_exercise_grades, upsert_ratings
+from gradeflow.schemas import GRID_TABLES
 from gradeflow.session import materialize
 from gradeflow.sources import store
+from gradeflow.sources.grids import read_csv_folder
 
 
 def sheets_to_overall_points(roster_rows: DataFrame, grading_rows: DataFrame) -> DataFrame:
@@ -65,6 +68,38 @@ def sheets_constraint_audit(
     return audit_constraints(store.read_tables(spark, snapshot))
 
 
+def students_from_csv(spark: SparkSession, folder: str, listing: DataFrame, store_root: str) -> DataFrame:
+    """From a folder of exported CSV files to every student's points and late and missing exercises.
+
+    ``listing`` has a row per file to load: source_id (the file's name without its ending), kind (calendar_rows,
+    roster_rows, form_rows or grading_rows), source_seq (the order of loading) and, for forms, exercise_num.  The
+    loaded tables and the rejected rows are kept as a snapshot below ``store_root``.
+    """
+    sheets = materialize(read_csv_folder(spark, folder, listing))
+    calendar, roster, form, grading = (sheets.filter(F.col("kind") == kind).drop("kind") for kind in GRID_TABLES)
+    tables, rejects = load_all(calendar, roster, form, grading.drop("exercise_num"))
+    loaded = store.read_tables(spark, store.write_snapshot(spark, store_root, tables, rejects))
+    points = overall_points_from_tables(*(loaded[n] for n in ("persons", "task_results", "group_malus", "person_malus")))
+    return points.join(late_and_missing_exercises(loaded["feedback"], loaded["exercises"], loaded["persons"]), ["group_id", "member_id"])
+
+
+def grades_before_and_after(spark: SparkSession, base: str, grading_rows: DataFrame, store_root: str) -> DataFrame:
+    """Replace the grades that the tabs cover; return each student's points per exercise before and after.
+
+    ``base`` holds the store's tables from before its first snapshot.
+    """
+    keys = ["group_id", "member_id", "name", "mail", "exercise_num"]
+
+    def points(name: str) -> DataFrame:
+        now = store.open_store(spark, store_root, ["persons", "task_results", "group_malus", "person_malus"], base)
+        summary = group_exercise_summary(now["task_results"], now["group_malus"])
+        return student_exercise_breakdown(now["persons"], summary, now["person_malus"]).select(*keys, F.col("student_net_points_for_exercise").alias(name))
+
+    before = points("points_before")
+    replace_exercise_grades(spark, grading_rows, store_root)
+    return before.join(points("points_after"), keys, "full")
+
+
 def status_after_feedback_update(
     feedback: DataFrame, form_rows: DataFrame, exercises: DataFrame, persons: DataFrame
 ) -> DataFrame:

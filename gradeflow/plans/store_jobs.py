@@ -22,21 +22,23 @@ def load_all(
     """The eight tables a full rebuild loads from the four grids, and the rejected rows.
 
     The grading layout (one row per tab) feeds four loaders and the
-    quarantine, each a separate write; it is computed once and stored.
+    quarantine, the parsed form rows feed the ratings and the quarantine, and
+    each is a separate write; both are computed once and stored.
     """
     layout = materialize(infer_grading_layout(grading_rows))
+    responses = materialize(ingest.parse_form_responses(form_rows))
     tables = {
         "exercises": ingest.load_exercises(calendar_rows),
         "course_groups": ingest.load_groups(roster_rows),
         "persons": ingest.load_persons(roster_rows),
-        "feedback": ingest.merge_latest_ratings(ingest.load_ratings(form_rows)),
+        "feedback": ingest.merge_latest_ratings(ingest.ratings_of(responses)),
         "tasks": ingest.load_tasks(grading_rows, layout),
         "task_results": ingest.load_task_results(grading_rows, layout),
         "group_malus": ingest.load_group_malus(grading_rows, layout),
         "person_malus": ingest.load_person_malus(grading_rows, layout),
     }
     tables = {n: df.select(*STORE_SCHEMAS[n].fieldNames()) for n, df in tables.items()}
-    rejects = quarantine_bad_rows(calendar_rows, roster_rows, form_rows, grading_rows, layout)
+    rejects = quarantine_bad_rows(calendar_rows, roster_rows, None, grading_rows, layout, responses)
     return tables, rejects
 
 
@@ -101,8 +103,9 @@ def upsert_ratings(feedback: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def update_feedback(spark: SparkSession, feedback: DataFrame, form_rows: DataFrame, store_root: str) -> DataFrame:
     """Upsert feedback form sheets into stored ratings; returns the new feedback table."""
-    merged = upsert_ratings(feedback, ingest.load_ratings(form_rows))
-    rejects = quarantine_bad_rows(form_rows=form_rows)
+    responses = materialize(ingest.parse_form_responses(form_rows))
+    merged = upsert_ratings(feedback, ingest.ratings_of(responses))
+    rejects = quarantine_bad_rows(form_responses=responses)
     snapshot = store.write_snapshot(spark, store_root, {"feedback": merged}, rejects)
     return store.read_table(spark, snapshot, "feedback")
 
@@ -118,6 +121,26 @@ def update_store(spark: SparkSession, root: str, base: str, roster_rows: DataFra
     update_feedback(spark, store.open_store(spark, root, ["feedback"], base)["feedback"], form_rows, root)
 
 
+def replace_exercise_grades(spark: SparkSession, grading_rows: DataFrame, store_root: str) -> None:
+    """Replace the grades of every exercise that the tabs cover, and of no other.
+
+    Unlike a merge this corrects stored values, and rows that the tabs no
+    longer have go.  Only these exercises are written; until the new snapshot
+    is published, the old grades stay in force.
+    """
+    layout = materialize(infer_grading_layout(grading_rows))
+    # as many rows as the course has exercises
+    covered = sorted(r.exercise_num for r in layout.select("exercise_num").distinct().collect() if r.exercise_num is not None)
+    tables = {
+        "tasks": ingest.load_tasks(grading_rows, layout),
+        "task_results": ingest.load_task_results(grading_rows, layout),
+        "group_malus": ingest.load_group_malus(grading_rows, layout),
+        "person_malus": ingest.load_person_malus(grading_rows, layout),
+    }
+    rejects = quarantine_bad_rows(grading_rows=grading_rows, grading_layout=layout)
+    store.write_snapshot(spark, store_root, tables, rejects, exercises=covered)
+
+
 def merge_grading(
     tasks: DataFrame, task_results: DataFrame, group_malus: DataFrame, person_malus: DataFrame, grading_rows: DataFrame
 ) -> dict[str, tuple[DataFrame, DataFrame]]:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions import csv_line
@@ -68,7 +68,7 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
         for source_id, content in zip(batch["source_id"], batch["content"]):
-            records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
+            records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8", newline=""))
             row = 1
             while part := list(itertools.islice(records, ROWS_PER_PART)):
                 yield pd.DataFrame(
@@ -81,18 +81,63 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 row += len(part)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of ordinary exported ``.csv`` files into the grid shape, one sheet per file.
+# A cell behind its comma: quoted, with doubled quotes inside, or up to the next comma.
+_CELL = r'(?s),(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
-    A file's name without its ending is the sheet's source_id and title, and files load in the order of their
-    names.  Blank lines and blank cells are kept as ''.
+
+def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of every ``.csv`` file in a folder: source_id, row_num, text without the final line break.
+
+    Spark cuts large files into blocks and reads them line by line.  A line break belongs to a cell if an odd
+    number of quotes stands before it in the file.  So each block counts its quotes, and the records it would end
+    for either state at its start; one short row per block then tells every block how it really starts.
+    """
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(folder)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = lines.select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value", quotes.alias("quotes"),
+    )
+    block = Window.partitionBy("file", "block").orderBy("at")
+    lines = lines.withColumn("odd", F.sum("quotes").over(block) % 2)
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("quotes").alias("quotes"), F.count(F.when(F.col("odd") == 0, 1)).alias("_even"), F.count(F.when(F.col("odd") == 1, 1)).alias("_odd"))
+        .withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+        .withColumn("ends", F.when(F.col("inside") == 0, F.col("_even")).otherwise(F.col("_odd")))
+        .select("file", "block", "inside", F.coalesce(F.sum("ends").over(earlier), F.lit(0)).alias("before"))
+    )
+    ended = F.coalesce(F.sum(F.when(F.col("odd") == F.col("inside"), 1).otherwise(0)).over(block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = lines.join(starts, ["file", "block"]).withColumn("row_num", F.col("before") + ended + 1)
+    parts = F.array_sort(F.collect_list(F.struct("at", "value")))
+    text = F.array_join(F.transform(parts, lambda x: x["value"]), "\n")
+    name = F.url_decode(F.replace(F.regexp_extract("file", r"^(.*)[.]csv$", 1), F.lit("+"), F.lit("%2B")))
+    return numbered.groupBy("file", "row_num").agg(text.alias("text")).select(name.alias("source_id"), "row_num", F.regexp_replace("text", r"\r\z", "").alias("text"))
+
+
+def _csv_cells(text: Column) -> Column:
+    """The cells of a record; quotes around a whole cell go, and doubled ones inside become single."""
+    found = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CELL), F.lit(0)), lambda c: F.substring(c, 2, 2**31 - 1))
+    inner = lambda c: F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda c: F.when(c.startswith('"') & c.endswith('"') & (F.length(c) > 1), inner(c)).otherwise(c))
+
+
+def read_csv_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
+    """Read a folder of ordinary exported ``.csv`` files of any size into the grid shape, one sheet per file.
+
+    A file's name without its ending is the sheet's source_id.  ``listing`` (source_id, kind, source_seq,
+    exercise_num) says which files to load, what they hold and in which order; its columns kind and exercise_num
+    are added to the grid, and titles are empty.  Without it, every file is loaded in the order of the names, which
+    also serve as titles.  Blank lines and blank cells are kept as ''; a byte order mark at a file's start goes.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]*)[.]csv$", 1), F.lit("+"), F.lit("%2B")))
-    parsed = files.select(name.alias("source_id"), "content").mapInPandas(_parse_files, _PARSED)
+    rows = _csv_records(spark, folder).select("source_id", "row_num", _csv_cells(F.col("text")).alias("cells"))
+    if listing is not None:
+        listed = listing.select("source_id", "kind", F.col("source_seq").cast("bigint").alias("source_seq"), F.lit("").alias("title"), F.col("exercise_num").cast("bigint").alias("exercise_num"))
+        return rows.join(listed, "source_id").select(*GRID_COLUMNS, "kind", "exercise_num")
     order = F.row_number().over(Window.orderBy("source_id")).cast("bigint")  # one short row per file
-    sheets = files.select(name.alias("source_id")).select("source_id", order.alias("source_seq"), F.col("source_id").alias("title"))
-    return parsed.join(sheets, "source_id").select(*GRID_COLUMNS)
+    sheets = rows.select("source_id").distinct().select("source_id", order.alias("source_seq"), F.col("source_id").alias("title"))
+    return rows.join(sheets, "source_id").select(*GRID_COLUMNS)
 
 
 def read_sheet_exports(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ snapshot folder and publishes it last, by writing a small ``_published``
 marker once every table is complete.  Readers take the newest published
 snapshot; a stopped run leaves an unpublished folder nobody reads, and a
 rerun simply writes a new snapshot.  Fact tables are partitioned by
-exercise so per-exercise queries prune folders.
+exercise so per-exercise queries prune folders.  A snapshot may replace only
+some exercises of its fact tables; the others are read from where they were.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from gradeflow.schemas import PARTITIONED_BY_EXERCISE, QUARANTINE, STORE_SCHEMAS
+from gradeflow.schemas import PARTITIONED_BY_EXERCISE, STORE_SCHEMAS
 
 MARKER = "_published"
 
@@ -52,11 +54,16 @@ def write_table(df: DataFrame, snapshot: str, name: str) -> None:
     writer.parquet(table_path(snapshot, name))
 
 
-def publish(spark: SparkSession, snapshot: str, tables) -> None:
-    """Mark a snapshot complete; only published snapshots are ever read as the store."""
+_MARKER = "snapshot string, published_at timestamp_ntz, tables string, exercises array<bigint>"
+
+
+def publish(spark: SparkSession, snapshot: str, tables, exercises: list[int] | None = None) -> None:
+    """Mark a snapshot complete; only published snapshots are ever read as the store.
+
+    ``exercises`` names those that the snapshot replaces; without it, it replaces whole tables.
+    """
     marker = spark.createDataFrame(
-        [(snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(sorted(tables)))],
-        "snapshot string, published_at timestamp_ntz, tables string",
+        [(snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(sorted(tables)), exercises)], _MARKER
     )
     marker.coalesce(1).write.mode("overwrite").json(f"{snapshot}/{MARKER}")
 
@@ -65,13 +72,18 @@ def publish(spark: SparkSession, snapshot: str, tables) -> None:
 CONCURRENT_WRITES = 4
 
 
-def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame], quarantine: DataFrame | None = None) -> str:
+def write_snapshot(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], quarantine: DataFrame | None = None, exercises: list[int] | None = None
+) -> str:
     """Write ``tables`` (and rejected rows) to a new snapshot, then publish it; returns its folder.
 
     The tables are independent Spark jobs, so they are submitted from a few
     threads at once and share the cluster instead of queueing behind each
     other.  The snapshot is published only after every write has succeeded;
     the first failure is raised and leaves the snapshot unpublished.
+
+    With ``exercises``, the tables hold the new rows of these exercises only,
+    and stored rows of all other exercises stay in force.
     """
     snapshot = new_snapshot(root)
     writes = [lambda n=name, df=df: write_table(df, snapshot, n) for name, df in tables.items()]
@@ -80,16 +92,14 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         for future in [pool.submit(w) for w in writes]:
             future.result()
-    publish(spark, snapshot, tables)
+    publish(spark, snapshot, tables, exercises)
     return snapshot
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest published snapshot below ``root``, or None when there is none."""
     try:
-        markers = spark.read.schema("snapshot string, published_at timestamp_ntz, tables string").json(
-            f"{root.rstrip('/')}/*/{MARKER}"
-        )
+        markers = spark.read.schema(_MARKER).json(f"{root.rstrip('/')}/*/{MARKER}")
         row = markers.orderBy(F.col("snapshot").desc()).select("snapshot").first()
     except AnalysisException:
         return None
@@ -105,17 +115,21 @@ def open_store(spark: SparkSession, root: str, names=None, base: str | None = No
     """
     names = list(STORE_SCHEMAS) if names is None else names
     try:
-        markers = spark.read.schema("snapshot string, published_at timestamp_ntz, tables string").json(
-            f"{root.rstrip('/')}/*/{MARKER}"
-        ).collect()
+        markers = spark.read.schema(_MARKER).json(f"{root.rstrip('/')}/*/{MARKER}").collect()
     except AnalysisException:
         markers = []
-    found: dict[str, str] = {}
-    for m in sorted(markers, key=lambda r: r["snapshot"], reverse=True):
-        for t in (m["tables"] or "").split(","):
-            found.setdefault(t, m["snapshot"])
-    return {n: read_table(spark, found.get(n, base or root), n) for n in names}
-
-
-def read_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(table_path(snapshot, "quarantine"))
+    markers.sort(key=lambda r: r["snapshot"], reverse=True)
+
+    def newest(name: str) -> DataFrame:
+        parts, replaced = [], set()
+        for folder, exercises in [*((m["snapshot"], m["exercises"]) for m in markers if name in (m["tables"] or "").split(",")), (base or root, None)]:
+            if exercises is not None and replaced.issuperset(exercises):
+                continue
+            rows = read_table(spark, folder, name)
+            parts.append(rows.filter(~F.col("exercise_num").isin(*replaced)) if replaced else rows)
+            if exercises is None:
+                break
+            replaced |= set(exercises)
+        return reduce(DataFrame.unionByName, parts)
+
+    return {n: newest(n) for n in names}

@@ -110,7 +110,7 @@ def start_quarantine(
     commits each batch exactly once.  :func:`read_stream_quarantine` reads the result after any batch.
     """
     rejects = [
-        ingest.form_rejects(_source(spark, path, max_files_per_trigger)).select(F.lit(name).alias("grid"), "source_id", "row_num", "cells", "reason")
+        ingest.form_rejects(ingest.parse_form_responses(_source(spark, path, max_files_per_trigger))).select(F.lit(name).alias("grid"), "source_id", "row_num", "cells", "reason")
         for name, path in sources.items()
     ]
     return _trigger(

@@ -1,12 +1,15 @@
 """Edge cases worked out by hand: gaps in exports, cutoffs, time zones, orphans, repeated rows, long cells."""
 
+import csv
 import datetime as dt
+import random
 
 import pytest
 
 from gradeflow.operators import feedback as fb
 from gradeflow.operators import ingest, points
 from gradeflow.operators.layout import infer_grading_layout
+from gradeflow.operators.quarantine import quarantine_bad_rows
 from gradeflow.operators.reports import delimited_lines
 from gradeflow.schemas import GRID
 from gradeflow.sources.grids import read_csv_folder
@@ -59,6 +62,34 @@ def test_plain_csv_files(spark, tmp_path):
     assert [len(out[("b sheet", 2, 1)][1]), out[("b sheet", 2, 2)], out[("b sheet", 2, 3)]] == [200_000, [""], ["", "2"]]
 
 
+@pytest.mark.parametrize("block_bytes", ["7", "40", "134217728"])
+def test_csv_files_cut_anywhere_read_as_whole(spark, tmp_path, block_bytes):
+    # made-up cells with every character that quoting has to protect
+    draw = random.Random(1)
+    sheets = {name: [["".join(draw.choices('a,"\r\n é', k=draw.randint(0, 6))) for _ in range(3)] for _ in range(40)] for name in ("a+b", "ü 50%", "c")}
+    sheets["c"][3] = ['"' * 20_001, "", ""]
+    for name, records in sheets.items():
+        with (tmp_path / f"{name}.csv").open("w", encoding="utf-8-sig", newline="") as out:
+            csv.writer(out, quoting=csv.QUOTE_MINIMAL).writerows(records)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        out = {(r.source_id, r.row_num): r.cells for r in read_csv_folder(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert out == {(name, i): cells for name, records in sheets.items() for i, cells in enumerate(records, 1)}
+
+
+def test_listed_csv_files_name_their_exercise(spark, tmp_path):
+    # a made-up form without a number in its name, and a file that nobody listed
+    (tmp_path / "responses.csv").write_text('Timestamp,Id,Name,A,B,C,D\r\n01/05/2025 10:00:00,5A,Ida,4 good,"2, weak",1,5\r\n01/05/2025 11:00:00,5A,Ida,4 good,2,1,5\r\n')
+    (tmp_path / "draft.csv").write_text("no,sheet\n")
+    listing = spark.createDataFrame([("responses", "form_rows", 3, 7)], "source_id string, kind string, source_seq int, exercise_num int")
+    form = read_csv_folder(spark, str(tmp_path), listing)
+    assert rows(ingest.load_ratings(form), "source_seq", "row_num", "exercise_num", "reviewee_id", "score") == [(3, 3, 7, s, x) for s, x in zip("ABCD", (4.0, 2.0, 1.0, 5.0), strict=True)]
+    assert rows(quarantine_bad_rows(form_rows=form), "row_num") == [(2,)]
+
+
 @pytest.fixture
 def course(spark):
     persons = spark.createDataFrame([("A", 5, "Ida", "i@x"), ("B", 5, "Joe", "j@x"), ("A", 6, "Kim", "k@x")], PERSONS)

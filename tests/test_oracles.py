@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from gradeflow import jobs
-from gradeflow.operators import audit, ingest, layout, reports
+from gradeflow.operators import audit, feedback, ingest, layout, reports
 from gradeflow.plans import pipelines, store_jobs
 from gradeflow.sources import grids
 from gradeflow.streaming import ratings as streams
@@ -33,6 +33,8 @@ CASES = {
     "load_person_malus": (jobs.load_person_malus, ingest.LOAD_PERSON_MALUS_SQL),
     "load_ratings": (jobs.load_ratings, ingest.LOAD_RATINGS_SQL),
     "merge_latest_ratings": (jobs.merge_latest_ratings, ingest.MERGE_LATEST_RATINGS_SQL),
+    "rating_history": (jobs.rating_history, ingest.RATING_HISTORY_SQL),
+    "late_share_per_group": (jobs.late_share_per_group, feedback.LATE_SHARE_PER_GROUP_SQL),
     "sheets_to_group_reports": (jobs.sheets_to_group_reports, pipelines.SHEETS_TO_GROUP_REPORTS_SQL),
     "sheets_constraint_audit": (jobs.sheets_constraint_audit, pipelines.SHEETS_CONSTRAINT_AUDIT_SQL),
     "update_roster": (jobs.update_roster, store_jobs.UPDATE_ROSTER_SQL),
@@ -82,12 +84,11 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
 
 @pytest.mark.parametrize("name", ["feedback_later_than", "late_feedback_submissions", "load_ratings", "cli_later_than"])
 def test_session_time_zone_does_not_move_times(spark, data_root, name):
-    path = os.path.join(data_root, "sf0.01")
-    job, sql = CASES[name]
+    job, path = getattr(jobs, name), os.path.join(data_root, "sf0.01")
+    usual = _bag(job(spark, path).collect())
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        got = _bag(job(spark, path).collect())
+        assert usual and _bag(job(spark, path).collect()) == usual
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert got == _bag(_duck(path).execute(sql).fetchall())

@@ -7,7 +7,7 @@ from conftest import grid
 from gradeflow import jobs
 from gradeflow.operators.corrections import ignored_corrections
 from gradeflow.operators.quarantine import quarantine_bad_rows
-from gradeflow.plans import commands, store_jobs
+from gradeflow.plans import commands, pipelines, store_jobs
 from gradeflow.schemas import STORE_SCHEMAS
 from gradeflow.session import work_dir
 from gradeflow.sources import store
@@ -60,6 +60,34 @@ def test_a_stopped_update_leaves_the_previous_state(spark):
     assert now["course_groups"].count() == 1 and now["persons"].first().name == "Ann"
 
 
+def grading_tab(spark, number, points):
+    """A made-up tab with one task."""
+    cells = {1: [f"Exercise {number}"], 3: ["Team", "Task 1 Points", "Malus", "Total", "Task 1 Notes", "Malus Notes"]}
+    cells |= {4 + i: [group, value, "", "", "", ""] for i, (group, value) in enumerate(points.items())}
+    return grid(spark, f"tab{number}", number, "tab", cells | {27: ["Team", "A", "Notes A"], 28: ["1", "-1", ""]})
+
+
+def test_replaced_grades_write_only_their_exercise(spark):
+    base, root = work_dir(spark, "grades_base_test"), work_dir(spark, "grades_test")
+    people, results = [("A", 1, "Ann", "ann@x"), ("A", 2, "Bo", "bo@x")], [(1, 1, 1, 5.0, ""), (2, 1, 1, 6.0, ""), (2, 1, 2, 7.0, "")]
+    for name, df in tables(spark, persons=people, task_results=results, group_malus=[(2, 2, -3.0, "")]).items():
+        df.write.parquet(store.table_path(base, name))
+    before_and_after = lambda tab: sorted((r.exercise_num, r.name, r.points_before, r.points_after) for r in pipelines.grades_before_and_after(spark, base, tab, root).collect())
+    first = before_and_after(grading_tab(spark, 2, {"1": "9"}))
+    # the second group and its penalty are gone from the tab
+    assert first == [(1, "Ann", 5.0, 5.0), (2, "Ann", 6.0, 8.0), (2, "Bo", 4.0, None)]
+    assert before_and_after(grading_tab(spark, 2, {"1": "9"})) == [(1, "Ann", 5.0, 5.0), (2, "Ann", 8.0, 8.0)]
+    snapshot = store.latest_snapshot(spark, root)
+    written = spark.read.parquet(store.table_path(snapshot, "task_results"))
+    assert [r.exercise_num for r in written.collect()] == [2]
+    # a stopped replacement changes nothing
+    with pytest.raises(Exception, match="stopped"):
+        broken = store.read_table(spark, snapshot, "task_results").withColumn("notes", F.raise_error(F.lit("stopped")).cast("string"))
+        store.write_snapshot(spark, root, {"task_results": broken}, exercises=[2])
+    assert before_and_after(grading_tab(spark, 3, {"2": "1"})) == [(1, "Ann", 5.0, 5.0), (2, "Ann", 8.0, 8.0), (3, "Ann", None, -1.0), (3, "Bo", None, 1.0)]
+    assert {tuple(r) for r in store.open_store(spark, root, ["tasks"], base)["tasks"].collect()} == {(1, 2), (1, 3)}
+
+
 def test_ignored_corrections(spark):
     stored = tables(
         spark,
