@@ -3,8 +3,9 @@
 A surrogate is a keyed permutation of the entity itself, which settles what a table of replacements would have
 to keep track of: the same entity gets the same surrogate in every document, different entities get different
 ones, and nobody without the key can go back.  Digits turn into digits, letters into letters of the same
-script, case and kind (vowel or consonant).  Names keep their last letter and their title, which carry the
-gender; card numbers keep a valid check digit, addresses stay addresses.
+script, case and kind (vowel or consonant).  Every word of a name has its own surrogate, which later mentions
+in the same text get too, with or without a title.  Names keep their last letters and their title, which carry
+the gender; card numbers keep a valid check digit, addresses stay addresses.
 
 A surrogate could by chance be another entity of the corpus, or the entity itself.  Such surrogates are found
 over all documents first and drawn again with a numbered tweak, until none is an entity or anybody else's
@@ -30,14 +31,15 @@ _KEY_WORD = r"""(?=[pPtTsSaA])(?i:pass(?:word|wd|phrase|code)|pwd|token|secret(?
 #: Titles before any word, and titles that are also other words or parts of them, before a capital only.
 _TITLE = r"\b(?:Mrs?|Herrn?|Frau|Madame|Monsieur|Señora?|Господин|Госпожа)(?:\. ?| )"
 _TITLE_TOO = r"(?:Ms|Miss|Mx|Dra?|Prof|Professor|Mme|Mlle)(?:\. ?| )"
-_PARTICLES = r"(?:(?:van|von|der|den|de|di|da|del|la|le|bin|al) )*"
+_PARTICLE_WORDS = "van|von|der|den|de|di|da|del|la|le|bin|al"
+_PARTICLES = rf"(?:(?:{_PARTICLE_WORDS}) )*"
 _WORD = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
 _CAPITAL = "[A-ZÀ-ÝΑ-ΩА-Я]"
 _NAME = rf"(?:[^\W\d_]\. ?(?={_CAPITAL}))*{_PARTICLES}{_WORD}(?: {_PARTICLES}{_CAPITAL}{_WORD})?"
 #: What counts as an entity, tried in this order: its kind, what stands before it, and the entity.  After a key
 #: word any value counts as a secret, because any word can be a password.
 PATTERNS = [
-    ("email", "", r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
+    ("email", "", r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"),
     ("secret", "", r"\bAKIA[0-9A-Z]{16}\b"),
     ("secret", _KEY_WORD + '"', r'(?=[^\w"\n]*\w)[^"\n]++(?=")'),
     ("secret", _KEY_WORD + "'", r"(?=[^\w'\n]*\w)[^'\n]++(?=')"),
@@ -52,11 +54,14 @@ PATTERNS = [
     ("name", rf"\b(?:{_TITLE_TOO})+(?={_PARTICLES}(?![a-zß-ÿα-ωа-я]))", _NAME),
 ]
 _ENTITY = re.compile("|".join(f"{before}(?P<{kind}_{i}>{pattern})" for i, (kind, before, pattern) in enumerate(PATTERNS)))
+_CAPITAL_WORD = re.compile(rf"(?<![^\W\d_])(?=[^\W\d_a-zß-ÿа-я]){_WORD}")
 #: Every entity has a digit, an at sign, a title or a key word before it, so other texts need no closer look.
 _HINT = re.compile(rf"\d|@|{_TITLE}|\b{_TITLE_TOO}|{_KEY_WORD}")
 #: Letters that may take each other's place.
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâáãåæèéêëìíîïòóôõöøœùúûüäÿ", "çñšžćč", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
 _KIND_OF = {letter: kind for kind in _KINDS for letter in kind}
+#: Letters up to which a surrogate is a permutation; the values of longer ones are too many to collide.
+_PERMUTED = 64
 #: Draws of one length before the next are longer, and draws after which a form has no values left.
 _SAME_LENGTH, _MOST_DRAWS = 3, 100
 
@@ -87,19 +92,29 @@ def _permute(number: int, size: int, key: bytes, tweak: str) -> int:
             return number
 
 
-def _permute_letters(text: str, fixed: int, key: bytes, tweak: str) -> str:
-    """Permute the letters and digits of ``text`` among their kinds; the last ``fixed`` letters stay."""
-    kinds = [_kind(c) for c in text]
+def _permute_letters(text: str, fixed: int, key: bytes, tweak: str, one_kind: str = "") -> str:
+    """Permute the letters and digits of ``text`` among their kinds, or within ``one_kind``; the last ``fixed`` letters stay.
+
+    Every letter of a text beyond _PERMUTED letters is drawn from a keyed stream that depends on the whole text.
+    """
+    kinds = [one_kind or _kind(c) for c in text]
     places = [i for i, kind in enumerate(kinds) if kind]
     places = places[: len(places) - fixed] if fixed else places
-    number, size = 0, 1
-    for i in places:
-        number, size = number + size * kinds[i].index(text[i].lower()), size * len(kinds[i])
-    shape = "".join(kind[0] if kind else c for kind, c in zip(kinds, text, strict=True))
-    number = _permute(number, size, key, f"{tweak}:{shape}")
     letters = list(text)
-    for i in places:
-        number, at = divmod(number, len(kinds[i]))
+    if len(places) > _PERMUTED:
+        seed = hashlib.blake2b(f"{tweak}:{text}".encode(), key=key).digest()
+        stream = np.frombuffer(hashlib.shake_256(seed).digest(4 * len(places)), "<u4").tolist()
+        drawn = [number % len(kinds[i]) for number, i in zip(stream, places, strict=True)]
+    else:
+        number, size = 0, 1
+        for i in places:
+            number, size = number + size * kinds[i].index(text[i].lower()), size * len(kinds[i])
+        shape = "".join(kind[0] if kind else c for kind, c in zip(kinds, text, strict=True))
+        number, drawn = _permute(number, size, key, f"{tweak}:{shape}"), []
+        for i in places:
+            number, at = divmod(number, len(kinds[i]))
+            drawn.append(at)
+    for i, at in zip(places, drawn, strict=True):
         letters[i] = kinds[i][at].upper() if text[i].isupper() else kinds[i][at]
     return "".join(letters)
 
@@ -142,7 +157,7 @@ def surrogate(kind: str, entity: str, key: bytes, draw: int = 0) -> str:
         name, _, ending = entity.rpartition(".")
         return f"{_permute_letters(name, 0, key, tweak + ending)}.{ending}"
     if kind == "secret" and re.fullmatch("[0-9a-f]+", entity):
-        return f"{_permute(int(entity, 16), 16 ** len(entity), key, f'{tweak}{len(entity)}'):0{len(entity)}x}"
+        return _permute_letters(entity, 0, key, f"{tweak}{len(entity)}", "0123456789abcdef")
     if kind == "secret" and entity.startswith("AKIA"):
         return "AKIA" + _permute_letters(entity[4:], 0, key, tweak)
     return _permute_letters(entity, int(kind == "name" and entity[-1] in _KIND_OF), key, tweak)
@@ -168,6 +183,12 @@ def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
             yield kind, canonical(kind, match[match.lastgroup]), *match.span(match.lastgroup)
 
 
+def parts(kind: str, entity: str) -> list[str]:
+    """The parts of an entity that have surrogates of their own: the words of a name, else the whole."""
+    words = re.findall(_WORD, entity) if kind == "name" else [entity]
+    return [w for w in words if w not in _PARTICLE_WORDS.split("|")] or words
+
+
 def _digest(kind: str, entity: str) -> bytes:
     return hashlib.md5(f"{kind}:{entity}".encode(), usedforsecurity=False).digest()
 
@@ -182,13 +203,35 @@ def _replacer(key: bytes, redrawn: tuple[np.ndarray, np.ndarray]) -> Callable[[s
         at = np.searchsorted(digests, digest)
         return int(draws[at]) if at < len(digests) and digests[at] == digest else 0
 
+    def write(kind: str, entity: str, text: str) -> str:
+        return _write_like(text, surrogate(kind, entity, key, draw_of(kind, entity)), kind)
+
     def replace(text: str) -> tuple[str, int]:
-        parts, at, n = [], 0, 0
-        for kind, entity, start, end in entities(text):
-            found = surrogate(kind, entity, key, draw_of(kind, entity))
-            parts += [text[at:start], _write_like(text[start:end], found, kind)]
-            at, n = end, n + 1
-        return ("".join([*parts, text[at:]]), n) if n else (text, 0)
+        found = list(entities(text))
+        names = {part for kind, entity, _, _ in found if kind == "name" for part in parts(kind, entity)}
+        mentions = 0
+
+        def mention(match: re.Match) -> str:
+            """Other words that are part of a name found in this text."""
+            nonlocal mentions
+            if match[0].lower() not in names:
+                return match[0]
+            mentions += 1
+            return write("name", match[0].lower(), match[0])
+
+        def between(part: str) -> str:
+            return _CAPITAL_WORD.sub(mention, part) if names else part
+
+        out, at = [], 0
+        for kind, entity, start, end in found:
+            out.append(between(text[at:start]))
+            if kind == "name":
+                own = set(parts(kind, entity))
+                out.append(re.sub(_WORD, lambda m, own=own: write("name", m[0].lower(), m[0]) if m[0].lower() in own else m[0], text[start:end]))
+            else:
+                out.append(write(kind, entity, text[start:end]))
+            at = end
+        return ("".join([*out, between(text[at:])]), len(found) + mentions) if found else (text, 0)
 
     return replace
 
@@ -237,7 +280,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(kind, entity) for text in batch.column(0).to_pylist() if text for kind, entity, _, _ in entities(text)}
+            found = {(kind, part) for text in batch.column(0).to_pylist() if text for kind, entity, _, _ in entities(text) for part in parts(kind, entity)}
             yield _found([(kind, entity, surrogate(kind, entity, key)) for kind, entity in sorted(found)])
 
     found = stored(docs.select(F.col("text").cast("string")).mapInArrow(find, _FOUND).distinct(), "entities")
