@@ -2,9 +2,9 @@
 
 A host's reputation is the share of bad pages among its labelled ones.  Few labels say little, so each share
 is shrunk: a host towards its registered domain, a domain towards its suffix, a suffix towards all pages.  How
-strongly follows from the data: the more the members of a level differ beyond chance, the less they lean on
-it (a beta-binomial model fitted by moments).  A host is blocked when even the lower bound of its share is too
-high.  All steps are DataFrame operations.
+strongly follows from the data, once per level: the more its members differ beyond chance, the less they lean on
+what is above them (a beta-binomial model fitted by moments).  A host is blocked when even the lower bound of
+its share is too high.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 #: A host is blocked when its share of bad pages is above this with a probability of about 95 %.
 MAX_BAD = 0.5
 _Z = 1.645
+#: Bounds of what a level's mean is worth to its members, in labels.
+LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
 
 
 def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -31,42 +33,53 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def _strength(mean: Column) -> Column:
-    """How many labels a level's mean is worth to its members, from (share, n, members) sums over them.
+def _grouped(members: DataFrame, *by: str) -> DataFrame:
+    """Labels (n) and bad ones (k) per group, with what :func:`_strength` needs of its members that have labels."""
+    return members.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.sum("k").alias("k"),
+        F.sum(F.when(F.col("n") > 0, F.col("k") * F.col("k") / F.col("n"))).alias("squares"),
+        F.sum(F.col("n") * F.col("n")).alias("sizes"),
+        F.count(F.when(F.col("n") > 0, 1)).alias("members"),
+    )
 
-    The variance between members beyond that of chance; none at all makes the level's mean worth 1000.
+
+def _strength(groups: DataFrame) -> float:
+    """How many labels a group's mean is worth to its members, one figure for all groups of a level.
+
+    The members' shares spread more than chance alone explains; the more they do, the less they have in common.
+    Groups with one labelled member, or with equal outcomes only, say nothing about that.
     """
-    chance = mean * (1 - mean)
-    spread = F.col("squares") / F.col("n") - mean * mean - chance * (F.col("members") - 1) / F.col("n")
-    return F.when(F.col("n") > 0, F.greatest(F.lit(2.0), F.least(F.lit(1000.0), chance / F.greatest(spread, F.lit(1e-6)) - 1))).otherwise(2.0)
+    n, k = F.col("n"), F.col("k")
+    chance = (k / n) * (1 - k / n)
+    sums = groups.where("n > 0").agg(
+        F.sum(F.col("squares") - k * k / n).alias("spread"),
+        F.sum(chance * (F.col("members") - 1)).alias("least"),
+        F.sum(chance * (n - F.col("sizes") / n)).alias("most"),
+    ).first()
+    if not sums.most:
+        return LEAST_STRENGTH
+    beyond_chance = max(sums.spread - sums.least, 1e-9)
+    return min(MOST_STRENGTH, max(LEAST_STRENGTH, (sums.most - sums.spread) / beyond_chance))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Return (host, bad_share, bad_share_low) for every host in ``outcomes`` (host, bad: 1, 0 or null for no label)."""
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("k"))
     hosts = stored(hosts.select("host", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"), "n", "k"), "hosts")
-
-    def sums(below: DataFrame, *by: str) -> DataFrame:
-        square = F.sum(F.when(F.col("n") > 0, F.col("k") * F.col("k") / F.col("n")).otherwise(0.0)).alias("squares")
-        return below.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), square, F.count("*").alias("members"))
-
-    domains = sums(hosts, "suffix", "domain")
-    suffixes = sums(domains.select("suffix", "domain", "n", "k"), "suffix")
-    every = sums(suffixes.select("suffix", "n", "k")).withColumn("mean", (F.col("k") + 1) / (F.col("n") + 2))
-    top = every.select("mean", _strength(F.col("mean")).alias("strength")).first()
-
-    def shrunk(level: DataFrame, mean: Column, strength: Column) -> DataFrame:
-        level = level.withColumn("mean", (F.col("k") + strength * mean) / (F.col("n") + strength))
-        return level.withColumn("strength", _strength(F.col("mean")))
-
-    above = [F.col("mean").alias("above_mean"), F.col("strength").alias("above_strength")]
-    lean = (F.col("above_mean"), F.col("above_strength"))
-    suffixes = shrunk(suffixes, F.lit(top.mean if top.mean is not None else 0.5), F.lit(top.strength or 2.0)).select("suffix", *above)
-    domains = shrunk(domains.join(suffixes, "suffix"), *lean).select("suffix", "domain", *above)
-    a = F.col("k") + F.col("above_mean") * F.col("above_strength")
-    total = F.col("n") + F.col("above_strength")
-    share = a / total
-    low = share - _Z * F.sqrt(share * (1 - share) / (total + 1))
+    domain_groups = stored(_grouped(hosts, "suffix", "domain"), "domains")
+    suffix_groups = stored(_grouped(domain_groups, "suffix"), "suffixes")
+    every = _grouped(suffix_groups)
+    total = every.select(F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("k", F.lit(0)).alias("k")).first()
+
+    def shrunk(mean: Column | float, strength: float) -> Column:
+        return (F.col("k") + strength * mean) / (F.col("n") + strength)
+
+    suffixes = suffix_groups.select("suffix", shrunk((total.k + 1) / (total.n + 2), _strength(every)).alias("suffix_mean"))
+    domains = domain_groups.join(suffixes, "suffix").select("suffix", "domain", shrunk(F.col("suffix_mean"), _strength(suffix_groups)).alias("mean"))
+    strength = _strength(domain_groups)
+    share, worth = shrunk(F.col("mean"), strength), F.col("n") + strength
+    low = share - _Z * F.sqrt(share * (1 - share) / (worth + 1))
     return hosts.join(domains, ["suffix", "domain"]).select("host", share.alias("bad_share"), F.greatest(low, F.lit(0.0)).alias("bad_share_low"))
 
 
