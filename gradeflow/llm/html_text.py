@@ -30,6 +30,7 @@ _TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?>"[^"]*"|'[^']*'|[^>"'])*+)>|<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*)[^>]*>""",
     re.I | re.S,
 )
+_CLOSED = re.compile(r"(?:-->|</[a-z]+\s*>)\Z", re.I)
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that hold blocks, and elements that are one.
 _CONTAINERS = frozenset("article aside body div fieldset figure footer form header html head main menu nav ol section table title ul dialog".split())
@@ -44,6 +45,9 @@ _APART_LABELS = frozenset(
         " site-header site-navigation social social-links social-share sponsor sponsored subscribe widget-area"
     ).split()
 )
+#: Any other class name that speaks of comments, unless it only says whether there are some.
+_COMMENTS = re.compile(r"(?<![^\s])(?!(?:no|has|with|without|show|hide)[-_])(?:[a-z0-9]+[-_])*comments?(?:[-_][a-z0-9]+)*(?!\S)")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open head.
 _BODY = (_BLOCKS | _CONTAINERS | _APART) - {"title"}
 _MAIN = frozenset(["article", "main"])
@@ -52,19 +56,20 @@ _WHOLE = _MAIN | {"html", "body"}
 
 
 def _is_apart(name: str, labels: str) -> bool:
-    return name in _APART or (name not in _WHOLE and not _APART_LABELS.isdisjoint(labels.split()))
+    return name in _APART or (name not in _WHOLE and (not _APART_LABELS.isdisjoint(labels.split()) or bool(_COMMENTS.search(labels))))
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     """Yield (place, in an article, apart from the main text, text) for every block of text in page order."""
     open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # element, place, in an article, apart
     text: list[str] = []
+    heading = ""
 
     def block() -> Iterator[tuple[str, bool, bool, str]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield open_[-1][1], open_[-1][2], open_[-1][3], joined
+            yield open_[-1][1] + heading, open_[-1][2], open_[-1][3], joined
 
     def close(name: str) -> None:
         for depth in range(len(open_) - 1, 0, -1):
@@ -73,7 +78,9 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                 break
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    # behind the last > there are no more tags; a comment that begins there never ends
+    last = page.rfind(">") + 1
+    for token in _TOKEN.finditer(page, 0, last):
         text.append(page[at : token.start()])
         at = token.end()
         name = (token["name"] or token["name2"] or "").lower()
@@ -85,6 +92,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             text.append(" ")
         elif name in _BLOCKS:
             yield from block()
+            heading = "/heading" if name in _HEADINGS and not end else ""
         elif name in _CONTAINERS or name in _APART:
             yield from block()
             if end:
@@ -94,7 +102,10 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                 _, place, main, apart = open_[-1]
                 label = "" if name in _WHOLE or not labels else "." + re.sub(r"\d+", "#", labels)  # numbers tell pages apart, not places
                 open_.append((name, f"{place}/{name}{label}", main or name in _MAIN, apart or _is_apart(name, labels)))
-    text.append(page[at:])
+        if at == last and (token["raw"] or token[0].startswith("<!--")) and not _CLOSED.search(token[0]):
+            yield from block()  # a script or comment without an end takes the rest of the page
+            return
+    text.append(page[at:].partition("<!--")[0])
     yield from block()
 
 
@@ -134,10 +145,11 @@ def template_texts(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, fixed: set[int]) -> str:
-    """The main text of one page; ``fixed`` are its template's own texts."""
+    """The main text of one page; ``fixed`` are its template's own texts.  An article keeps all its headings."""
     found = _content(page)
     in_article = any(main for _, main, _ in found)
-    return "\n\n".join(text for place, main, text in found if main == in_article and _key(place, text) not in fixed)
+    own_heading = lambda place: in_article and place.endswith("/heading")
+    return "\n\n".join(text for place, main, text in found if main == in_article and (own_heading(place) or _key(place, text) not in fixed))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
