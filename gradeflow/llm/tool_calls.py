@@ -80,9 +80,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``errors`` lists, in alphabetical order, what is wrong; ``message`` is the call with its result as JSON with
     sorted keys and no white space.  Every call and every result is kept, except for rows equal in all columns.
     Where an identifier is used again in a conversation, a result or dependency means the latest call before it.
-    Rows without conv_id or call_id cannot be linked and are left out.
+    Rows without conv_id or call_id cannot be linked: they come with the error ``no identifier``.
     """
     usable = "conv_id IS NOT NULL AND call_id IS NOT NULL"
+    lost_calls = calls.where(f"NOT ({usable})").select("conv_id", "call_id", "turn", "name", "arguments", "after").distinct().withColumn("called", F.lit(True))
+    lost_results = results.where(f"NOT ({usable})").select("conv_id", "call_id", "turn", "content").distinct()
+    lost_results = lost_results.select("conv_id", "call_id", F.struct("turn", "content", F.lit(False).alias("again")).alias("result"))
     identifier, turn = Window.partitionBy("conv_id", "call_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     again, one_turn = F.count("*").over(identifier) > 1, Window.partitionBy("conv_id", "call_id", "since")
     calls = calls.where(usable).select("conv_id", "call_id", "turn", "name", "arguments", "after").distinct().withColumns({"since": turn, "again": again})
@@ -95,20 +98,23 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     known = F.broadcast(tools.limit(10_000)) if tools.count() <= 10_000 else tools
     known = known.select("name", "types", "required", F.lit(True).alias("declared"))
 
-    linked = calls.withColumn("called", F.lit(True)).join(results, _KEY, "full").join(_depths(calls), _KEY, "left").join(known, "name", "left")
+    linked = calls.withColumn("called", F.lit(True)).join(results, _KEY, "full").join(_depths(calls), _KEY, "left")
+    linked = linked.unionByName(lost_calls, allowMissingColumns=True).unionByName(lost_results, allowMissingColumns=True).join(known, "name", "left")
+    identified = F.expr(usable)
     arguments = F.try_parse_json("arguments")
     given = F.when(F.schema_of_variant(arguments).startswith("OBJECT"), arguments.cast("map<string, variant>"))
     linked = linked.withColumns({"parsed": arguments, "given": given})
     names = F.map_keys("given")
     wrong = F.filter(names, lambda n: ~_fits(F.element_at("given", n), F.element_at("types", n)))
     checks = {
+        "no identifier": ~identified,
         "result without call": F.col("called").isNull(),
         "no result": F.col("called") & F.col("result").isNull(),
         "result before call": F.col("result.turn") < F.col("turn"),
         "identifier used twice": F.coalesce("again", F.lit(False)) | F.coalesce("result.again", F.lit(False)),
         "unknown tool": F.col("called") & F.col("declared").isNull(),
         "arguments are no JSON object": F.col("called") & F.col("given").isNull(),
-        "circular dependency": F.col("called") & F.col("depth").isNull(),
+        "circular dependency": identified & F.col("called") & F.col("depth").isNull(),
     }
     listed = {
         "missing argument ": F.array_except("required", names),

@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,55 @@ def test_url_rules_and_reputation(spark):
     assert (found[100].verdict, found[200].verdict) == ("block", "allow")
 
 
+def plain_reputation(outcomes):
+    """The shares of bad pages and their lower bounds, host by host in plain Python, for hosts like a.b.net."""
+
+    def level(members, parent):
+        groups = {}
+        for name, (n, k) in members.items():
+            groups.setdefault(parent(name), []).append((n, k))
+        sums = {g: (sum(n for n, _ in m), sum(k for _, k in m)) for g, m in groups.items()}
+        spread = least = most = 0
+        for g, m in groups.items():
+            (n, k), m = sums[g], [x for x in m if x[0]]
+            if n:
+                chance = k / n * (1 - k / n)
+                spread += sum(a * (b / a - k / n) ** 2 for a, b in m)
+                least += chance * (len(m) - 1)
+                most += chance * (n - sum(a * a for a, _ in m) / n)
+        return sums, min(1000, max(2, (most - spread) / max(spread - least, 1e-9))) if most else 2
+
+    hosts = {}
+    for host, bad in outcomes:
+        n, k = hosts.get(host, (0, 0))
+        hosts[host] = (n + (bad is not None), k + (bad or 0))
+    domains, host_strength = level(hosts, lambda h: ".".join(h.split(".")[-2:]))
+    suffixes, domain_strength = level(domains, lambda d: d.split(".")[-1])
+    total, suffix_strength = level(suffixes, lambda s: "")
+    n, k = total[""]
+    shrink = lambda nk, mean, strength: (nk[1] + strength * mean) / (nk[0] + strength)
+    means = {s: shrink(nk, (k + 1) / (n + 2), suffix_strength) for s, nk in suffixes.items()}
+    means = {d: shrink(nk, means[d.split(".")[-1]], domain_strength) for d, nk in domains.items()}
+    found = {}
+    for h, nk in hosts.items():
+        share = shrink(nk, means[".".join(h.split(".")[-2:])], host_strength)
+        found[h] = (share, max(0, share - 1.645 * (share * (1 - share) / (nk[0] + host_strength + 1)) ** 0.5))
+    return found
+
+
+def test_reputation_matches_plain_python(spark):
+    draw = random.Random(5)
+    outcomes = [(f"h{draw.randint(0, 3)}.d{d}.{'net' if d % 2 else 'com'}", int(draw.random() < draw.choice([0.1, 0.9]))) for d in range(12) for _ in range(draw.randint(1, 30))]
+    outcomes += [("only.bad.net", 1)] * 3 + [(f"u{i}.quiet.net", None) for i in range(500)]
+    found = url_filter.host_reputation(spark.createDataFrame(outcomes, "host string, bad long")).collect()
+    assert {x.host: (pytest.approx(x.bad_share), pytest.approx(x.bad_share_low)) for x in found} == plain_reputation(outcomes)
+    # hosts without labels change nothing for the others
+    labelled = [x for x in outcomes if x[1] is not None]
+    fewer = url_filter.host_reputation(spark.createDataFrame(labelled, "host string, bad long")).collect()
+    assert {x.host: pytest.approx(x.bad_share) for x in fewer} == {x.host: x.bad_share for x in found if not x.host.startswith("u")}
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, bad long")).count() == 0
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>"<p>"</script></head><body><nav>menu</nav><div class="cookie notice">ok?</div>
     <article><header>by</header><h1>A &amp; B</h1><p>one <b>two</b>\n three<br>four<p title=">">five<aside>no</aside>
@@ -184,6 +234,26 @@ def test_labels_and_open_heads_do_not_hide_the_text(page):
     assert html_text.main_text(page, set()) == "text"
 
 
+@pytest.mark.parametrize("name", ["comments-section", "user-comments", "reader-comments wide", "post_comments_2"])
+def test_comments_under_any_name_go(name):
+    assert html_text.main_text(f'<article><p>text</p><div class="{name}"><p>no</p></div></article>', set()) == "text"
+    assert html_text.main_text(f'<article><div class="has-{name.split()[0]}"><p>text</p></div></article>', set()) == "text"
+
+
+def test_pages_with_unfinished_markup():
+    start = time.time()
+    assert html_text.main_text("<p>text</p>" + "<a " * 100_000, set()).startswith("text\n\n<a <a")
+    assert time.time() - start < 5
+    assert html_text.main_text("<p>text<script>if (a > b) no", set()) == "text"
+    assert html_text.main_text("<p>text<!-- no <b>no", set()) == html_text.main_text("<p>text<!-- no", set()) == "text"
+    assert html_text.main_text("<p>text<!-- no --> and more", set()) == "text and more"
+
+
+def test_articles_keep_headings_that_repeat(spark):
+    pages = [f"<body><article><h2>Ingredients</h2><p>text {i}</p><p>Buy our book</p></article></body>" for i in range(9)]
+    assert page_texts(spark, pages) == [f"Ingredients\n\ntext {i}" for i in range(9)]
+
+
 def page_texts(spark, pages):
     """The main texts of pages of one host, in order."""
     rows = [(i, f"http://a.example.com/{i}", page) for i, page in enumerate(pages)]
@@ -224,6 +294,30 @@ def test_surrogates(spark):
     assert len(short) == 1000  # a permutation: nobody shares a surrogate
 
 
+def test_long_entities_are_replaced_whole(spark):
+    # made-up secrets: a token of 900 letters, longer ones, hex digits, and encoded data of a million letters
+    draw = random.Random(2)
+    token, longer, digits = ("".join(draw.choices(letters, k=k)) for letters, k in (("abcXYZ019", 900), ("abcXYZ019", 10_000), ("0123456789abcdef", 9_000)))
+    texts = [f"token={token} end", f"secret={longer}", f"api_key={digits}", "QUJD" * 250_000, f"token={token}"]
+    new = {x.doc_id: x.text for x in surrogates.replace_personal_data(documents(spark, list(enumerate(texts))), b"key").collect()}
+    assert new[3] == texts[3] and new[0] == f"{new[4]} end"
+    for i, name in enumerate(("token=", "secret=", "api_key=")):
+        old, found = texts[i].removeprefix(name), new[i].removeprefix(name)
+        assert len(old) == len(found) and sum(a == b for a, b in zip(old, found, strict=True)) < 0.5 * len(old)
+        assert all(old[k : k + 12] != found[k : k + 12] for k in range(len(old) - 12))
+    assert re.fullmatch("api_key=[0-9a-f]{9000}", new[2])
+
+
+def test_a_person_keeps_one_surrogate(spark):
+    # made-up people
+    text = "Mrs. Maria Lopez met Dr. Anna von Braun. Mrs. Lopez left; Lopez and Maria (LOPEZ) wrote to Braun. A lopez is no name."
+    new = surrogates.replace_personal_data(documents(spark, [(1, text), (2, "Lopez")]), b"key").collect()
+    found = {x.doc_id: x.text for x in new}
+    maria, lopez, anna, braun = re.fullmatch(r"Mrs\. (\w+) (\w+) met Dr\. (\w+) von (\w+)\. .*", found[1]).groups()
+    assert found[1] == f"Mrs. {maria} {lopez} met Dr. {anna} von {braun}. Mrs. {lopez} left; {lopez} and {maria} ({lopez.upper()}) wrote to {braun}. A lopez is no name."
+    assert not {maria, lopez, anna, braun} & {"Maria", "Lopez", "Anna", "Braun"} and found[2] == "Lopez"
+
+
 def test_surrogates_that_collide_are_drawn_again(spark):
     # made-up people: 21 of one form, of which each is a possible surrogate of the others, and other scripts
     names = [f"{c}i" for c in "BCDFGHJKLMNPQRSTVWXYZ"] + ["O", "Bo", "Lo", "李", "王", "محمد"]
@@ -273,7 +367,8 @@ def test_tool_calls(spark):
     )
     rows = linked.collect()
     found = {(x.conv_id, x.call_id): x for x in rows if x.turn != 11}
-    assert len(rows) == 7 and [x.errors for x in rows if x.turn == 11] == [["identifier used twice", "missing argument x", "no result"]]
+    assert len(rows) == 8 and found[None, "a"].errors == ["missing argument x", "no identifier", "no result"]
+    assert [x.errors for x in rows if x.turn == 11] == [["identifier used twice", "missing argument x", "no result"]]
     assert found[1, "a"].message == '{"arguments":{"x":1,"y":[2,{"a":2,"b":1}]},"id":"a","name":"f","result":"one"}'
     assert [found[1, c].depth for c in "abcde"] == [0, 1, 2, None, None]
     assert {c: found[1, c].errors for c in "abcde"} == {
