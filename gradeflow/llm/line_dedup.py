@@ -87,6 +87,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     same = ["length", "a", "b"]
     runs = stored(runs, "runs")
     firsts = runs.groupBy(*same).agg(F.min(F.struct(*_DOC, "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored(firsts, "firsts")  # so that Spark can split a run with very many copies over tasks
     later = runs.join(firsts, same).where(F.struct(*_DOC, "start") != F.col("first"))
     # a copy that overlaps the first occurrence loses only what lies beyond it
     own = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.digest") == F.col("digest"))
