@@ -41,11 +41,11 @@ def grading(spark):
     return grid(spark, "grade_e2", 1, "Tutorial 1 - Exercise 2", {
         1: ["Exercise 2"],
         3: ["Team", "Task 1 Points", "Task 2 Points", "Malus", "Total", "Task 1 Notes", "Task 2 Notes", "Malus Notes"],
-        4: ["1", "3", "6", "-0.5", "8.5", "tidy", "", "wrong format"],
+        4: ["1", "7", "2.5", "-1.5", "8", "short", "", "late upload"],
         5: ["2", "4", "", "0", "4", "", "", "dropped note"],
         6: ["3", "1", "1", "", "2", "", "", ""],
         27: ["Team", "A", "B", "C", "D", "Notes A", "Notes B", "Notes C", "Notes D"],
-        28: ["1", "", "-1", "0", "", "", "missed question", "warned", ""],
+        28: ["1", "", "-0.25", "0", "", "", "left early", "warned", ""],
         29: ["2", "", "-2", "", "", "", "no such member", "", ""],
         30: ["3", "", "", "", "", "", "", "", ""],
     }, width=9)

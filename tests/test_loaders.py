@@ -129,10 +129,10 @@ def test_grading_loaders(spark):
     g = sheets.grading(spark)
     assert rows(ingest.load_tasks(g), "exercise_num", "task_id") == [(2, 1), (2, 2)]
     tr = rows(ingest.load_task_results(g), "group_id", "task_id", "points_awarded", "notes")
-    assert tr == [(1, 1, 3.0, "tidy"), (1, 2, 6.0, ""), (2, 1, 4.0, ""), (2, 2, None, ""), (3, 1, 1.0, ""), (3, 2, 1.0, "")]
-    assert rows(ingest.load_group_malus(g), "group_id", "points_deducted", "notes") == [(1, -0.5, "wrong format")]
+    assert tr == [(1, 1, 7.0, "short"), (1, 2, 2.5, ""), (2, 1, 4.0, ""), (2, 2, None, ""), (3, 1, 1.0, ""), (3, 2, 1.0, "")]
+    assert rows(ingest.load_group_malus(g), "group_id", "points_deducted", "notes") == [(1, -1.5, "late upload")]
     pm = rows(ingest.load_person_malus(g), "group_id", "member_id", "points_deducted", "notes")
-    assert pm == [(1, "B", -1.0, "missed question"), (1, "C", 0.0, "warned"), (2, "B", -2.0, "no such member")]
+    assert pm == [(1, "B", -0.25, "left early"), (1, "C", 0.0, "warned"), (2, "B", -2.0, "no such member")]
 
 
 def test_decimal_comma_is_quarantined_and_first_row_wins(spark):

@@ -30,18 +30,18 @@ def loaded(spark):
 def test_group_exercise_summary_keeps_groups_outside_the_roster(loaded):
     out = points.group_exercise_summary(loaded["task_results"], loaded["group_malus"])
     assert rows(out, "group_id", "exercise_num", "total_task_points_for_exercise", "group_malus_for_exercise",
-                "net_group_points_for_exercise") == [(1, 2, 9.0, -0.5, 8.5), (2, 2, 4.0, 0.0, 4.0), (3, 2, 2.0, 0.0, 2.0)]
+                "net_group_points_for_exercise") == [(1, 2, 9.5, -1.5, 8.0), (2, 2, 4.0, 0.0, 4.0), (3, 2, 2.0, 0.0, 2.0)]
 
 
 def test_breakdown_and_overall_points(loaded):
     summary = points.group_exercise_summary(loaded["task_results"], loaded["group_malus"])
     breakdown = points.student_exercise_breakdown(loaded["persons"], summary, loaded["person_malus"])
     assert rows(breakdown, "name", "student_net_points_for_exercise") == [
-        ("Ada", 8.5), ("Ben", 7.5), ("Cy", 8.5), ("Dee", 4.0), ("Fay", 4.0)
+        ("Ada", 8.0), ("Ben", 7.75), ("Cy", 8.0), ("Dee", 4.0), ("Fay", 4.0)
     ]
     overall = points.student_overall_points(loaded["persons"], breakdown)
     assert rows(overall, "name", "final_total_achieved_points") == [
-        ("Ada", 8.5), ("Ben", 7.5), ("Cy", 8.5), ("Dee", 4.0), ("Fay", 4.0), ("Gus", 0.0)
+        ("Ada", 8.0), ("Ben", 7.75), ("Cy", 8.0), ("Dee", 4.0), ("Fay", 4.0), ("Gus", 0.0)
     ]
 
 
