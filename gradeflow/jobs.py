@@ -250,6 +250,11 @@ def load_task_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_task_results(_grid(spark, data_dir, "grading_rows"))
 
 
+def tutorial_grading_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grading tab's mean points per task next to the other tabs' of the exercise."""
+    return points.tutorial_grading_comparison(ingest.task_results_with_tab(_grid(spark, data_dir, "grading_rows")))
+
+
 def load_group_malus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group penalties from the grading tabs."""
     return ingest.load_group_malus(_grid(spark, data_dir, "grading_rows"))

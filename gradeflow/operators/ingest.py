@@ -338,6 +338,11 @@ def load_task_results(grading_rows: DataFrame, layout: DataFrame | None = None)
     A blank points cell gives a row with NULL points; the note is kept exactly
     as written.
     """
+    return task_results_with_tab(grading_rows, layout).drop("tab")
+
+
+def task_results_with_tab(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`load_task_results` with the source_id of the tab each was taken from, as ``tab``."""
     t = F.col("n_tasks")
     rows = _valid_group_rows(grading_rows, layout).filter(t > 0)
     task = F.explode(F.sequence(F.lit(1).cast("bigint"), t)).alias("task_id")
@@ -350,9 +355,10 @@ def load_task_results(grading_rows: DataFrame, layout: DataFrame | None = None)
         "group_id",
         number_to_double(points_text).alias("points_awarded"),
         cell("cells", (t + 2 + F.col("task_id")).cast("int")).alias("notes"),
+        F.col("source_id").alias("tab"),
     )
-    first = first_in_load_order(candidates, ["exercise_num", "task_id", "group_id"], ["points_awarded", "notes"])
-    return first.select("exercise_num", "task_id", "group_id", "points_awarded", "notes")
+    first = first_in_load_order(candidates, ["exercise_num", "task_id", "group_id"], ["points_awarded", "notes", "tab"])
+    return first.select("exercise_num", "task_id", "group_id", "points_awarded", "notes", "tab")
 
 
 def load_group_malus(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:

@@ -112,6 +112,15 @@ def test_feedback_by_hand(course):
     assert rows(spread, "name", "n_ratings", "mean_score", "stddev_score", "teammates_mean_score") == [("Ida", 1, 5.0, 0.0, 3.0), ("Joe", 2, 3.0, 1.0, 5.0)]
 
 
+def test_tabs_are_compared_per_task(spark):
+    # made-up tabs of one exercise; group 1 is graded in both and counts in the first, a blank counts nowhere
+    tabs = [("t1", 1, {"1": "4", "2": "0"}), ("t2", 2, {"1": "9", "3": "5", "4": ""}), ("t3", 3, {"5": "3"})]
+    cells = [(s, n, "tab", 1, [f"Exercise {1 + (s == 't3')}"]) for s, n, _ in tabs] + [(s, n, "tab", 3, ["Team", "Task 1 Points", "Malus", "Total", "Notes", "Notes"]) for s, n, _ in tabs]
+    cells += [(s, n, "tab", 4 + i, [group, value, "", "", "", ""]) for s, n, groups in tabs for i, (group, value) in enumerate(groups.items())]
+    found = points.tutorial_grading_comparison(ingest.task_results_with_tab(spark.createDataFrame(cells, GRID)))
+    assert rows(found, *found.columns) == [("t1", 1, 1, 2, 2.0, 5.0), ("t2", 1, 1, 1, 5.0, 2.0), ("t3", 2, 1, 1, 3.0, None)]
+
+
 def test_points_by_hand(spark, course):
     results = spark.createDataFrame([(1, 1, 5, 3.5, ""), (1, 1, 5, 3.5, ""), (1, 2, 5, None, ""), (2, 1, 7, 9.0, "")], "exercise_num bigint, task_id bigint, group_id bigint, points_awarded double, notes string")
     group = spark.createDataFrame([(1, 5, -1.0, ""), (3, 5, 2.0, "")], "exercise_num bigint, group_id bigint, points_deducted double, notes string")
