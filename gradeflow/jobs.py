@@ -281,6 +281,12 @@ def rebuild_course_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strict_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh that takes each sheet wholly or not at all; returns which were taken and the first bad row of the others."""
+    g = [_grid(spark, data_dir, n) for n in ("calendar_rows", "roster_rows", "form_rows", "grading_rows")]
+    return store_jobs.rebuild_strictly(spark, *g, work_dir(spark, "course_store"))
+
+
 def update_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the roster export into stored groups and persons; returns the new persons."""
     cg, p = _tables(spark, data_dir, "course_groups", "persons")
@@ -352,6 +358,13 @@ def sheets_to_submission_status(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def missing_but_submitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students listed as missing although a form response carries their name, with the id they typed."""
+    return pipelines.sheets_to_missing_but_submitted(
+        _grid(spark, data_dir, "calendar_rows"), _grid(spark, data_dir, "roster_rows"), _grid(spark, data_dir, "form_rows")
+    )
+
+
 def sheets_to_group_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points summaries of every group and exercise straight from the exports, written as keyed documents."""
     rendered = pipelines.sheets_to_group_reports(

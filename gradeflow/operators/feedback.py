@@ -13,9 +13,13 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeflow.functions import cell, trailing_number
 from gradeflow.operators.common import with_every_exercise
+from gradeflow.operators.ingest import form_response_rows
 
 _DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 _TIMESTAMP = re.compile(_DATE.pattern + r" ([0-9]{2}):([0-9]{2}):([0-9]{2})")
 
 
@@ -77,6 +81,31 @@ def non_submitting_students(persons: DataFrame, exercises: DataFrame, feedback:
     )
 
 
+def missing_but_submitted(form_rows: DataFrame, persons: DataFrame, exercises: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Students without a rating for an exercise although a response to its form carries their name.
+
+    One row per such student and response, with the id as typed.  Case and outer white space of names do not matter.
+    A response with the exact id of a person of that name is theirs alone; any other may be by everyone so named.
+    The search starts from the responses, so students never meet the whole calendar.
+    """
+    name_key, key = F.upper(F.btrim("name", F.lit(WHITE_SPACE))), ["_name", "typed_id"]
+    people = _people(persons).withColumns({"_name": name_key, "_id": F.concat(F.col("group_id").cast("string"), "member_id")}).filter("_name != ''")
+    responses = (
+        form_response_rows(form_rows)
+        .select(trailing_number("title").alias("exercise_num"), cell("cells", 2).alias("name"), cell("cells", 1).alias("typed_id"), "source_id", "row_num")
+        .withColumn("_name", name_key)
+        .drop("name")
+        .join(exercises.select("exercise_num").distinct(), "exercise_num", "left_semi")
+    )
+    owners = people.withColumnRenamed("_id", "typed_id")
+    own = responses.join(owners, key)
+    stray = responses.join(owners, key, "left_anti").join(people.drop("_id"), "_name")
+    submitted = feedback.select("exercise_num", "group_id", F.col("reviewer_id").alias("member_id")).distinct()
+    return own.unionByName(stray).join(submitted, ["exercise_num", "group_id", "member_id"], "left_anti").select(
+        "exercise_num", "group_id", "member_id", "name", "mail", "typed_id", "source_id", "row_num"
+    )
+
+
 def late_and_missing_exercises(feedback: DataFrame, exercises: DataFrame, persons: DataFrame) -> DataFrame:
     """Per person, how many exercises have a late rating by them, and how many none at all.
 

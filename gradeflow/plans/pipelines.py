@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.operators import audit, ingest, reports
 from gradeflow.operators.audit import audit_constraints
-from gradeflow.operators.feedback import late_and_missing_exercises, submission_status_from_tables
+from gradeflow.operators.feedback import WHITE_SPACE, late_and_missing_exercises, missing_but_submitted, submission_status_from_tables
 from gradeflow.operators.layout import infer_grading_layout
 from gradeflow.operators.points import group_exercise_summary, overall_points_from_tables, student_exercise_breakdown
 from gradeflow.operators.reports import render_group_reports
@@ -35,6 +35,13 @@ def sheets_to_submission_status(calendar_rows: DataFrame, roster_rows: DataFrame
     return submission_status_from_tables(ratings, ingest.load_exercises(calendar_rows), ingest.load_persons(roster_rows))
 
 
+def sheets_to_missing_but_submitted(calendar_rows: DataFrame, roster_rows: DataFrame, form_rows: DataFrame) -> DataFrame:
+    """Students who count as missing although a form response carries their name, from calendar, roster and forms."""
+    return missing_but_submitted(
+        form_rows, materialize(ingest.load_persons(roster_rows)), ingest.load_exercises(calendar_rows), ingest.load_ratings(form_rows)
+    )
+
+
 def sheets_to_group_reports(calendar_rows: DataFrame, roster_rows: DataFrame, grading_rows: DataFrame) -> DataFrame:
     """Printed points summaries of every group for every exercise, from calendar, roster and grading tabs."""
     layout = infer_grading_layout(grading_rows)
@@ -141,6 +148,25 @@ SHEETS_TO_GROUP_REPORTS_SQL = _over_loaded(
     {"exercises": ingest.LOAD_EXERCISES_SQL, "course_groups": ingest.LOAD_GROUPS_SQL, **_LOADED_POINTS},
     reports.RENDER_GROUP_REPORTS_SQL,
 )
+# DuckDB's upper() leaves the sharp s alone.
+_NAME_KEY_SQL = f"upper(replace(trim({{}}, '{WHITE_SPACE}'), 'ß', 'SS'))"
+MISSING_BUT_SUBMITTED_SQL = f"""
+WITH people AS (
+    SELECT *, {_NAME_KEY_SQL.format("name")} AS name_key, concat(group_id, member_id) AS id_text FROM ({ingest.LOAD_PERSONS_SQL}) AS p
+),
+responses AS (
+    SELECT TRY_CAST(NULLIF(regexp_extract(title, '([0-9]+)$', 1), '') AS BIGINT) AS exercise_num, source_id, row_num,
+           coalesce(cells[2], '') AS typed_id, {_NAME_KEY_SQL.format("coalesce(cells[3], '')")} AS name_key
+    FROM form_rows WHERE coalesce(cells[1], '') NOT IN ('', 'Timestamp')
+),
+missing AS (
+    SELECT e.exercise_num, p.* FROM people p CROSS JOIN ({ingest.LOAD_EXERCISES_SQL}) AS e
+    WHERE (e.exercise_num, p.group_id, p.member_id) NOT IN (SELECT (exercise_num, group_id, reviewer_id) FROM ({ingest.LOAD_RATINGS_SQL}) AS r)
+)
+SELECT m.exercise_num, m.group_id, m.member_id, m.name, m.mail, r.typed_id, r.source_id, r.row_num
+FROM missing m JOIN responses r ON r.exercise_num = m.exercise_num AND r.name_key = m.name_key AND m.name_key <> ''
+WHERE NOT EXISTS (SELECT 1 FROM people o WHERE o.name_key = r.name_key AND o.id_text = r.typed_id AND o.id_text <> m.id_text)
+"""
 SHEETS_CONSTRAINT_AUDIT_SQL = _over_loaded(
     {
         "exercises": ingest.LOAD_EXERCISES_SQL,

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.operators import ingest
-from gradeflow.operators.layout import infer_grading_layout
+from gradeflow.operators.layout import GROUP_BLOCK_START, MEMBER_BLOCK_START, infer_grading_layout
 from gradeflow.operators.merge import added_rows, insert_if_absent, latest_in_time
-from gradeflow.operators.quarantine import quarantine_bad_rows
+from gradeflow.operators.quarantine import judge_sheets, quarantine_bad_rows
 from gradeflow.schemas import STORE_KEYS, STORE_SCHEMAS
-from gradeflow.session import materialize
+from gradeflow.session import materialize, work_dir
 from gradeflow.sources import store
 
 
@@ -27,6 +27,15 @@ def load_all(
     """
     layout = materialize(infer_grading_layout(grading_rows))
     responses = materialize(ingest.parse_form_responses(form_rows))
+    tables = _tables_of(calendar_rows, roster_rows, responses, grading_rows, layout)
+    rejects = quarantine_bad_rows(calendar_rows, roster_rows, None, grading_rows, layout, responses)
+    return tables, rejects
+
+
+def _tables_of(
+    calendar_rows: DataFrame, roster_rows: DataFrame, responses: DataFrame, grading_rows: DataFrame, layout: DataFrame
+) -> dict[str, DataFrame]:
+    """The eight tables from the sheets, with form responses parsed and the grading layout known."""
     tables = {
         "exercises": ingest.load_exercises(calendar_rows),
         "course_groups": ingest.load_groups(roster_rows),
@@ -37,9 +46,7 @@ def load_all(
         "group_malus": ingest.load_group_malus(grading_rows, layout),
         "person_malus": ingest.load_person_malus(grading_rows, layout),
     }
-    tables = {n: df.select(*STORE_SCHEMAS[n].fieldNames()) for n, df in tables.items()}
-    rejects = quarantine_bad_rows(calendar_rows, roster_rows, None, grading_rows, layout, responses)
-    return tables, rejects
+    return {n: df.select(*STORE_SCHEMAS[n].fieldNames()) for n, df in tables.items()}
 
 
 def _row_counts(spark: SparkSession, snapshot: str, names) -> DataFrame:
@@ -68,6 +75,47 @@ def rebuild_course_store(
     return _row_counts(spark, snapshot, list(tables))
 
 
+def rebuild_strictly(
+    spark: SparkSession, calendar_rows: DataFrame, roster_rows: DataFrame, form_rows: DataFrame, grading_rows: DataFrame, store_root: str
+) -> DataFrame:
+    """Full refresh that takes each sheet, and each block of a grading tab, wholly or not at all.
+
+    One bad row refuses its sheet or block, good rows included, so a later sheet can supply the same keys; the
+    others load as usual.  Returns the verdicts of :func:`judge_sheets` after the new snapshot is published.
+    """
+    layout = materialize(infer_grading_layout(grading_rows))
+    responses = materialize(ingest.parse_form_responses(form_rows))
+    rejects = materialize(quarantine_bad_rows(calendar_rows, roster_rows, None, grading_rows, layout, responses))
+    # read back from files, whose size tells Spark that the verdicts are small enough to copy to every task
+    path = f"{work_dir(spark, 'sheet_verdicts')}/verdicts.parquet"
+    judge_sheets({"calendar_rows": calendar_rows, "roster_rows": roster_rows, "form_rows": form_rows}, layout, rejects).write.parquet(path)
+    verdicts = spark.read.parquet(path)
+
+    def accepted(rows: DataFrame, grid: str) -> DataFrame:
+        return rows.join(verdicts.filter(~F.col("accepted") & (F.col("grid") == grid)), "source_id", "left_anti")
+
+    tables = _tables_of(
+        accepted(calendar_rows, "calendar_rows"), accepted(roster_rows, "roster_rows"), accepted(responses, "form_rows"),
+        grading_rows, _accepted_blocks(layout, verdicts),
+    )
+    store.write_snapshot(spark, store_root, tables, rejects)
+    return verdicts
+
+
+def _accepted_blocks(layout: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The grading layout with refused blocks empty."""
+    ok = {part: F.bool_or((F.col("part") == part) & F.col("accepted")).alias(f"_{part}") for part in ("groups", "members")}
+    tabs = verdicts.filter(F.col("grid") == "grading_rows").groupBy("source_id").agg(*ok.values())
+    groups, members = F.col("_groups"), F.col("_members")
+    # a group block without an end runs on into the member block
+    own_rows = F.least("n_group_rows", F.lit(MEMBER_BLOCK_START - GROUP_BLOCK_START))
+    return layout.join(tabs, "source_id").withColumns({
+        "n_tasks": F.when(groups, F.col("n_tasks")).otherwise(0),
+        "n_group_rows": F.when(groups & members, F.col("n_group_rows")).when(groups, own_rows).otherwise(0),
+        "n_member_rows": F.when(members, F.col("n_member_rows")).otherwise(0),
+    }).drop("_groups", "_members")
+
+
 def update_roster(
     spark: SparkSession, course_groups: DataFrame, persons: DataFrame, roster_rows: DataFrame, store_root: str
 ) -> DataFrame:

@@ -37,6 +37,7 @@ CASES = {
     "late_share_per_group": (jobs.late_share_per_group, feedback.LATE_SHARE_PER_GROUP_SQL),
     "sheets_to_group_reports": (jobs.sheets_to_group_reports, pipelines.SHEETS_TO_GROUP_REPORTS_SQL),
     "sheets_constraint_audit": (jobs.sheets_constraint_audit, pipelines.SHEETS_CONSTRAINT_AUDIT_SQL),
+    "missing_but_submitted": (jobs.missing_but_submitted, pipelines.MISSING_BUT_SUBMITTED_SQL),
     "update_roster": (jobs.update_roster, store_jobs.UPDATE_ROSTER_SQL),
     "merge_calendar_into_store": (jobs.merge_calendar_into_store, store_jobs.MERGE_CALENDAR_INTO_STORE_SQL),
     "update_feedback": (jobs.update_feedback, store_jobs.UPDATE_FEEDBACK_SQL),
