@@ -187,6 +187,14 @@ def cli_without_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.without_feedback_lines(p, f, EXERCISE)
 
 
+def students_to_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students without feedback, with late feedback or with low ratings for exercise 3, asked through SQL functions."""
+    for name, df in zip(("persons", "feedback"), _tables(spark, data_dir, "persons", "feedback")):
+        df.createOrReplaceTempView(name)
+    commands.register_course_functions(spark)
+    return commands.students_to_contact(spark, SCORE_THRESHOLD, CUTOFF, EXERCISE)
+
+
 # ------------------------------------------------------------------ loaders
 
 def read_sheet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +338,14 @@ def replace_exercise_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.grades_before_and_after(spark, data_dir, _grid(spark, data_dir, "grading_rows"), work_dir(spark, "course_store"))
 
 
+def update_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the grades of the tabs that the store lacks and return every student's total from the updated totals."""
+    root = work_dir(spark, "course_store")
+    store_jobs.add_grades(spark, root, data_dir, _grid(spark, data_dir, "grading_rows"))
+    now = store.open_store(spark, root, ["persons", "point_totals"], data_dir)
+    return points.overall_points_from_totals(now["persons"], now["point_totals"])
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored values that newer calendar, roster and grading sheets give differently and an update leaves alone."""
     grading = _grid(spark, data_dir, "grading_rows")

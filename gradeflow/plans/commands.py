@@ -122,3 +122,58 @@ def register_course_views(spark: SparkSession, tables: dict[str, DataFrame]) ->
         for name in names
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+_PEOPLE_SQL = "(SELECT DISTINCT group_id, member_id, name, mail FROM persons)"
+_LATER_SQL = f"""
+SELECT DISTINCT p.name, p.mail, f.created_at FROM feedback f JOIN {_PEOPLE_SQL} p ON {{match}}
+WHERE f.exercise_num = for_exercise AND f.created_at > cutoff"""
+# Name: (parameters, columns, query).  Arguments reach the Parquet scans as filters.
+SQL_FUNCTIONS = {
+    "students_without_feedback": (
+        "for_exercise BIGINT",
+        "name STRING, mail STRING",
+        f"""
+SELECT p.name, p.mail FROM {_PEOPLE_SQL} p
+LEFT ANTI JOIN (SELECT group_id, reviewer_id FROM feedback WHERE exercise_num = for_exercise) f
+    ON f.group_id = p.group_id AND f.reviewer_id = p.member_id""",
+    ),
+    "feedback_later_than": (
+        "cutoff TIMESTAMP_NTZ, for_exercise BIGINT", "name STRING, mail STRING, created_at TIMESTAMP_NTZ", _LATER_SQL.format(match="f.group_id = p.group_id"),
+    ),
+    "feedback_by_reviewer_later_than": (
+        "cutoff TIMESTAMP_NTZ, for_exercise BIGINT",
+        "name STRING, mail STRING, created_at TIMESTAMP_NTZ",
+        _LATER_SQL.format(match="f.group_id = p.group_id AND f.reviewer_id = p.member_id"),
+    ),
+    "feedback_score_below": (
+        "threshold DOUBLE, for_exercise BIGINT",
+        "reviewer_name STRING, reviewer_mail STRING, reviewee_name STRING, reviewee_mail STRING, score DOUBLE",
+        f"""
+SELECT r.name, r.mail, e.name, e.mail, f.score
+FROM (SELECT DISTINCT * FROM feedback WHERE exercise_num = for_exercise AND score < threshold) f
+JOIN {_PEOPLE_SQL} r ON r.group_id = f.group_id AND r.member_id = f.reviewer_id
+JOIN {_PEOPLE_SQL} e ON e.group_id = f.group_id AND e.member_id = f.reviewee_id""",
+    ),
+}
+
+
+def register_course_functions(spark: SparkSession) -> None:
+    """Make the questions with parameters callable from SQL, as in ``SELECT * FROM students_without_feedback(3)``.
+
+    They read the views ``persons`` and ``feedback``, which :func:`register_course_views` registers.
+    """
+    for name, (parameters, columns, query) in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE({columns}) RETURN {query}")
+
+
+def students_to_contact(spark: SparkSession, score: float, cutoff: str, exercise_num: int) -> DataFrame:
+    """Who to write to about one exercise, asked in SQL: one row (reason, name, mail) per student and reason."""
+    return spark.sql(
+        """
+        SELECT 'no feedback' AS reason, name, mail FROM students_without_feedback(:exercise)
+        UNION SELECT 'late feedback', name, mail FROM feedback_by_reviewer_later_than(CAST(:cutoff AS TIMESTAMP_NTZ), :exercise)
+        UNION SELECT 'low rating received', reviewee_name, reviewee_mail FROM feedback_score_below(:score, :exercise)
+        """,
+        args={"exercise": exercise_num, "cutoff": cutoff, "score": float(score)},
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gradeflow.operators import ingest
 from gradeflow.operators.layout import GROUP_BLOCK_START, MEMBER_BLOCK_START, infer_grading_layout
 from gradeflow.operators.merge import added_rows, insert_if_absent, latest_in_time
+from gradeflow.operators.points import add_points, points_by_owner
 from gradeflow.operators.quarantine import judge_sheets, quarantine_bad_rows
 from gradeflow.schemas import STORE_KEYS, STORE_SCHEMAS
 from gradeflow.session import materialize, work_dir
@@ -235,6 +236,26 @@ def merge_grading_into_store(
     return reduce(DataFrame.unionByName, parts)
 
 
+def add_grades(spark: SparkSession, root: str, base: str, grading_rows: DataFrame) -> None:
+    """Add the grades that the store below ``root`` lacks, and their points to the stored totals.
+
+    Stored rows stay as they are, so only new rows are written, and only their sums are added to
+    ``point_totals``.  The totals are counted afresh only where a change of the grades has left them behind.
+    ``base`` holds the tables from before the first update.
+    """
+    names = ["tasks", "task_results", "group_malus", "person_malus"]
+    stored, graded = store.open_store(spark, root, names, base), names[1:]
+    if store.is_current(spark, root, "point_totals", graded):
+        totals = store.open_store(spark, root, ["point_totals"])["point_totals"]
+    else:
+        totals = points_by_owner(*(stored[n] for n in graded))
+    layout = materialize(infer_grading_layout(grading_rows))
+    loaders = (ingest.load_tasks, ingest.load_task_results, ingest.load_group_malus, ingest.load_person_malus)
+    new = {n: materialize(added_rows(stored[n], load(grading_rows, layout), STORE_KEYS[n])) for n, load in zip(names, loaders)}
+    tables = new | {"point_totals": add_points(totals, points_by_owner(*(new[n] for n in graded)))}
+    store.write_snapshot(spark, root, tables, quarantine_bad_rows(grading_rows=grading_rows, grading_layout=layout), added=names)
+
+
 def merge_calendar_into_store(spark: SparkSession, exercises: DataFrame, calendar_rows: DataFrame, store_root: str) -> DataFrame:
     """Add exercises of a calendar export without changing stored dates; returns the new exercises table."""
     merged = insert_if_absent(exercises, ingest.load_exercises(calendar_rows), STORE_KEYS["exercises"])

@@ -95,6 +95,17 @@ STORE_SCHEMAS = {
     "person_malus": PERSON_MALUS,
 }
 
+# Tables that a store may keep besides, derived from the others.  Points of a whole group have no member_id.
+DERIVED_SCHEMAS = {
+    "point_totals": T.StructType(
+        [
+            T.StructField("group_id", T.LongType()),
+            T.StructField("member_id", T.StringType()),
+            T.StructField("points", T.DoubleType()),
+        ]
+    ),
+}
+
 STORE_KEYS = {
     "course_groups": ["group_id"],
     "persons": ["group_id", "member_id"],

@@ -11,16 +11,19 @@ Each micro-batch emits the keys it changed; ``foreachBatch`` writes them to
 ``changes/epoch=<id>`` with an overwrite, so a retried batch rewrites the
 same folder and nothing is repeated.  The merged table is the newest change
 per key over all epochs (:func:`read_merged_ratings`) and is readable after
-every batch.  Rejected rows go to a Parquet sink as they arrive.
+every batch.  So that reads stay bounded, every so many epochs are folded into
+one base table.  Rejected rows go to a Parquet sink as they arrive.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from gradeflow.operators import ingest
 from gradeflow.operators.quarantine import quarantine_bad_rows
@@ -48,8 +51,12 @@ def start_rating_upsert(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fold_every: int = 100,
 ) -> list[StreamingQuery]:
-    """Start the merge stream and the quarantine stream; returns both queries."""
+    """Start the merge stream and the quarantine stream; returns both queries.
+
+    After every ``fold_every`` epochs, their changes are folded into a base table.
+    """
     rows = _source(spark, source, max_files_per_trigger)
     ratings = ingest.load_ratings(rows)
     latest = ratings.groupBy(*KEY).agg(
@@ -67,6 +74,8 @@ def start_rating_upsert(
 
     def write_changes(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")
+        if (epoch_id + 1) % fold_every == 0:
+            _fold(batch.sparkSession, out_dir, epoch_id)
 
     merge_q = _trigger(
         latest.writeStream.outputMode("update")
@@ -85,16 +94,45 @@ def start_rating_upsert(
     return [merge_q, quarantine_q]
 
 
+_CHANGE = (
+    "exercise_num bigint, group_id bigint, reviewer_id string, reviewee_id string, score double, created_at timestamp_ntz, epoch bigint"
+)
+_FOLD = "upto bigint, folder string"
+
+
+def _newest_changes(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The newest change of every key: from the last base table (of an epoch ``before`` this one) and the epochs after it."""
+    upto, parts = -1, []
+    try:
+        folds = spark.read.schema(_FOLD).json(f"{out_dir}/folds")
+        last = (folds if before is None else folds.filter(F.col("upto") < before)).orderBy(F.desc("upto")).first()
+    except AnalysisException:  # nothing folded yet
+        last = None
+    if last:
+        upto = last.upto
+        parts.append(spark.read.schema(_CHANGE).parquet(last.folder))
+    try:
+        parts.append(spark.read.schema(_CHANGE).parquet(f"{out_dir}/changes").filter(F.col("epoch") > upto))
+    except AnalysisException:  # no batch has ended yet
+        parts.append(spark.createDataFrame([], _CHANGE))
+    newest = F.max(F.struct("epoch", "score", "created_at")).alias("_n")
+    return reduce(DataFrame.unionByName, parts).groupBy(*KEY).agg(newest).select(*KEY, "_n.score", "_n.created_at", "_n.epoch")
+
+
+def _fold(spark: SparkSession, out_dir: str, epoch_id: int) -> None:
+    """Write all changes up to this epoch as one base table, then announce it.
+
+    A fold that stops halfway is never announced, so readers go on with the one before; a repeated batch folds
+    again into a folder of its own.
+    """
+    folder = f"{out_dir}/bases/{uuid.uuid4().hex}"
+    _newest_changes(spark, out_dir, before=epoch_id).write.parquet(folder)
+    spark.createDataFrame([(epoch_id, folder)], _FOLD).coalesce(1).write.mode("append").json(f"{out_dir}/folds")
+
+
 def read_merged_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The merged rating table: for every key, its value from the newest epoch that changed it."""
-    changes = spark.read.schema(
-        "exercise_num bigint, group_id bigint, reviewer_id string, reviewee_id string, "
-        "score double, created_at timestamp_ntz, epoch bigint"
-    ).parquet(f"{out_dir}/changes")
-    newest = changes.groupBy(*KEY).agg(
-        F.max(F.struct(F.col("epoch"), F.col("score"), F.col("created_at"))).alias("_n")
-    )
-    return newest.select(*KEY, F.col("_n.score").alias("score"), F.col("_n.created_at").alias("created_at"))
+    """The merged rating table: for every key, its value from the newest epoch that changed it; empty before the first."""
+    return _newest_changes(spark, out_dir).drop("epoch")
 
 
 def read_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
