@@ -48,12 +48,19 @@ class Best:
         self.scores[rows], self.found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order, 1)
         self.least[rows] = np.maximum(self.least[rows], self.scores[rows, -1])
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray | None = None) -> None:
-        """Visit the ball of the given candidates and the balls inside it, the more promising half first."""
-        rows = np.arange(len(self.ids)) if rows is None else rows
+    def _ball(self, vectors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The largest inner product each query can reach in the ball of ``vectors``, and their distances from its centre."""
         centre = vectors.mean(axis=0)
         away = np.sqrt(((vectors - centre) ** 2).sum(axis=1))
-        bound = self.vectors[rows] @ centre + self.lengths[rows] * away.max()
+        return self.vectors[rows] @ centre + self.lengths[rows] * away.max(), away
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Search the ball of the given candidates for all queries."""
+        rows = np.arange(len(self.ids))
+        self._visit(ids, vectors, rows, *self._ball(vectors, rows))
+
+    def _visit(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, bound: np.ndarray, away: np.ndarray) -> None:
+        """Visit a ball with the queries whose bound is high enough, then its halves, the one with higher bounds first."""
         rows = rows[bound * (1 + 1e-9 * np.sign(bound)) + 1 >= self.least[rows]]
         if not len(rows):
             return
@@ -63,12 +70,11 @@ class Best:
             return
         one = vectors[away.argmax()]
         other = vectors[((vectors - one) ** 2).sum(axis=1).argmax()]
-        side = vectors @ (other - one)
-        order = np.argsort(side, kind="stable")
-        halves = [order[: len(ids) // 2], order[len(ids) // 2 :]]
-        toward = self.vectors[rows].mean(axis=0) @ (other - one)
-        for half in halves[:: -1 if toward > 0 else 1]:
-            self.search(ids[half], vectors[half], rows)
+        order = np.argsort(vectors @ (other - one), kind="stable")
+        halves = [(ids[half], vectors[half]) for half in (order[: len(ids) // 2], order[len(ids) // 2 :])]
+        balls = [(*half, rows, *self._ball(half[1], rows)) for half in halves]
+        for ball in sorted(balls, key=lambda x: -x[3].mean()):
+            self._visit(*ball)
 
 
 def _matrices(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
