@@ -124,10 +124,8 @@ def points_after_grading_merge(
     grading_rows: DataFrame,
 ) -> DataFrame:
     """Every stored student's total points after reloading grading tabs into the store."""
-    merged = merge_grading(tasks, task_results, group_malus, person_malus, grading_rows)
-    return overall_points_from_tables(
-        persons, merged["task_results"][0], merged["group_malus"][0], merged["person_malus"][0]
-    )
+    merged = merge_grading(tasks, task_results, group_malus, person_malus, grading_rows, infer_grading_layout(grading_rows))
+    return overall_points_from_tables(persons, merged["task_results"], merged["group_malus"], merged["person_malus"])
 
 
 def _over_loaded(tables: dict[str, str], query: str) -> str:

@@ -191,20 +191,16 @@ def replace_exercise_grades(spark: SparkSession, grading_rows: DataFrame, store_
 
 
 def merge_grading(
-    tasks: DataFrame, task_results: DataFrame, group_malus: DataFrame, person_malus: DataFrame, grading_rows: DataFrame
-) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per grading table: (merged table, rows taken from the tabs); stored rows always win."""
-    layout = infer_grading_layout(grading_rows)
+    tasks: DataFrame, task_results: DataFrame, group_malus: DataFrame, person_malus: DataFrame, grading_rows: DataFrame, layout: DataFrame
+) -> dict[str, DataFrame]:
+    """The four grading tables with the rows that the tabs add; stored rows always win."""
     incoming = {
         "tasks": (tasks, ingest.load_tasks(grading_rows, layout)),
         "task_results": (task_results, ingest.load_task_results(grading_rows, layout)),
         "group_malus": (group_malus, ingest.load_group_malus(grading_rows, layout)),
         "person_malus": (person_malus, ingest.load_person_malus(grading_rows, layout)),
     }
-    return {
-        name: (insert_if_absent(cur, new, STORE_KEYS[name]), added_rows(cur, new, STORE_KEYS[name]))
-        for name, (cur, new) in incoming.items()
-    }
+    return {name: insert_if_absent(cur, new, STORE_KEYS[name]) for name, (cur, new) in incoming.items()}
 
 
 def merge_grading_into_store(
@@ -217,9 +213,10 @@ def merge_grading_into_store(
     store_root: str,
 ) -> DataFrame:
     """Reload grading tabs into the four grading tables; returns (table_name, row_count, added_count)."""
-    merged = merge_grading(tasks, task_results, group_malus, person_malus, grading_rows)
-    rejects = quarantine_bad_rows(grading_rows=grading_rows)
-    snapshot = store.write_snapshot(spark, store_root, {n: m for n, (m, _) in merged.items()}, rejects)
+    layout = materialize(infer_grading_layout(grading_rows))
+    merged = merge_grading(tasks, task_results, group_malus, person_malus, grading_rows, layout)
+    rejects = quarantine_bad_rows(grading_rows=grading_rows, grading_layout=layout)
+    snapshot = store.write_snapshot(spark, store_root, merged, rejects)
     current = {"tasks": tasks, "task_results": task_results, "group_malus": group_malus, "person_malus": person_malus}
     parts = []
     for name, cur in current.items():

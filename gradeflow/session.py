@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,19 +60,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/gradeflow/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os`` functions."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
 
