@@ -159,15 +159,36 @@ def update_feedback(spark: SparkSession, feedback: DataFrame, form_rows: DataFra
     return store.read_table(spark, snapshot, "feedback")
 
 
+def add_people(spark: SparkSession, root: str, base: str, roster_rows: DataFrame) -> None:
+    """Add the groups and persons of a roster export that the store below ``root`` lacks; only they are written."""
+    loaded = {"course_groups": ingest.load_groups(roster_rows), "persons": ingest.load_persons(roster_rows)}
+    stored = store.open_store(spark, root, list(loaded), base)
+    new = {name: added_rows(stored[name], rows, STORE_KEYS[name]) for name, rows in loaded.items()}
+    store.write_snapshot(spark, root, new, quarantine_bad_rows(roster_rows=roster_rows), added=list(new))
+
+
+def refresh_feedback(spark: SparkSession, root: str, base: str, form_rows: DataFrame) -> None:
+    """Merge feedback forms into the store below ``root``, newest rating first, as :func:`upsert_ratings` does.
+
+    Only the exercises that the forms rate are read and written; the ratings of all others stay where they are.
+    """
+    responses = materialize(ingest.parse_form_responses(form_rows))
+    ratings = ingest.ratings_of(responses)
+    # as many rows as the course has exercises
+    rated = sorted(r.exercise_num for r in ratings.select("exercise_num").distinct().collect())
+    stored = store.open_store(spark, root, ["feedback"], base)["feedback"].filter(F.col("exercise_num").isin(rated))
+    rejects = quarantine_bad_rows(form_responses=responses)
+    store.write_snapshot(spark, root, {"feedback": upsert_ratings(stored, ratings)}, rejects, exercises=rated)
+
+
 def update_store(spark: SparkSession, root: str, base: str, roster_rows: DataFrame, form_rows: DataFrame) -> None:
-    """Merge a roster export and then feedback forms into the store below ``root``.
+    """Merge a roster export and then feedback forms into the store below ``root``, writing only what they change.
 
     Each update starts from the store as the one before left it and publishes its own snapshot, so a stopped
     update leaves the previous state readable.  ``base`` holds the tables from before the first update.
     """
-    current = store.open_store(spark, root, ["course_groups", "persons"], base)
-    update_roster(spark, current["course_groups"], current["persons"], roster_rows, root)
-    update_feedback(spark, store.open_store(spark, root, ["feedback"], base)["feedback"], form_rows, root)
+    add_people(spark, root, base, roster_rows)
+    refresh_feedback(spark, root, base, form_rows)
 
 
 def replace_exercise_grades(spark: SparkSession, grading_rows: DataFrame, store_root: str) -> None:

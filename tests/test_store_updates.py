@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import grid
 from gradeflow import jobs
+from gradeflow.operators import ingest
 from gradeflow.operators.corrections import ignored_corrections
 from gradeflow.operators.quarantine import quarantine_bad_rows
 from gradeflow.plans import commands, pipelines, store_jobs
@@ -60,6 +61,30 @@ def test_a_stopped_update_leaves_the_previous_state(spark):
     assert now["course_groups"].count() == 1 and now["persons"].first().name == "Ann"
 
 
+def test_an_update_writes_only_what_the_sheets_change(spark):
+    base, root = work_dir(spark, "partial_base_test"), work_dir(spark, "partial_test")
+    ratings = [(2, 1, "B", "A", 4.0, "2025-04-01 00:00:00"), (3, 1, "B", "A", 5.0, "2025-04-01 00:00:00"), (3, 9, "A", "B", 3.0, "2025-04-02 00:00:00")]
+    stored = tables(spark, course_groups=[(1,), (7,)], persons=[("A", 1, "Ann", "ann@x")], feedback=ratings)
+    for name, df in stored.items():
+        df.write.parquet(store.table_path(base, name))
+    roster, form = grid(spark, "r", 1, "roster", ROSTER), grid(spark, "f", 1, "exercise 3", FORM)
+    bag = lambda df: sorted(map(str, df.collect()))
+    want = bag(store_jobs.upsert_ratings(stored["feedback"], ingest.load_ratings(form)))
+    for repeat in range(2):
+        store_jobs.add_people(spark, root, base, roster)
+        people = store.read_table(spark, store.latest_snapshot(spark, root), "persons")
+        assert [r.name for r in people.collect()] == ([] if repeat else ["Bo"])
+        store_jobs.refresh_feedback(spark, root, base, form)
+        written = store.read_table(spark, store.latest_snapshot(spark, root), "feedback")
+        assert {r.exercise_num for r in written.collect()} == {3}
+        now = store.open_store(spark, root, base=base)
+        assert bag(now["feedback"]) == want and now["course_groups"].count() == 2
+        assert sorted(r.name for r in now["persons"].collect()) == ["Ann", "Bo"]
+    # forms without a single readable rating leave everything as it is
+    store_jobs.refresh_feedback(spark, root, base, grid(spark, "g", 2, "exercise 4", {1: FORM[1], 2: FORM[3]}))
+    assert bag(store.open_store(spark, root, ["feedback"], base)["feedback"]) == want
+
+
 def grading_tab(spark, number, points):
     """A made-up tab with one task."""
     cells = {1: [f"Exercise {number}"], 3: ["Team", "Task 1 Points", "Malus", "Total", "Task 1 Notes", "Malus Notes"]}
