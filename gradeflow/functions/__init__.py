@@ -3,6 +3,7 @@
 from gradeflow.functions.cells import (
     cell,
     cell_count_until_last_filled,
+    computed_once,
     digits_to_long,
     is_digits,
     is_number_text,
@@ -16,6 +17,7 @@ from gradeflow.functions.text import csv_field, csv_line, python_float_text
 __all__ = [
     "cell",
     "cell_count_until_last_filled",
+    "computed_once",
     "digits_to_long",
     "number_to_double",
     "is_digits",

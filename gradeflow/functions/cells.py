@@ -8,6 +8,8 @@ never slips through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row however often ``use`` names it.
+
+    Spark writes an expression out at each place that names it.  Long ones then repeat their work, and grow into
+    methods that the JVM refuses to compile and interprets instead.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def cell(cells, index) -> Column:
     """Cell ``index`` (0-based, int or column) of an array of cell texts, '' when missing."""
     idx = F.lit(index) if isinstance(index, int) else index
@@ -61,7 +72,7 @@ def number_to_double(c) -> Column:
 def trailing_number(c) -> Column:
     """The number formed by the trailing ASCII digits of a text, NULL if it ends in no digit."""
     digits = F.regexp_extract(_col(c), r"([0-9]+)\z", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return computed_once(digits, lambda x: F.when(x != "", x.try_cast("bigint")))
 
 
 def parse_day_month_year(c) -> Column:
@@ -86,16 +97,19 @@ def parse_day_month_year(c) -> Column:
 def parse_form_time(c) -> Column:
     """A ``d/M/yyyy H:m:s`` form time as TIMESTAMP_NTZ; NULL unless a real date and time.
 
-    The shape is tested once with a pattern; fields come from one split on
-    the separators.  Hour, minute and second are range-checked because
+    The shape is tested once with a pattern; the fields are then its runs of
+    digits.  Hour, minute and second are range-checked because
     ``make_timestamp`` would roll a second of 60 over into the next minute.
     """
+
+    def time(fields: Column) -> Column:
+        day, month, year, hour, minute, second = [F.get(fields, i) for i in range(6)]
+        ts = F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=second)
+        return F.when((hour < 24) & (minute < 60) & (second < 60), ts)
+
     text = _col(c)
-    parts = F.split(text, "[/ :]")
-    day, month, year, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
-    ts = F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=second)
     ok = F.coalesce(text.rlike(FORM_TIME), F.lit(False))
-    return F.when(ok & (hour < 24) & (minute < 60) & (second < 60), ts)
+    return F.when(ok, computed_once(F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0)).try_cast("array<int>"), time))
 
 
 def cell_count_until_last_filled(cells) -> Column:

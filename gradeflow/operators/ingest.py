@@ -43,7 +43,7 @@ _ORDER = list(LOAD_ORDER)
 
 def _rating_number(text: Column) -> Column:
     """The text before the first blank of a rating, which must be a plain number."""
-    return F.split_part(text, F.lit(" "), F.lit(1))
+    return F.substring_index(text, " ", 1)
 
 
 # ----------------------------------------------------------------- calendar
@@ -138,27 +138,26 @@ def form_response_rows(form_rows: DataFrame) -> DataFrame:
 
 
 def _parsed_form_fields(exercise_num: Column) -> Column:
-    """Every field a response row needs, parsed once, as one struct."""
+    """Every field a response row needs, as one struct."""
     cells = F.col("cells")
     id_text = cell(cells, 1)
-    fields = [
+    slots = [
+        F.struct(
+            F.lit(letter).alias("reviewee_id"),
+            (cell(cells, i) == NO_TEAMMATE).alias("_none"),
+            number_to_double(_rating_number(cell(cells, i))).alias("score"),
+        )
+        for letter, i in FORM_RATING_SLOTS
+    ]
+    return F.struct(
         F.size(cells).alias("_width"),
         exercise_num.alias("exercise_num"),
         parse_form_time(cell(cells, 0)).alias("created_at"),
         F.coalesce(id_text.rlike(FORM_ID), F.lit(False)).alias("_id_ok"),
         digits_to_long(F.substring(id_text, 1, F.length(id_text) - 1)).alias("group_id"),
         F.substring(id_text, -1, 1).alias("reviewer_id"),
-    ]
-    for letter, i in FORM_RATING_SLOTS:
-        text = cell(cells, i)
-        number = _rating_number(text)
-        fields += [
-            text.alias(f"_text_{letter}"),
-            (text == NO_TEAMMATE).alias(f"_none_{letter}"),
-            is_number_text(number).alias(f"_ok_{letter}"),
-            number_to_double(number).alias(f"_score_{letter}"),
-        ]
-    return F.struct(*fields)
+        F.array(*slots).alias("slots"),
+    )
 
 
 def _form_reason() -> Column:
@@ -170,11 +169,12 @@ def _form_reason() -> Column:
         .when(~F.col("_id_ok"), F.lit("cell 1: id is not group digits plus one slot"))
         .when(F.col("group_id").isNull(), F.lit("cell 1: group number out of range"))
     )
-    for letter, i in FORM_RATING_SLOTS:
-        ok = F.col(f"_none_{letter}") | F.col(f"_ok_{letter}")
-        reason = reason.when(~ok, F.lit(f"cell {i}: rating of {letter} is neither a number nor '{NO_TEAMMATE}'"))
-    for letter, i in FORM_RATING_SLOTS:
-        infinite = ~F.col(f"_none_{letter}") & (F.abs(F.col(f"_score_{letter}")) == float("inf"))
+    slots = [(letter, i, F.get("slots", F.lit(n))) for n, (letter, i) in enumerate(FORM_RATING_SLOTS)]
+    for letter, i, slot in slots:
+        bad = ~slot["_none"] & slot["score"].isNull()
+        reason = reason.when(bad, F.lit(f"cell {i}: rating of {letter} is neither a number nor '{NO_TEAMMATE}'"))
+    for letter, i, slot in slots:
+        infinite = ~slot["_none"] & (F.abs(slot["score"]) == float("inf"))
         reason = reason.when(infinite, F.lit(f"cell {i}: rating of {letter} is not finite"))
     return reason
 
@@ -182,34 +182,22 @@ def _form_reason() -> Column:
 def parse_form_responses(form_rows: DataFrame) -> DataFrame:
     """One row per response row with its parsed fields and ``reason`` (NULL when valid).
 
-    The fields come out of a one-element generator, so each cell is parsed
-    once per row, and the validity filters that follow read the parsed
-    columns.  Filters on generated columns stay above the generator: when
-    the rows were repartitioned first (a thin scan, a streaming batch), the
-    parsing therefore runs in the spread-out tasks instead of being pushed
-    back into the scan.
+    The fields are parsed in a plain selection, which Spark compiles, and then
+    pass through a one-element generator.  Filters on generated columns stay
+    above the generator, so the validity filters that follow read the parsed
+    columns; they would otherwise move below and parse every cell again.
 
     The result holds what ratings and rejected rows need: both can be taken
     from one stored copy of it.  ``cells`` is NULL for valid rows.
     """
-    rows = form_response_rows(form_rows)
     given = "exercise_num" in form_rows.columns
     exercise_num = F.col("exercise_num") if given else trailing_number(F.col("title"))
-    kept = ["source_id", "source_seq", "row_num", "cells"]
-    parsed = rows.select(*kept, F.inline(F.array(_parsed_form_fields(exercise_num)))).withColumn("reason", _form_reason())
-    slots = F.array(
-        *[
-            F.struct(
-                F.lit(letter).alias("reviewee_id"),
-                F.col(f"_none_{letter}").alias("_none"),
-                F.col(f"_score_{letter}").alias("score"),
-            )
-            for letter, _ in FORM_RATING_SLOTS
-        ]
-    )
+    kept = ["source_id", "source_seq", "row_num"]
+    parsed = form_response_rows(form_rows).select(*kept, "cells", _parsed_form_fields(exercise_num).alias("_row"))
+    rows = parsed.select(*kept, "cells", F.explode(F.array("_row")).alias("_row")).select(*kept, "cells", "_row.*")
+    judged = rows.withColumn("reason", _form_reason())
     cells = F.when(F.col("reason").isNotNull(), F.col("cells")).alias("cells")
-    fields = ["exercise_num", "group_id", "reviewer_id", "created_at"]
-    return parsed.select("source_id", "source_seq", "row_num", cells, *fields, slots.alias("slots"), "reason")
+    return judged.select(*kept, cells, "exercise_num", "group_id", "reviewer_id", "created_at", "slots", "reason")
 
 
 def form_rejects(responses: DataFrame) -> DataFrame:

@@ -160,3 +160,13 @@ def test_empty_inputs(spark):
     assert ingest.load_ratings(empty).count() == 0
     assert ingest.load_task_results(empty).count() == 0
     assert infer_grading_layout(empty).count() == 0
+
+
+def test_cells_are_parsed_in_a_compiled_selection(spark, capsys):
+    # A generator that parses is interpreted, and splitting compiles a pattern for every cell.
+    ingest.load_ratings(grid(spark, "form", 1, "Exercise 1", {1: ["Timestamp"]})).explain()
+    plan = capsys.readouterr().out
+    generators = [line for line in plan.splitlines() if "Generate " in line]
+    assert "RLIKE" in plan and generators
+    assert not any("RLIKE" in line for line in generators)
+    assert "split_part" not in plan and "split(" not in plan
