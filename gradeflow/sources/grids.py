@@ -15,6 +15,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,50 +36,60 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID.fields])
 
 
+# Sheet files are spread over so many folders, which are listed in parallel.
+EXPORT_FOLDERS = 256
+
+
 def write_sheet_exports(grids: DataFrame, out_dir: str) -> None:
     """Write every sheet as one comma-separated file, plus a listing of sheets.
 
-    Files land in ``<out_dir>/files/source_id=<id>/``, one file per sheet
-    with one line per row in row order, cells quoted wherever they hold a
-    comma, quote or line break.  ``<out_dir>/listing`` holds each sheet's
+    Files land in ``<out_dir>/files/<folder>/sheet=<id>.txt``, one file per
+    sheet with one line per row in row order, cells quoted wherever they hold
+    a comma, quote or line break.  ``<out_dir>/listing`` holds each sheet's
     source_seq and title.  All rows of a sheet go to one task, which writes
-    them in order.
+    them in order.  Tasks write the files themselves: most sheets are short,
+    and a Spark writer sets up a folder, a checksum file and permissions for each.
     """
-    lines = grids.select("source_id", "row_num", csv_line("cells").alias("value"))
-    (
-        lines.repartition("source_id")
-        .sortWithinPartitions("source_id", "row_num")
-        .drop("row_num")
-        .write.mode("errorifexists")
-        .partitionBy("source_id")
-        .text(f"{out_dir}/files")
-    )
     grids.select("source_id", "source_seq", "title").distinct().write.mode("errorifexists").parquet(
         f"{out_dir}/listing"
     )
 
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = FileSystem.from_uri(f"{out_dir}/files")
+        lines = (line for batch in batches for line in batch.itertuples(index=False, name=None))
+        for path, sheet in itertools.groupby(lines, key=lambda line: line[0]):
+            files.create_dir(f"{root}/{path.split('/')[0]}", recursive=True)
+            with files.open_output_stream(f"{root}/{path}", buffer_size=2**16) as out:
+                for _, line in sheet:
+                    out.write(f"{line}\n".encode())
+            yield pd.DataFrame({"path": [path]})
+
+    folder = F.pmod(F.xxhash64("source_id"), F.lit(EXPORT_FOLDERS)).cast("string")
+    path = F.concat(folder, F.lit("/sheet="), F.url_encode("source_id"), F.lit(".txt"))
+    lines = grids.select(path.alias("path"), "row_num", csv_line("cells").alias("line"))
+    lines.repartition("path").sortWithinPartitions("path", "row_num").drop("row_num").mapInPandas(write, "path string").count()
+
 
 ROWS_PER_PART = 5000
 _PARSED = "source_id string, row_num bigint, cells array<string>"
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _records(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, list[str]]]:
     # Each file is parsed whole with Python's csv module: Spark's CSV reader
     # drops blank lines and reads blank cells as NULL, which would shift rows.
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
         for source_id, content in zip(batch["source_id"], batch["content"]):
             records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8", newline=""))
-            row = 1
-            while part := list(itertools.islice(records, ROWS_PER_PART)):
-                yield pd.DataFrame(
-                    {
-                        "source_id": [source_id] * len(part),
-                        "row_num": range(row, row + len(part)),
-                        "cells": [r if r else [""] for r in part],
-                    }
-                )
-                row += len(part)
+            for row, cells in enumerate(records, 1):
+                yield source_id, row, cells or [""]
+
+
+def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A part may hold many files: most sheets are short, and each part has a cost of its own.
+    records = _records(batches)
+    while part := list(itertools.islice(records, ROWS_PER_PART)):
+        yield pd.DataFrame(part, columns=["source_id", "row_num", "cells"])
 
 
 # A cell behind its comma: quoted, with doubled quotes inside, or up to the next comma.
@@ -152,8 +163,7 @@ def read_sheet_exports(spark: SparkSession, export_dir: str) -> DataFrame:
         .option("pathGlobFilter", "*.txt")
         .load(f"{export_dir}/files")
     )
-    folder = F.regexp_extract(F.col("path"), r"/source_id=([^/]*)/[^/]*$", 1)
-    source_id = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    source_id = F.url_decode(F.regexp_extract("path", r"/sheet=([^/]*)[.]txt$", 1))
     parsed = files.select(source_id.alias("source_id"), "content").mapInPandas(_parse_files, _PARSED)
     listing = spark.read.parquet(f"{export_dir}/listing")
     return parsed.join(listing, "source_id").select(*GRID_COLUMNS)

@@ -7,6 +7,7 @@ hand-written sheets whose names and texts are made up for the tests.
 import collections
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,18 @@ def test_sheet_exports_keep_awkward_cells(spark):
     assert bag(grid_io.read_sheet_exports(spark, out)) == bag(g)
 
 
+def test_short_sheets_share_folders_and_parts(spark):
+    # Made-up sheets of one row. A folder, a checksum file or a part for each would cost more than its row.
+    sheets = [(f"tab {i}/é", i, "", 1, [str(i)]) for i in range(600)]
+    out = work_dir(spark, "export_test")
+    grid_io.write_sheet_exports(spark.createDataFrame(sheets, grid_io.GRID), out)
+    folder = out.removeprefix("file:") + "/files"
+    written = [(path, name) for path, _, names in os.walk(folder) for name in names]
+    assert len(written) == 600 and len({path for path, _ in written}) <= grid_io.EXPORT_FOLDERS
+    assert len(list(grid_io._parse_files(iter([pd.DataFrame({"source_id": ["a", "b"], "content": [b"1\n", b"2\n"]})])))) == 1
+    assert sorted(map(tuple, grid_io.read_sheet_exports(spark, out).select("source_id", "row_num").collect())) == sorted((s[0], 1) for s in sheets)
+
+
 def _sheet_tables(odd):
     """The odd form rows split into one Arrow table per sheet, as exports arrive one by one."""
     table = pq.read_table(f"{odd}/form_rows.parquet")
