@@ -12,6 +12,7 @@ from gradeflow.operators.layout import infer_grading_layout
 from gradeflow.operators.quarantine import quarantine_bad_rows
 from gradeflow.operators.reports import delimited_lines
 from gradeflow.schemas import GRID
+from gradeflow.sources import grids
 from gradeflow.sources.grids import read_csv_folder
 
 PERSONS = "member_id string, group_id bigint, name string, mail string"
@@ -62,8 +63,10 @@ def test_plain_csv_files(spark, tmp_path):
     assert [len(out[("b sheet", 2, 1)][1]), out[("b sheet", 2, 2)], out[("b sheet", 2, 3)]] == [200_000, [""], ["", "2"]]
 
 
+@pytest.mark.parametrize("short_file", [0, grids.SHORT_FILE])
 @pytest.mark.parametrize("block_bytes", ["7", "40", "134217728"])
-def test_csv_files_cut_anywhere_read_as_whole(spark, tmp_path, block_bytes):
+def test_csv_files_cut_anywhere_read_as_whole(spark, tmp_path, monkeypatch, block_bytes, short_file):
+    monkeypatch.setattr(grids, "SHORT_FILE", short_file)
     # made-up cells with every character that quoting has to protect
     draw = random.Random(1)
     sheets = {name: [["".join(draw.choices('a,"\r\n é', k=draw.randint(0, 6))) for _ in range(3)] for _ in range(40)] for name in ("a+b", "ü 50%", "c")}
