@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions import cell, trailing_number
-from gradeflow.operators.common import with_every_exercise
+from gradeflow.operators.common import in_parts, with_every_exercise
 from gradeflow.operators.ingest import form_response_rows
 
 _DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
@@ -86,7 +86,8 @@ def missing_but_submitted(form_rows: DataFrame, persons: DataFrame, exercises: D
 
     One row per such student and response, with the id as typed.  Case and outer white space of names do not matter.
     A response with the exact id of a person of that name is theirs alone; any other may be by everyone so named.
-    The search starts from the responses, so students never meet the whole calendar.
+    The search starts from the responses, so students never meet the whole calendar.  Responses that agree in
+    exercise, name and id are judged once, and only then found again; a demo account may have sent a tenth of all.
     """
     name_key, key = F.upper(F.btrim("name", F.lit(WHITE_SPACE))), ["_name", "typed_id"]
     people = _people(persons).withColumns({"_name": name_key, "_id": F.concat(F.col("group_id").cast("string"), "member_id")}).filter("_name != ''")
@@ -97,11 +98,14 @@ def missing_but_submitted(form_rows: DataFrame, persons: DataFrame, exercises: D
         .drop("name")
         .join(exercises.select("exercise_num").distinct(), "exercise_num", "left_semi")
     )
+    n_rows, reviewer = form_rows.count(), ["exercise_num", "group_id", "member_id"]
+    kinds = in_parts(responses.select("exercise_num", *key), n_rows, *key).distinct()
     owners = people.withColumnRenamed("_id", "typed_id")
-    own = responses.join(owners, key)
-    stray = responses.join(owners, key, "left_anti").join(people.drop("_id"), "_name")
-    submitted = feedback.select("exercise_num", "group_id", F.col("reviewer_id").alias("member_id")).distinct()
-    return own.unionByName(stray).join(submitted, ["exercise_num", "group_id", "member_id"], "left_anti").select(
+    own = kinds.join(owners, key)
+    stray = kinds.join(owners, key, "left_anti").join(people.drop("_id"), "_name")
+    submitted = in_parts(feedback.select("exercise_num", "group_id", F.col("reviewer_id").alias("member_id")), n_rows, *reviewer).distinct()
+    missing = own.unionByName(stray).join(submitted, reviewer, "left_anti")
+    return in_parts(responses, n_rows, "exercise_num", *key).join(missing, ["exercise_num", *key]).select(
         "exercise_num", "group_id", "member_id", "name", "mail", "typed_id", "source_id", "row_num"
     )
 

@@ -235,6 +235,12 @@ def ratings_of(responses: DataFrame) -> DataFrame:
     )
 
 
+def reviewers_of(responses: DataFrame) -> DataFrame:
+    """Exercise, group and rater of every parsed response that gives at least one rating."""
+    rates = F.exists("slots", lambda slot: ~slot["_none"])
+    return responses.filter(F.col("reason").isNull() & rates).select("exercise_num", "group_id", "reviewer_id")
+
+
 FEEDBACK_KEY = ["exercise_num", "group_id", "reviewer_id", "reviewee_id"]
 
 

@@ -37,9 +37,8 @@ def sheets_to_submission_status(calendar_rows: DataFrame, roster_rows: DataFrame
 
 def sheets_to_missing_but_submitted(calendar_rows: DataFrame, roster_rows: DataFrame, form_rows: DataFrame) -> DataFrame:
     """Students who count as missing although a form response carries their name, from calendar, roster and forms."""
-    return missing_but_submitted(
-        form_rows, materialize(ingest.load_persons(roster_rows)), ingest.load_exercises(calendar_rows), ingest.load_ratings(form_rows)
-    )
+    reviewers = ingest.reviewers_of(ingest.parse_form_responses(form_rows))
+    return missing_but_submitted(form_rows, materialize(ingest.load_persons(roster_rows)), ingest.load_exercises(calendar_rows), reviewers)
 
 
 def sheets_to_group_reports(calendar_rows: DataFrame, roster_rows: DataFrame, grading_rows: DataFrame) -> DataFrame:
