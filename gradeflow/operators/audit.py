@@ -5,6 +5,7 @@ them, so every query must tolerate violations; this job lists them.  One
 aggregate per table finds its repeated keys and missing values.  All
 references to one table, whichever tables and columns they come from, are
 stacked and meet it in one anti join.  No table is read more than three times.
+Rows are counted first, and large tables dealt out in parts of equal numbers of rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.common import key_text
+from gradeflow.operators.common import ROWS_PER_PART, in_parts, key_text
 from gradeflow.schemas import STORE_KEYS
 
 # Required (NOT NULL) non-key columns per table.
@@ -45,17 +46,22 @@ REFERENCES = [
 _OUT = ["table_name", "rule", "ref", "key_text"]
 
 
-def _own_findings(table: str, df: DataFrame) -> DataFrame:
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    counts = [tables[table].agg(F.lit(table).alias("name"), F.count(F.lit(1)).alias("n")) for table in STORE_KEYS]
+    return {r.name: r.n for r in reduce(DataFrame.unionByName, counts).collect()}
+
+
+def _own_findings(table: str, df: DataFrame, n_rows: int) -> DataFrame:
     """Keys held by several rows, and rows without a required value."""
     required = REQUIRED.get(table, [])
     missing = [F.max(F.col(c).isNull()).alias(f"_no_{c}") for c in required]
-    per_key = df.groupBy(*STORE_KEYS[table]).agg(F.count(F.lit(1)).alias("_rows"), *missing)
+    per_key = in_parts(df, n_rows, *STORE_KEYS[table]).groupBy(*STORE_KEYS[table]).agg(F.count(F.lit(1)).alias("_rows"), *missing)
     rules = [(F.col("_rows") >= 2, "duplicate_key", "")] + [(F.col(f"_no_{c}"), "missing_value", c) for c in required]
     found = F.array_compact(F.array(*[F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(ref).alias("ref"))) for broken, rule, ref in rules]))
     return per_key.select(F.lit(table).alias("table_name"), key_text(*STORE_KEYS[table]).alias("key_text"), F.inline(found)).select(*_OUT)
 
 
-def _orphans(target: str, tables: dict[str, DataFrame]) -> DataFrame:
+def _orphans(target: str, tables: dict[str, DataFrame], n_rows: dict[str, int]) -> DataFrame:
     """Rows of any table that refer to a row missing from ``target``."""
     claims = []
     for table in dict.fromkeys(t for t, _, to, _ in REFERENCES if to == target):
@@ -65,14 +71,19 @@ def _orphans(target: str, tables: dict[str, DataFrame]) -> DataFrame:
         ])
         claims.append(tables[table].select(F.lit(table).alias("table_name"), key_text(*STORE_KEYS[table]).alias("key_text"), F.inline(made)))
     keys = next(target_cols for _, _, to, target_cols in REFERENCES if to == target)
-    orphans = reduce(DataFrame.unionByName, claims).join(tables[target].select(*keys), keys, "left_anti")
+    stacked, known = reduce(DataFrame.unionByName, claims), tables[target].select(*keys)
+    if n_rows[target] > ROWS_PER_PART // 50:  # a smaller table is copied to the rows, or has too few keys to deal them out by
+        n_claims = sum(n_rows[t] for t, _, to, _ in REFERENCES if to == target)
+        stacked, known = in_parts(stacked, n_claims, *keys), in_parts(known, n_claims, *keys)
+    orphans = stacked.join(known, keys, "left_anti")
     return orphans.withColumn("rule", F.lit("orphan")).select(*_OUT)
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct (table_name, rule, ref, key_text) violation over the eight tables."""
-    parts = [_own_findings(table, tables[table]) for table in STORE_KEYS]
-    parts += [_orphans(target, tables) for target in dict.fromkeys(to for _, _, to, _ in REFERENCES)]
+    n_rows = _row_counts(tables)
+    parts = [_own_findings(table, tables[table], n_rows[table]) for table in STORE_KEYS]
+    parts += [_orphans(target, tables, n_rows) for target in dict.fromkeys(to for _, _, to, _ in REFERENCES)]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

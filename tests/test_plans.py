@@ -5,7 +5,7 @@ import os
 import pytest
 
 from gradeflow import jobs
-from gradeflow.operators import common
+from gradeflow.operators import audit, common
 
 BATCH_JOBS = [
     "group_exercise_summary", "student_exercise_breakdown", "student_overall_points",
@@ -43,11 +43,12 @@ def test_the_check_sees_python_where_it_is(spark, data_root):
     assert "MapInPandas" in plan
 
 
-@pytest.mark.parametrize("name", ["missing_but_submitted"])
+@pytest.mark.parametrize("name", ["audit_constraints", "missing_but_submitted"])
 def test_parts_hold_a_bounded_number_of_rows(spark, data_root, monkeypatch, name):
     folder = os.path.join(data_root, "sf0.001")
     expected = sorted(getattr(jobs, name)(spark, folder).collect())
     monkeypatch.setattr(common, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(audit, "ROWS_PER_PART", 100)
     df = getattr(jobs, name)(spark, folder)
     assert "REPARTITION_BY_NUM" in _plan(spark, df)
     assert sorted(df.collect()) == expected
