@@ -1,10 +1,9 @@
 """Constraint audit: duplicate keys, missing required values and orphan references.
 
 The store declares keys, required columns and references but never enforces
-them, so every query must tolerate violations; this job lists them.  One
-aggregate per table finds its repeated keys and missing values.  All
-references to one table, whichever tables and columns they come from, are
-stacked and meet it in one anti join.  No table is read more than three times.
+them, so every query must tolerate violations; this job lists them.  Each table
+is read once and dealt out by group, where its rows meet the group's slots;
+repeated keys, missing values and orphans then come from one aggregate per key.
 Rows are counted first, and large tables dealt out in parts of equal numbers of rows.
 """
 
@@ -51,40 +50,44 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r.name: r.n for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
-def _own_findings(table: str, df: DataFrame, n_rows: int) -> DataFrame:
-    """Keys held by several rows, and rows without a required value."""
-    required = REQUIRED.get(table, [])
-    missing = [F.max(F.col(c).isNull()).alias(f"_no_{c}") for c in required]
-    per_key = in_parts(df, n_rows, *STORE_KEYS[table]).groupBy(*STORE_KEYS[table]).agg(F.count(F.lit(1)).alias("_rows"), *missing)
-    rules = [(F.col("_rows") >= 2, "duplicate_key", "")] + [(F.col(f"_no_{c}"), "missing_value", c) for c in required]
-    found = F.array_compact(F.array(*[F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(ref).alias("ref"))) for broken, rule, ref in rules]))
-    return per_key.select(F.lit(table).alias("table_name"), key_text(*STORE_KEYS[table]).alias("key_text"), F.inline(found)).select(*_OUT)
-
-
-def _orphans(target: str, tables: dict[str, DataFrame], n_rows: dict[str, int]) -> DataFrame:
-    """Rows of any table that refer to a row missing from ``target``."""
-    claims = []
-    for table in dict.fromkeys(t for t, _, to, _ in REFERENCES if to == target):
-        references = [(cols, target_cols) for t, cols, to, target_cols in REFERENCES if (t, to) == (table, target)]
-        made = F.array(*[
-            F.struct(F.lit(",".join(cols)).alias("ref"), *[F.col(c).alias(t) for c, t in zip(cols, target_cols)]) for cols, target_cols in references
-        ])
-        claims.append(tables[table].select(F.lit(table).alias("table_name"), key_text(*STORE_KEYS[table]).alias("key_text"), F.inline(made)))
-    keys = next(target_cols for _, _, to, target_cols in REFERENCES if to == target)
-    stacked, known = reduce(DataFrame.unionByName, claims), tables[target].select(*keys)
-    if n_rows[target] > ROWS_PER_PART // 50:  # a smaller table is copied to the rows, or has too few keys to deal them out by
-        n_claims = sum(n_rows[t] for t, _, to, _ in REFERENCES if to == target)
-        stacked, known = in_parts(stacked, n_claims, *keys), in_parts(known, n_claims, *keys)
-    orphans = stacked.join(known, keys, "left_anti")
-    return orphans.withColumn("rule", F.lit("orphan")).select(*_OUT)
+def _groups(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per group number: whether the group is stored, and the slots that its persons hold."""
+    groups = tables["course_groups"].select("group_id", F.lit(True).alias("_stored"), F.lit(None).cast("string").alias("member_id"))
+    slots = tables["persons"].select("group_id", F.lit(False).alias("_stored"), "member_id")
+    return groups.unionByName(slots).groupBy("group_id").agg(F.max("_stored").alias("_stored"), F.collect_set("member_id").alias("_slots"))
+
+
+def _findings(table: str, tables: dict[str, DataFrame], groups: DataFrame, n_rows: dict[str, int]) -> DataFrame:
+    """Keys of a table held by several rows, without a required value, or referring to a row that is not stored."""
+    rows, keys = tables[table], STORE_KEYS[table]
+    references = [(cols, target, f"_known_{n}") for n, (t, cols, target, _) in enumerate(REFERENCES) if t == table]
+    for cols, target, known in references:
+        if "group_id" not in cols:
+            stored = tables[target].select(*cols).distinct().withColumn(known, F.lit(True))
+            if n_rows[target] > ROWS_PER_PART // 50:  # a smaller table is copied to the rows, or has too few keys to deal them out by
+                n = n_rows[table] + n_rows[target]
+                rows, stored = in_parts(rows, n, *cols), in_parts(stored, n, *cols)
+            rows = rows.join(stored, cols, "left")
+    if any("group_id" in cols for cols, _, _ in references):
+        n = n_rows[table] + n_rows["persons"]
+        rows = in_parts(rows, n, "group_id").join(in_parts(groups, n, "group_id"), "group_id", "left")
+        for cols, target, known in references:
+            if "group_id" in cols:
+                rows = rows.withColumn(known, F.col("_stored") if target == "course_groups" else F.array_contains("_slots", F.col(cols[1])))
+    else:
+        rows = in_parts(rows, n_rows[table], *keys)
+    broken = [(F.col(c).isNull(), "missing_value", c) for c in REQUIRED.get(table, [])]
+    broken += [(~F.coalesce(F.col(known), F.lit(False)), "orphan", ",".join(cols)) for cols, _, known in references]
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[F.max(is_so).alias(f"_{n}") for n, (is_so, _, _) in enumerate(broken)])
+    rules = [(F.col("_rows") >= 2, "duplicate_key", "")] + [(F.col(f"_{n}"), rule, ref) for n, (_, rule, ref) in enumerate(broken)]
+    found = F.array_compact(F.array(*[F.when(is_so, F.struct(F.lit(rule).alias("rule"), F.lit(ref).alias("ref"))) for is_so, rule, ref in rules]))
+    return per_key.select(F.lit(table).alias("table_name"), key_text(*keys).alias("key_text"), F.inline(found)).select(*_OUT)
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct (table_name, rule, ref, key_text) violation over the eight tables."""
-    n_rows = _row_counts(tables)
-    parts = [_own_findings(table, tables[table], n_rows[table]) for table in STORE_KEYS]
-    parts += [_orphans(target, tables, n_rows) for target in dict.fromkeys(to for _, _, to, _ in REFERENCES)]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    n_rows, groups = _row_counts(tables), _groups(tables)
+    return reduce(DataFrame.unionByName, [_findings(table, tables, groups, n_rows) for table in STORE_KEYS]).distinct()
 
 
 def _sql_key(table: str, alias: str = "") -> str:

@@ -23,7 +23,7 @@ from gradeflow.functions import (
     trailing_number,
 )
 from gradeflow.operators.layout import GROUP_BLOCK_START, INFER_GRADING_LAYOUT_SQL, MEMBER_BLOCK_START, infer_grading_layout
-from gradeflow.operators.merge import LOAD_ORDER, first_in_load_order, latest_in_time
+from gradeflow.operators.merge import LOAD_ORDER, first_in_load_order, latest_first, latest_in_time
 
 # Roster layout: slot letter, name cell, mail cell.
 ROSTER_SLOTS = (("A", 1, 5), ("B", 2, 6), ("C", 3, 7), ("D", 4, 8))
@@ -245,8 +245,22 @@ FEEDBACK_KEY = ["exercise_num", "group_id", "reviewer_id", "reviewee_id"]
 
 
 def merge_latest_ratings(ratings: DataFrame) -> DataFrame:
-    """The newest rating per (exercise, group, rater, ratee); ties keep the first in load order."""
-    return latest_in_time(ratings, FEEDBACK_KEY, "created_at", ["score", "created_at"]).select(
+    """The newest rating per (exercise, group, rater, ratee); ties keep the first in load order.
+
+    Takes ratings, or the parsed responses that give them.  Responses are merged per rater, slot by slot, and
+    unpivoted only then, so a quarter of the rows is sorted and shuffled.
+    """
+    if "slots" not in ratings.columns:
+        merged = latest_in_time(ratings, FEEDBACK_KEY, "created_at", ["score", "created_at"])
+        return merged.select(*FEEDBACK_KEY, "score", "created_at")
+    slots = [F.get("slots", F.lit(n)) for n in range(len(FORM_RATING_SLOTS))]
+    newest = [F.max(F.when(~slot["_none"], latest_first("created_at", slot["score"].alias("score")))).alias(f"_{n}") for n, slot in enumerate(slots)]
+    merged = ratings.filter(F.col("reason").isNull()).groupBy("group_id", "exercise_num", "reviewer_id").agg(*newest)
+    per_ratee = F.array(*[
+        F.struct(F.lit(letter).alias("reviewee_id"), F.col(f"_{n}.score").alias("score"), F.col(f"_{n}._t").alias("created_at"))
+        for n, (letter, _) in enumerate(FORM_RATING_SLOTS)
+    ])
+    return merged.select("exercise_num", "group_id", "reviewer_id", F.inline(per_ratee)).filter(F.col("created_at").isNotNull()).select(
         *FEEDBACK_KEY, "score", "created_at"
     )
 
@@ -265,10 +279,21 @@ def rating_history(ratings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ grading
 
 def _with_layout(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+    """Rows of tabs with a known exercise, each with the layout of its tab; rows that have it already stay as they are."""
+    if "n_group_rows" in grading_rows.columns:
+        return grading_rows
     layout = infer_grading_layout(grading_rows) if layout is None else layout
     return grading_rows.join(layout.filter(F.col("exercise_num").isNotNull()), "source_id")
 
 
+def place_grading_rows(grading_rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """The rows in the blocks of grading tabs with the layout of their tab, which every grading loader takes as they are."""
+    r = F.col("row_num")
+    in_groups = (r >= GROUP_BLOCK_START) & (r < GROUP_BLOCK_START + F.col("n_group_rows"))
+    in_members = (r >= MEMBER_BLOCK_START) & (r < MEMBER_BLOCK_START + F.col("n_member_rows"))
+    return _with_layout(grading_rows, layout).filter(in_groups | in_members)
+
+
 def _group_block(grading_rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     rows = _with_layout(grading_rows, layout)
     r = F.col("row_num")
@@ -310,7 +335,7 @@ def grading_rejects(grading_rows: DataFrame, layout: DataFrame | None = None) ->
     in_member = (r >= MEMBER_BLOCK_START) & (r < MEMBER_BLOCK_START + F.col("n_member_rows"))
     reason = F.coalesce(F.when(in_group, _group_row_reason()), F.when(in_member, _member_row_reason()))
     rows = _with_layout(grading_rows, layout).withColumn("reason", reason)
-    return rows.select(*grading_rows.columns, "reason").filter(F.col("reason").isNotNull())
+    return rows.select("source_id", "row_num", "cells", "reason").filter(F.col("reason").isNotNull())
 
 
 def _valid_group_rows(grading_rows: DataFrame, layout: DataFrame | None) -> DataFrame:

@@ -5,14 +5,15 @@ Row order is data: the winner for a key is chosen by load order
 an unordered ``first`` or ``dropDuplicates``.  Winners are picked with
 ``min``/``max`` over a struct, which Spark aggregates partially on the map
 side; a hot key (the demo account that sends a tenth of all form rows)
-therefore collapses to one row per task before the shuffle.
+therefore collapses to one row per task before the shuffle.  Rows are sorted
+for that, fastest by a first column with many values, so groups come first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Load order of grid rows: sheet arrival order, then row position.  The sheet
@@ -20,11 +21,27 @@ from pyspark.sql import functions as F
 LOAD_ORDER = ("source_seq", "row_num", "source_id")
 
 
+def _groups_first(keys: Sequence[str]) -> list[str]:
+    return sorted(keys, key=lambda k: k != "group_id")
+
+
 def first_in_load_order(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the earliest row in load order (first write wins)."""
     order = [F.col(c) for c in LOAD_ORDER]
     winner = F.min(F.struct(*order, *[F.col(v).alias(v) for v in values])).alias("_first")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
+    return df.groupBy(*_groups_first(keys)).agg(winner).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
+
+
+def latest_first(time_col: str, *values: Column, priority: str | None = None) -> Column:
+    """A struct that is greatest for the row that :func:`latest_in_time` keeps; its time is ``_t``."""
+    fields = [F.col(time_col).alias("_t")]
+    if priority is not None:
+        fields.append(F.col(priority).alias("_p"))
+    fields += [
+        (-F.coalesce(F.col("source_seq"), F.lit(0))).alias("_s"),
+        (-F.coalesce(F.col("row_num"), F.lit(0))).alias("_r"),
+    ]
+    return F.struct(*fields, *values)
 
 
 def latest_in_time(
@@ -35,16 +52,8 @@ def latest_in_time(
     Among rows with the same greatest time, a higher ``priority`` wins first
     (stored rows over new ones), then the earliest row in load order.
     """
-    fields = [F.col(time_col).alias("_t")]
-    if priority is not None:
-        fields.append(F.col(priority).alias("_p"))
-    fields += [
-        (-F.coalesce(F.col("source_seq"), F.lit(0))).alias("_s"),
-        (-F.coalesce(F.col("row_num"), F.lit(0))).alias("_r"),
-    ]
-    fields += [F.col(v).alias(v) for v in values]
-    winner = F.max(F.struct(*fields)).alias("_latest")
-    out = df.groupBy(*keys).agg(winner)
+    winner = F.max(latest_first(time_col, *[F.col(v).alias(v) for v in values], priority=priority)).alias("_latest")
+    out = df.groupBy(*_groups_first(keys)).agg(winner)
     return out.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 

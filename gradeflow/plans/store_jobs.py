@@ -13,7 +13,7 @@ from gradeflow.operators.merge import added_rows, insert_if_absent, latest_in_ti
 from gradeflow.operators.points import add_points, points_by_owner
 from gradeflow.operators.quarantine import judge_sheets, quarantine_bad_rows
 from gradeflow.schemas import STORE_KEYS, STORE_SCHEMAS
-from gradeflow.session import materialize, work_dir
+from gradeflow.session import materialize, materialize_columns, work_dir
 from gradeflow.sources import store
 
 
@@ -22,11 +22,12 @@ def load_all(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The eight tables a full rebuild loads from the four grids, and the rejected rows.
 
-    The grading layout (one row per tab) feeds four loaders and the
+    The grading rows with the layout of their tab feed three loaders and the
     quarantine, the parsed form rows feed the ratings and the quarantine, and
     each is a separate write; both are computed once and stored.
     """
     layout = materialize(infer_grading_layout(grading_rows))
+    grading_rows = materialize_columns(ingest.place_grading_rows(grading_rows, layout))
     responses = materialize(ingest.parse_form_responses(form_rows))
     tables = _tables_of(calendar_rows, roster_rows, responses, grading_rows, layout)
     rejects = quarantine_bad_rows(calendar_rows, roster_rows, None, grading_rows, layout, responses)
@@ -41,7 +42,7 @@ def _tables_of(
         "exercises": ingest.load_exercises(calendar_rows),
         "course_groups": ingest.load_groups(roster_rows),
         "persons": ingest.load_persons(roster_rows),
-        "feedback": ingest.merge_latest_ratings(ingest.ratings_of(responses)),
+        "feedback": ingest.merge_latest_ratings(responses),
         "tasks": ingest.load_tasks(grading_rows, layout),
         "task_results": ingest.load_task_results(grading_rows, layout),
         "group_malus": ingest.load_group_malus(grading_rows, layout),

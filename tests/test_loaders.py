@@ -170,3 +170,16 @@ def test_cells_are_parsed_in_a_compiled_selection(spark, capsys):
     assert "RLIKE" in plan and generators
     assert not any("RLIKE" in line for line in generators)
     assert "split_part" not in plan and "split(" not in plan
+
+
+def test_responses_merge_like_the_ratings_that_they_give(spark):
+    nobody = ["Teammate does not exist"] * 2
+    form = grid(spark, "made_up", 1, "Peer feedback, exercise 2", {
+        1: ["1/5/2025 10:00:00", "7A", "Ann", "1", "2", *nobody],
+        2: ["1/5/2025 10:00:00", "7A", "Ann", "3", "4", *nobody],
+        3: ["2/5/2025 10:00:00", "7A", "Ann", "5", "Teammate does not exist", *nobody],
+        4: ["3/5/2025 10:00:00", "7A", "Ann", "bad", "5", *nobody],
+    })
+    merged = ingest.merge_latest_ratings(ingest.parse_form_responses(form))
+    assert sorted((r.reviewee_id, r.score, r.created_at.day) for r in merged.collect()) == [("A", 5.0, 2), ("B", 2.0, 1)]
+    assert sorted(merged.collect()) == sorted(ingest.merge_latest_ratings(ingest.load_ratings(form)).collect())

@@ -52,3 +52,9 @@ def test_parts_hold_a_bounded_number_of_rows(spark, data_root, monkeypatch, name
     df = getattr(jobs, name)(spark, folder)
     assert "REPARTITION_BY_NUM" in _plan(spark, df)
     assert sorted(df.collect()) == expected
+
+
+def test_the_audit_reads_each_large_table_once(spark, data_root):
+    plan = _plan(spark, jobs.audit_constraints(spark, os.path.join(data_root, "sf0.001")))
+    for table in ("feedback", "task_results", "group_malus", "person_malus"):
+        assert plan.count(f"/{table}.parquet]") == 1, table
