@@ -265,6 +265,36 @@ def merge_latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def merge_with_stored(responses: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The newest rating per (exercise, group, rater, ratee) over stored ratings and parsed responses.
+
+    On equal times a stored rating stays.  Both are merged per rater, with one column per ratee, so a response is
+    one row to sort and shuffle however many people it rates.
+    """
+    letters = [letter for letter, _ in FORM_RATING_SLOTS]
+    rater = ["group_id", "exercise_num", "reviewer_id"]
+    slots = [F.get("slots", F.lit(n)) for n in range(len(letters))]
+    new = responses.filter(F.col("reason").isNull()).withColumn("_stored", F.lit(0)).select(*rater, *[
+        F.when(~slot["_none"], latest_first("created_at", slot["score"].alias("score"), priority="_stored")).alias(letter)
+        for letter, slot in zip(letters, slots)
+    ])
+    ratee = F.col("reviewee_id")
+    # a stored rating may be of someone whom the form has no slot for
+    other = ~F.coalesce(ratee.isin(letters), F.lit(False))
+    position = F.lit(None).cast("bigint")
+    latest = latest_first("created_at", F.col("score"), priority="_stored")
+    stored = feedback.withColumns({"_stored": F.lit(1), "source_seq": position, "row_num": position}).select(
+        *rater, F.when(other, ratee).alias("_ratee"), *[F.when(ratee == letter, latest).alias(letter) for letter in letters], F.when(other, latest).alias("_other")
+    )
+    rows = stored.unionByName(new, allowMissingColumns=True)
+    merged = rows.groupBy(*rater, "_ratee").agg(*[F.max(c).alias(c) for c in (*letters, "_other")])
+    per_ratee = [(F.lit(letter), letter) for letter in letters] + [(F.col("_ratee"), "_other")]
+    ratings = merged.select(*rater, F.inline(F.array(*[F.struct(who.alias("reviewee_id"), F.col(c).alias("_latest")) for who, c in per_ratee])))
+    return ratings.filter(F.col("_latest").isNotNull()).select(
+        *FEEDBACK_KEY, F.col("_latest.score").alias("score"), F.col("_latest._t").alias("created_at")
+    )
+
+
 def rating_history(ratings: DataFrame) -> DataFrame:
     """Every version of each rating, in force from ``valid_from`` until ``valid_to`` (NULL for the newest).
 

@@ -110,7 +110,7 @@ def status_after_feedback_update(
     feedback: DataFrame, form_rows: DataFrame, exercises: DataFrame, persons: DataFrame
 ) -> DataFrame:
     """Late and missing submissions after upserting new form sheets into the stored ratings."""
-    merged = materialize(upsert_ratings(feedback, ingest.load_ratings(form_rows)))
+    merged = materialize(upsert_ratings(feedback, ingest.parse_form_responses(form_rows)))
     return submission_status_from_tables(merged, exercises, persons)
 
 

@@ -137,10 +137,13 @@ def upsert_ratings(feedback: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Only a strictly newer time replaces; on equal times a stored row beats
     new ones, and among new ones the first in load order wins.  Stored rows
-    carry no load position, so they sort before any new row.
+    carry no load position, so they sort before any new row.  Takes new
+    ratings, or the parsed responses that give them, which merge faster.
     """
+    if "slots" in ratings.columns:
+        return ingest.merge_with_stored(ratings, feedback)
     keys = STORE_KEYS["feedback"]
-    stored = feedback.select(*keys, "score", "created_at").distinct().select(
+    stored = feedback.select(
         *keys, "score", "created_at", F.lit(1).alias("_stored"),
         F.lit(None).cast("bigint").alias("source_seq"), F.lit(None).cast("bigint").alias("row_num"),
     )
@@ -153,8 +156,8 @@ def upsert_ratings(feedback: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def update_feedback(spark: SparkSession, feedback: DataFrame, form_rows: DataFrame, store_root: str) -> DataFrame:
     """Upsert feedback form sheets into stored ratings; returns the new feedback table."""
-    responses = materialize(ingest.parse_form_responses(form_rows))
-    merged = upsert_ratings(feedback, ingest.ratings_of(responses))
+    responses = materialize_columns(ingest.parse_form_responses(form_rows))
+    merged = upsert_ratings(feedback, responses)
     rejects = quarantine_bad_rows(form_responses=responses)
     snapshot = store.write_snapshot(spark, store_root, {"feedback": merged}, rejects)
     return store.read_table(spark, snapshot, "feedback")
@@ -173,13 +176,12 @@ def refresh_feedback(spark: SparkSession, root: str, base: str, form_rows: DataF
 
     Only the exercises that the forms rate are read and written; the ratings of all others stay where they are.
     """
-    responses = materialize(ingest.parse_form_responses(form_rows))
-    ratings = ingest.ratings_of(responses)
+    responses = materialize_columns(ingest.parse_form_responses(form_rows))
     # as many rows as the course has exercises
-    rated = sorted(r.exercise_num for r in ratings.select("exercise_num").distinct().collect())
+    rated = sorted(r.exercise_num for r in ingest.reviewers_of(responses).select("exercise_num").distinct().collect())
     stored = store.open_store(spark, root, ["feedback"], base)["feedback"].filter(F.col("exercise_num").isin(rated))
     rejects = quarantine_bad_rows(form_responses=responses)
-    store.write_snapshot(spark, root, {"feedback": upsert_ratings(stored, ratings)}, rejects, exercises=rated)
+    store.write_snapshot(spark, root, {"feedback": upsert_ratings(stored, responses)}, rejects, exercises=rated)
 
 
 def update_store(spark: SparkSession, root: str, base: str, roster_rows: DataFrame, form_rows: DataFrame) -> None:

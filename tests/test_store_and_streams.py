@@ -149,6 +149,28 @@ def test_feedback_update_keeps_the_stored_rating_on_equal_times(spark):
     assert got == {("A", 1.0), ("B", 4.0), ("C", 2.0), ("D", 1.0)}
 
 
+def test_parsed_responses_merge_like_their_ratings(spark):
+    columns = "exercise_num bigint, group_id bigint, reviewer_id string, reviewee_id string, score double, created_at string"
+    # Made-up ratings: an older, an equally old and a newer one, and two that no slot of the form can replace.
+    rows = [
+        (2, 1, "A", "A", 4.0, "2025-04-30 10:00:00"), (2, 1, "A", "B", 4.0, "2025-05-01 10:00:00"), (2, 1, "A", "C", 4.0, "2025-05-02 10:00:00"),
+        (2, 1, "A", "E", 3.0, "2025-04-30 10:00:00"), (2, 1, "A", "E", 5.0, "2025-05-02 10:00:00"), (2, 1, "A", None, 2.0, "2025-04-30 10:00:00"),
+    ]
+    stored = spark.createDataFrame(rows + rows[:1], columns).withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    form = grid(spark, "f", 1, "exercise 2", {
+        1: ["1/5/2025 10:00:00", "1A", "x", "1", "1", "1", "Teammate does not exist"],
+        2: ["1/5/2025 10:00:00", "1A", "x", "2", "2", "2", "2"],
+        3: ["1/5/2025 10:00:00", "1B", "x", "1", "no number", "1", "1"],
+    })
+    merged = store_jobs.upsert_ratings(stored, ingest.parse_form_responses(form))
+    assert {(r.reviewee_id, r.score) for r in merged.collect()} == {("A", 1.0), ("B", 4.0), ("C", 4.0), ("D", 2.0), ("E", 5.0), (None, 2.0)}
+    assert sorted(map(str, merged.collect())) == sorted(map(str, store_jobs.upsert_ratings(stored, ingest.load_ratings(form)).collect()))
+    # a response is unpivoted only after the merge, so it is one row to sort and shuffle
+    merged.createOrReplaceTempView("merged_responses")
+    plan = spark.sql("EXPLAIN SELECT * FROM merged_responses").first()[0]
+    assert plan.index("Generate inline") < plan.index("Aggregate")
+
+
 def test_roster_update_is_idempotent_and_never_replaces(spark, odd):
     groups = store.read_table(spark, odd, "course_groups")
     persons = store.read_table(spark, odd, "persons")
